@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardlake import schemas as S
 from cardlake.functions.time import parse_marker
@@ -23,6 +24,9 @@ from cardlake.plans import audit, export, incremental
 from cardlake.session import apply_runtime_conf, run_folder
 from cardlake.sources import lake, tables
 from cardlake.sources.tables import conform_cards, conform_transactions
+from cardlake.streaming import jobs as stream_jobs
+from cardlake.streaming import sinks
+from cardlake.streaming import sources as stream_sources
 
 # Standard run parameters.
 AS_OF = dt.datetime(2024, 2, 1, 0, 0, 0)
@@ -405,3 +409,134 @@ def lake_source_reconcile(spark: SparkSession, root: str) -> DataFrame:
     export.export_transactions(txns, stored, path)
     export.export_transactions(txns, stored, path)
     return audit.reconcile(lake.read_lake(spark, path, S.TRANSACTIONS_LAKE, S.TXN_DAY), txns)
+
+
+# ---- streams -----------------------------------------------------------------
+
+_TXN_SINK = T.StructType(S.TRANSACTIONS.fields)
+_LATE = T.StructType([
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("card_no", T.StringType()),
+    T.StructField("transaction_time", T.TimestampNTZType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+    T.StructField("delay_seconds", T.LongType()),
+    T.StructField(S.TXN_DAY, T.StringType()),
+])
+_QUARANTINE = T.StructType(S.TRANSACTIONS.fields + [T.StructField("rule", T.StringType())])
+_DAILY = T.StructType([
+    T.StructField(S.TXN_DAY, T.StringType()),
+    T.StructField("n_transactions", T.LongType()),
+    T.StructField("net_value", S.MONEY_SUM),
+    T.StructField("n_null_value", T.LongType()),
+])
+_MARKS = T.StructType([
+    T.StructField("max_transaction_time", T.TimestampNTZType()),
+    T.StructField("max_loaded_at", T.TimestampNTZType()),
+    T.StructField("rows_read", T.LongType()),
+])
+_BALANCES = T.StructType([
+    T.StructField("card_id", T.StringType()),
+    T.StructField("amount", S.MONEY_SUM),
+    T.StructField("n_posted", T.LongType()),
+    T.StructField("last_used_on", T.TimestampNTZType()),
+])
+
+
+def stream_export_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the log into the day-partitioned lake from a checkpoint."""
+    _prep(spark)
+    base = run_folder(spark, "stream-export")
+    stream_jobs.export_stream(stream_sources.txns_stream(spark, root), base + "/lake",
+                              base + "/checkpoint")
+    return lake.read_lake(spark, base + "/lake", S.TRANSACTIONS_LAKE, S.TXN_DAY)
+
+
+def stream_export_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed export writing each transaction id once."""
+    _prep(spark)
+    base = run_folder(spark, "stream-export-dedup")
+    stream_jobs.export_stream(stream_sources.txns_stream(spark, root), base + "/lake",
+                              base + "/checkpoint", dedup=True)
+    return lake.read_lake(spark, base + "/lake", S.TRANSACTIONS_LAKE, S.TXN_DAY)
+
+
+def stream_export_new_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the incoming card batch into the card lake with defaults."""
+    _prep(spark)
+    base = run_folder(spark, "stream-new-cards")
+    stream_jobs.export_new_cards_stream(stream_sources.cards_stream(spark, root, "new_cards"),
+                                        base + "/lake", base + "/checkpoint")
+    return lake.read_lake(spark, base + "/lake", S.CARDS_LAKE, S.CARD_DAY)
+
+
+def stream_late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Side output of rows committed more than a day after they happened."""
+    _prep(spark)
+    base = run_folder(spark, "stream-late")
+    stream_jobs.late_rows_stream(stream_sources.txns_stream(spark, root), base + "/late",
+                                 base + "/checkpoint", LOOKBACK)
+    return lake.read_lake(spark, base + "/late", _LATE, S.TXN_DAY)
+
+
+def stream_postable_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the stream that may be posted at the standard run time."""
+    _prep(spark)
+    base = run_folder(spark, "stream-postable")
+    paths = stream_jobs.prepare_card_tables(_cards(spark, root), base, AS_OF)
+    stream_jobs.postable_stream(stream_sources.txns_stream(spark, root), paths["postable"],
+                                base + "/postable", base + "/checkpoint")
+    return spark.read.schema(_TXN_SINK).parquet(base + "/postable")
+
+
+def stream_quarantine_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Stream routing: orphan card numbers to a quarantine, the rest to the lake."""
+    _prep(spark)
+    base = run_folder(spark, "stream-orphans")
+    paths = stream_jobs.prepare_card_tables(_cards(spark, root), base, None)
+    stream_jobs.quarantine_orphans_stream(stream_sources.txns_stream(spark, root),
+                                          paths["known"], base + "/lake",
+                                          base + "/quarantine", base + "/checkpoint")
+    return sinks.read_batches(spark, base + "/quarantine", _QUARANTINE).drop(sinks.BATCH_COL)
+
+
+def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Running per-day totals of the stream, once per transaction."""
+    _prep(spark)
+    base = run_folder(spark, "stream-daily")
+    stream_jobs.daily_totals_stream(stream_sources.txns_stream(spark, root), base + "/updates",
+                                    base + "/checkpoint")
+    return sinks.latest_per_key(sinks.read_batches(spark, base + "/updates", _DAILY), [S.TXN_DAY])
+
+
+def stream_high_water_mark(spark: SparkSession, root: str) -> DataFrame:
+    """Latest event and commit times and rows read by the stream."""
+    _prep(spark)
+    base = run_folder(spark, "stream-marks")
+    stream_jobs.high_water_mark_stream(stream_sources.txns_stream(spark, root),
+                                       base + "/updates", base + "/checkpoint")
+    return sinks.latest_row(sinks.read_batches(spark, base + "/updates", _MARKS))
+
+
+def stream_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Card balances kept current from the stream at a fixed run time."""
+    _prep(spark)
+    base = run_folder(spark, "stream-balances")
+    paths = stream_jobs.prepare_card_tables(_cards(spark, root), base, None)
+    stream_jobs.balances_stream(stream_sources.txns_stream(spark, root), paths["unique"],
+                                paths["opening"], base + "/updates", base + "/checkpoint",
+                                as_of=AS_OF)
+    return sinks.latest_per_key(sinks.read_batches(spark, base + "/updates", _BALANCES),
+                                ["card_id"])
+
+
+def replay_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every committed batch in commit order, each posted at its own
+    commit time, with balances carried in the stream's state."""
+    _prep(spark)
+    base = run_folder(spark, "replay-postings")
+    paths = stream_jobs.prepare_card_tables(_cards(spark, root), base, None)
+    stream_jobs.balances_stream(stream_sources.txns_stream(spark, root), paths["unique"],
+                                paths["opening"], base + "/updates", base + "/checkpoint",
+                                as_of=None)
+    return sinks.latest_per_key(sinks.read_batches(spark, base + "/updates", _BALANCES),
+                                ["card_id"])
