@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from cardlake import schemas as S
 from cardlake.functions.time import parse_marker
 from cardlake.operators import approx, batches, checks, ledger, markers, transforms
-from cardlake.plans import audit, export, incremental
+from cardlake.plans import audit, export, incremental, jobs
 from cardlake.session import apply_runtime_conf, run_folder
 from cardlake.sources import lake, tables
 from cardlake.sources.tables import conform_cards, conform_transactions
@@ -540,3 +540,55 @@ def replay_postings(spark: SparkSession, root: str) -> DataFrame:
                                 as_of=None)
     return sinks.latest_per_key(sinks.read_batches(spark, base + "/updates", _BALANCES),
                                 ["card_id"])
+
+
+# ---- producer runs -----------------------------------------------------------
+
+SEED = 42
+ROUNDS = 5
+PEOPLE_PER_ROUND = 10
+TRANSACT_SINCE = dt.datetime(2024, 1, 31, 23, 30, 0)
+MAX_VALUE = 1_000_000
+
+
+def issue_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Issue a card with probability 1/2 to every stored person."""
+    _prep(spark)
+    store = jobs.Store(run_folder(spark, "issue-cards"))
+    return jobs.issue_cards_run(_people(spark, root), tables.read_markers_source(spark, root),
+                                store, SEED, AS_OF)
+
+
+def onboarding_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """Five hourly onboarding runs of ten people each, with checks after each."""
+    _prep(spark)
+    store = jobs.Store(run_folder(spark, "onboarding-rounds"))
+    return jobs.onboarding_rounds(_people(spark, root), _cards(spark, root),
+                                  tables.read_markers_source(spark, root), store,
+                                  ROUNDS, PEOPLE_PER_ROUND, SEED, AS_OF)
+
+
+def onboard_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Validate and insert the incoming people and card batches."""
+    _prep(spark)
+    store = jobs.Store(run_folder(spark, "onboard-batch"))
+    return jobs.onboard_batch(_people(spark, root), _cards(spark, root),
+                              tables.read_people(spark, root, "new_people"),
+                              tables.read_cards_source(spark, root, "new_cards"),
+                              tables.read_markers_source(spark, root), store, AS_OF)
+
+
+def post_transaction_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Post the latest committed batch at its commit time."""
+    _prep(spark)
+    store = jobs.Store(run_folder(spark, "post-batch"))
+    return jobs.post_transaction_batch(_cards(spark, root), _txns(spark, root),
+                                       tables.read_markers_source(spark, root), store)
+
+
+def transact_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Generate and post the half-hour transaction run before the run time."""
+    _prep(spark)
+    store = jobs.Store(run_folder(spark, "transact-batch"))
+    return jobs.transact_batch(_cards(spark, root), tables.read_markers_source(spark, root),
+                               store, SEED, TRANSACT_SINCE, AS_OF, MAX_VALUE)
