@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake import schemas as S
+from cardlake.functions.numbers import to_money
 from cardlake.functions.time import as_datetime, ts_literal
 
 
@@ -45,8 +46,8 @@ def dedup_with_copies(txns: DataFrame) -> DataFrame:
 
 
 def money(c: str | Column) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return col.cast(S.MONEY)
+    """An amount as exact ``decimal(28,2)``."""
+    return to_money(c)
 
 
 def card_index(cards: DataFrame) -> DataFrame:

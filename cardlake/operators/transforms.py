@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake import schemas as S
+from cardlake.functions.numbers import to_money
 from cardlake.functions.time import (as_datetime, day_string, floor_second_value,
                                      parse_marker_text, ts_literal)
 
@@ -68,6 +69,6 @@ def with_card_defaults(cards: DataFrame) -> DataFrame:
     """Column defaults of a new card: a missing amount is 0.00, no last use."""
     return cards.select(
         "card_id", "holder_id", "card_no", "currency",
-        F.coalesce(F.col("amount").cast(S.MONEY), F.lit(0).cast(S.MONEY)).alias("amount"),
+        F.coalesce(to_money("amount"), F.lit(0).cast(S.MONEY)).alias("amount"),
         "valid_until", "created_on",
         F.lit(None).cast("timestamp_ntz").alias("last_used_on"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake import schemas as S
+from cardlake.functions.numbers import to_money
 
 
 def table_path(root: str, name: str) -> str:
@@ -40,13 +41,13 @@ def read_markers_source(spark: SparkSession, root: str, name: str = "markers") -
 def conform_transactions(df: DataFrame) -> DataFrame:
     """The five export columns in declared order; value exactly as decimal(28,2)."""
     return df.select("transaction_id", "card_no", "transaction_time", "comment",
-                     F.col("value").cast(S.MONEY).alias("value"))
+                     to_money("value").alias("value"))
 
 
 def conform_cards(df: DataFrame) -> DataFrame:
     """The eight card columns in declared order; amount exactly as decimal(28,2)."""
     return df.select("card_id", "holder_id", "card_no", "currency",
-                     F.col("amount").cast(S.MONEY).alias("amount"),
+                     to_money("amount").alias("amount"),
                      "valid_until", "created_on", "last_used_on")
 
 
