@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -84,6 +85,46 @@ def export_bounds(schedule: DataFrame, markers: DataFrame, name: str) -> DataFra
                     F.col("seen").isNotNull().alias("has_marker")))
 
 
+def rank_table(spark: SparkSession, values: list[dt.datetime], unit: dt.timedelta) -> DataFrame:
+    """Buckets of width ``unit`` over ``[values[0], values[-1]]``: for each,
+    how many values precede it and the values inside it (sorted)."""
+    first = values[0]
+    n_buckets = int((values[-1] - first) / unit) + 1
+    rows, lo = [], 0
+    for b in range(n_buckets):
+        start, end = first + b * unit, first + (b + 1) * unit
+        lo = bisect.bisect_left(values, start, lo)
+        hi = bisect.bisect_left(values, end, lo)
+        rows.append((b, lo, values[lo:hi]))
+    return spark.createDataFrame(rows, "bucket long, base long, inside array<timestamp_ntz>")
+
+
+def with_rank(df: DataFrame, col: str, values: list[dt.datetime], name: str) -> DataFrame:
+    """Add ``name`` = number of ``values`` at or below ``col``.
+
+    Values outside the range of ``values`` are decided by two comparisons;
+    the rest look up their time bucket (hours, or days for a wide span) in a
+    broadcast table sized by the span of ``values``, and count the few
+    values inside that bucket.
+    """
+    m = len(values)
+    if m == 0:
+        return df.withColumn(name, F.lit(0).cast("long"))
+    span = values[-1] - values[0]
+    unit = dt.timedelta(hours=1) if span <= dt.timedelta(hours=200_000) else dt.timedelta(days=1)
+    table = rank_table(df.sparkSession, values, unit)
+    lo, hi = F.lit(values[0]).cast("timestamp_ntz"), F.lit(values[-1]).cast("timestamp_ntz")
+    c = F.col(col)
+    unit_us = int(unit.total_seconds() * 1_000_000)
+    bucket = F.floor(F.timestamp_diff("MICROSECOND", lo, c) / F.lit(unit_us)).cast("long")
+    inner = (c >= lo) & (c < hi)
+    keyed = df.withColumn("_bucket", F.when(inner, bucket))
+    joined = keyed.join(F.broadcast(table), keyed["_bucket"] == table["bucket"], "left")
+    counted = F.col("base") + F.size(F.filter("inside", lambda x: x <= c))
+    rank = F.when(c < lo, F.lit(0)).when(c >= hi, F.lit(m)).otherwise(counted)
+    return joined.withColumn(name, rank.cast("long")).drop("_bucket", "bucket", "base", "inside")
+
+
 def export_coverage(txns: DataFrame, markers: DataFrame, first: dt.datetime,
                     last: dt.datetime, step: dt.timedelta = dt.timedelta(hours=1),
                     name: str = S.MAX_TRANSACTION_TIME) -> DataFrame:
@@ -92,34 +133,48 @@ def export_coverage(txns: DataFrame, markers: DataFrame, first: dt.datetime,
     An export at ``E`` sees rows committed at or before ``E`` and keeps those
     at or after its bound. For a transaction committed at ``L`` with time
     ``T``, the exports that include it are those from the first export at or
-    after ``L`` onwards whose bound is at most ``T``.
-
-    The bound of every scheduled export is resolved first; that list has one
-    entry per export, so its size is fixed by the schedule (744 for a month
-    of hourly runs) and not by the log. It is embedded in the plan as a
-    constant array, and each transaction is evaluated against the part of it
-    that follows its commit, inside the JVM, without pairing rows with
-    exports through a join.
+    after ``L`` (index ``k0``, plain arithmetic on ``L``) onwards whose bound
+    is at most ``T``.
+
+    The bounds of the scheduled exports are resolved first; there is one per
+    export, so everything derived from them is sized by the schedule (744
+    exports for a month of hourly runs), not by the log. ``T`` is reduced to
+    its rank ``j`` among the distinct bounds through a broadcast table of
+    hour buckets (see :func:`with_rank`). A lookup table over all
+    ``(k0, j)`` cells, built by a suffix window per ``j`` over a generated
+    grid, gives the number of including exports and the first of them; it
+    is broadcast, its size bounded by the schedule. Each transaction is then
+    one equi-join lookup: no pairs of transactions and exports are formed.
     """
     spark = txns.sparkSession
     sched = hourly_schedule(spark, first, last, step)
     resolved = export_bounds(sched, markers, name).orderBy("k").collect()
-    exports = F.array(*[
-        F.struct(F.lit(r["export_time"]).cast("timestamp_ntz").alias("export_time"),
-                 F.lit(r["bound"]).cast("timestamp_ntz").alias("bound"))
-        for r in resolved])
-    n = len(resolved)
+    values = sorted({r["bound"] for r in resolved if r["bound"] is not None})
+    rank = {v: i + 1 for i, v in enumerate(values)}
+    n, m = len(resolved), len(values)
+    exports = spark.createDataFrame(
+        [(r["k"], rank.get(r["bound"], 0)) for r in resolved], "k long, r long")
+    grid = (spark.range(0, n * (m + 1))
+            .select((F.col("id") / F.lit(m + 1)).cast("long").alias("k"),
+                    F.pmod(F.col("id"), F.lit(m + 1)).alias("j")))
+    suffix = (Window.partitionBy("j").orderBy(F.col("k").desc())
+              .rowsBetween(Window.unboundedPreceding, 0))
+    hit = F.col("r") <= F.col("j")
+    table = (grid.join(F.broadcast(exports), "k")
+             .select(F.col("k").alias("k0"), "j",
+                     F.sum(hit.cast("long")).over(suffix).alias("times_exported"),
+                     F.min(F.when(hit, F.col("k"))).over(suffix).alias("first_k")))
     step_us = int(step.total_seconds() * 1_000_000)
     first_lit = F.lit(first).cast("timestamp_ntz")
     t = distinct_transactions(txns, ["transaction_id", "loaded_at", "transaction_time"])
     t = t.where(F.col("loaded_at") <= F.lit(last).cast("timestamp_ntz"))
     after = F.timestamp_diff("MICROSECOND", first_lit, F.col("loaded_at"))
-    k0 = F.when(after <= 0, F.lit(0)).otherwise(F.ceil(after / F.lit(step_us))).cast("int")
-    later = F.slice(exports, k0 + 1, F.lit(n) - k0)
-    included = F.filter(later, lambda x: x["bound"].isNull()
-                        | (x["bound"] <= F.col("transaction_time")))
-    out = t.select("transaction_id", "loaded_at", included.alias("inc"))
-    return out.select("transaction_id", "loaded_at",
-                      F.size("inc").cast("bigint").alias("times_exported"),
-                      F.when(F.size("inc") > 0, F.col("inc")[0]["export_time"])
-                      .alias("first_export"))
+    k0 = F.when(after <= 0, F.lit(0)).otherwise(F.ceil(after / F.lit(step_us))).cast("long")
+    keyed = with_rank(t.select("transaction_id", "loaded_at", "transaction_time",
+                               k0.alias("k0")), "transaction_time", values, "j")
+    joined = keyed.join(F.broadcast(table), ["k0", "j"], "left")
+    first_export = F.timestamp_add("MICROSECOND", (F.col("first_k") * F.lit(step_us)), first_lit)
+    return joined.select("transaction_id", "loaded_at",
+                         F.coalesce(F.col("times_exported"), F.lit(0)).cast("bigint")
+                         .alias("times_exported"),
+                         F.when(F.col("first_k").isNotNull(), first_export).alias("first_export"))
