@@ -133,7 +133,7 @@ def stored_conflicts(batch: DataFrame, stored: DataFrame, dataset: str, column:
               .groupBy("value").agg(F.count(F.lit(1)).alias("n_rows")))
     keys = stored.select(F.col(column).cast("string").alias("value"))
     return (keys.join(counts, "value")
-            .groupBy("value").agg(F.first("n_rows").alias("n_rows"))
+            .groupBy("value").agg(F.max("n_rows").alias("n_rows"))
             .select(F.lit(dataset).alias("dataset"), F.lit(column).alias("column_name"),
                     "value", "n_rows"))
 

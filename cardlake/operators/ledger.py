@@ -31,18 +31,23 @@ from cardlake.functions.time import as_datetime, ts_literal
 
 
 def distinct_transactions(txns: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``transaction_id`` (copies are identical), keeping ``columns``."""
+    """One row per transaction, keeping ``columns``.
+
+    Rows sharing a ``transaction_id`` are identical copies, so removing
+    repeated projected rows is the same as keeping one row per id; done as a
+    ``distinct`` it stays a hash aggregate with map-side partial
+    deduplication, where keeping one row per id by ``dropDuplicates`` would
+    sort the whole log.
+    """
     cols = columns or txns.columns
     if "transaction_id" not in cols:
         cols = ["transaction_id", *cols]
-    return txns.select(*cols).dropDuplicates(["transaction_id"])
+    return txns.select(*cols).distinct()
 
 
 def dedup_with_copies(txns: DataFrame) -> DataFrame:
     """Collapse re-sent copies: one row per transaction with ``n_copies``."""
-    keep = [c for c in txns.columns if c != "transaction_id"]
-    return (txns.groupBy("transaction_id")
-            .agg(*[F.first(c).alias(c) for c in keep], F.count(F.lit(1)).alias("n_copies")))
+    return txns.groupBy(*txns.columns).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def money(c: str | Column) -> Column:
@@ -51,23 +56,27 @@ def money(c: str | Column) -> Column:
 
 
 def card_index(cards: DataFrame) -> DataFrame:
-    """One row per stored ``card_no``: how many cards hold it and, when it is
-    one, that card's id, holder, expiry and balance."""
+    """One row per stored ``card_no``: how many cards hold it and the latest
+    expiry among them (the expiry of the card when it is one)."""
     return (cards.where(F.col("card_no").isNotNull())
             .groupBy("card_no")
             .agg(F.count(F.lit(1)).alias("n_cards"),
-                 F.min("card_id").alias("card_id"),
                  F.max("valid_until").alias("valid_until")))
 
 
-def unique_cards(cards: DataFrame) -> DataFrame:
-    """Card numbers held by exactly one stored card."""
+def unique_numbers(cards: DataFrame) -> DataFrame:
+    """Card numbers held by exactly one stored card, with its expiry."""
     return card_index(cards).where(F.col("n_cards") == 1).drop("n_cards")
 
 
+def unique_cards(cards: DataFrame) -> DataFrame:
+    """The stored cards whose number no other card shares."""
+    return cards.join(unique_numbers(cards).select("card_no"), "card_no", "left_semi")
+
+
 def postable_cards(cards: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Card numbers that can receive a posting at ``as_of``."""
-    return unique_cards(cards).where(F.col("valid_until") > ts_literal(as_datetime(as_of)))
+    return unique_numbers(cards).where(F.col("valid_until") > ts_literal(as_datetime(as_of)))
 
 
 def postable(txns: DataFrame, cards: DataFrame, as_of: dt.datetime | str) -> DataFrame:
@@ -109,7 +118,7 @@ def net_by_card(txns: DataFrame) -> DataFrame:
 
 
 def accepted_by_card(txns: DataFrame, cards: DataFrame, as_of: dt.datetime | str) -> DataFrame:
-    """Per accepted card: ``card_id``, ``card_no``, posted sum and count.
+    """Per postable card number: the posted sum and count.
 
     Aggregates per card number before the join, so the join is card-level.
     """
@@ -117,16 +126,18 @@ def accepted_by_card(txns: DataFrame, cards: DataFrame, as_of: dt.datetime | str
     per_no = (t.where(F.col("value").isNotNull())
               .groupBy("card_no")
               .agg(F.sum(money("value")).alias("posted"), F.count(F.lit(1)).alias("n_posted")))
-    return per_no.join(postable_cards(cards, as_of).select("card_no", "card_id"), "card_no")
+    return per_no.join(postable_cards(cards, as_of).select("card_no"), "card_no", "left_semi")
 
 
 def post(cards: DataFrame, txns: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """The next card snapshot after posting every accepted transaction at
     ``as_of``: balances grow by the accepted values, ``last_used_on`` becomes
-    ``as_of`` for cards that received any. No overdraft check."""
-    acc = accepted_by_card(txns, cards, as_of).select("card_id", "posted", "n_posted")
+    ``as_of`` for cards that received any. No overdraft check. Accepted
+    numbers are held by exactly one card, so the join on the number touches
+    one card each."""
+    acc = accepted_by_card(txns, cards, as_of)
     when_used = F.col("n_posted").isNotNull()
-    return (cards.join(acc, "card_id", "left")
+    return (cards.join(acc, "card_no", "left")
             .select("card_id", "card_no",
                     (money("amount") + F.coalesce(F.col("posted"), F.lit(0).cast(S.MONEY)))
                     .cast(S.MONEY_SUM).alias("amount"),
@@ -139,8 +150,8 @@ def balance_updates(cards: DataFrame, txns: DataFrame, as_of: dt.datetime | str)
     update by ``card_id`` writes. Computed from the opening snapshot, so
     applying it again from that snapshot changes nothing further."""
     acc = accepted_by_card(txns, cards, as_of)
-    opening = cards.select("card_id", money("amount").alias("opening"))
-    return (acc.join(opening, "card_id")
+    opening = cards.select("card_id", "card_no", money("amount").alias("opening"))
+    return (acc.join(opening, "card_no")
             .select("card_id", "card_no",
                     (F.col("opening") + F.col("posted")).cast(S.MONEY_SUM).alias("amount"),
                     F.col("n_posted"),
@@ -169,10 +180,9 @@ def balance_drift(cards: DataFrame, txns: DataFrame) -> DataFrame:
     t = distinct_transactions(txns, ["transaction_id", "card_no", "value"])
     logged = (t.groupBy("card_no")
               .agg(F.sum(money("value")).alias("logged_sum")))
-    checked = unique_cards(cards).select("card_no", "card_id")
-    stored = cards.select("card_id", money("amount").cast(S.MONEY_SUM).alias("amount"))
-    joined = (checked.join(stored, "card_id")
-              .join(logged, "card_no", "left")
+    checked = unique_cards(cards).select(
+        "card_id", "card_no", money("amount").cast(S.MONEY_SUM).alias("amount"))
+    joined = (checked.join(logged, "card_no", "left")
               .withColumn("logged", F.coalesce(F.col("logged_sum"), F.lit(0))
                           .cast(S.MONEY_SUM)))
     return (joined.where(F.col("amount") != F.col("logged"))

@@ -267,7 +267,7 @@ def person_cards(spark: SparkSession, root: str) -> DataFrame:
 def dedup_transactions(spark: SparkSession, root: str) -> DataFrame:
     """One row per transaction with the number of copies that arrived."""
     _prep(spark)
-    d = ledger.dedup_with_copies(_txns(spark, root))
+    d = ledger.dedup_with_copies(_txns(spark, root).select(*S.TXNS_SOURCE.fieldNames()))
     return d.select("transaction_id", "card_no", "transaction_time", "comment",
                     ledger.money("value").alias("value"), "loaded_at", "n_copies")
 

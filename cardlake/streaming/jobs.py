@@ -129,7 +129,7 @@ def prepare_card_tables(cards: DataFrame, run_path: str, as_of: dt.datetime | No
     ``as_of``, all known numbers, and opening balances."""
     paths = {"unique": f"{run_path}/unique_cards", "opening": f"{run_path}/opening",
              "known": f"{run_path}/known_card_numbers"}
-    unique_cards(cards).write.parquet(paths["unique"])
+    unique_cards(cards).select("card_no", "card_id", "valid_until").write.parquet(paths["unique"])
     cards.select("card_id", money("amount").alias("opening")).write.parquet(paths["opening"])
     cards.select("card_no").where(F.col("card_no").isNotNull()).distinct().write.parquet(
         paths["known"])
