@@ -221,22 +221,31 @@ def issue_cards_run(people: DataFrame, markers: DataFrame, store: Store, seed: i
 
 
 def added_row_violations(people: DataFrame, cards: DataFrame, added_people: DataFrame,
-                         added_cards: DataFrame) -> int:
+                         added_cards: DataFrame) -> DataFrame:
     """Constraint violations that concern added rows: nulls and widths of
     added rows, added keys repeated anywhere, added cards without a holder.
-    ``people`` and ``cards`` are the full tables including the added rows."""
-    n = 0
+    ``people`` and ``cards`` are the full tables including the added rows.
+    Returns violation rows (dataset, row_key, rule, column_name)."""
+    cols = ["dataset", "row_key", "rule", "column_name"]
+    parts = []
     for df, ds in ((added_people, "people"), (added_cards, "cards")):
-        n += checks.null_violations(df, ds).count()
-        n += checks.length_violations(df, ds).count()
+        parts.append(checks.null_violations(df, ds).select(*cols))
+        parts.append(checks.length_violations(df, ds).select(*cols))
     for added, full, ds in ((added_people, people, "people"), (added_cards, cards, "cards")):
         for col in checks.UNIQUE_KEYS[ds]:
-            keys = added.select(col).where(F.col(col).isNotNull()).distinct()
-            n += (full.select(col).join(keys, col).groupBy(col).count()
-                  .where(F.col("count") > 1).count())
+            keys = added.select(F.col(col).cast("string").alias("value")).where(
+                F.col("value").isNotNull()).distinct()
+            repeated = (full.select(F.col(col).cast("string").alias("value")).join(keys, "value")
+                        .groupBy("value").count().where(F.col("count") > 1))
+            parts.append(repeated.select(F.lit(ds).alias("dataset"),
+                                         F.col("value").alias("row_key"),
+                                         F.lit(checks.UNIQUE).alias("rule"),
+                                         F.lit(col).alias("column_name")))
     holders = people.select(F.col("customer_id").alias("holder_id"))
-    n += added_cards.join(holders, "holder_id", "left_anti").count()
-    return n
+    parts.append(added_cards.join(holders, "holder_id", "left_anti").select(
+        F.lit("cards").alias("dataset"), F.col("card_id").alias("row_key"),
+        F.lit(checks.FOREIGN_KEY).alias("rule"), F.lit("holder_id").alias("column_name")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def onboarding_rounds(people: DataFrame, cards: DataFrame, markers: DataFrame, store: Store,
@@ -274,7 +283,7 @@ def onboarding_rounds(people: DataFrame, cards: DataFrame, markers: DataFrame, s
         all_people = people.unionByName(added_p)
         all_cards = cards.select(*S.CARD_COLUMNS).unionByName(
             added_c.withColumn("amount", F.col("amount").cast("double")))
-        bad = added_row_violations(all_people, all_cards, added_p, added_c)
+        bad = added_row_violations(all_people, all_cards, added_p, added_c).count()
         out.append((r, as_of, initial + added_p.count(), n_issued, bad))
     return spark.createDataFrame(out, "round int, as_of timestamp_ntz, people_total bigint, "
                                       "cards_issued bigint, violations bigint")

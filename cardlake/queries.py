@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from cardlake import schemas as S
 from cardlake.functions.time import parse_marker
-from cardlake.operators import approx, batches, checks, ledger, markers, transforms
+from cardlake.operators import approx, batches, checks, generate, ledger, markers, transforms
 from cardlake.plans import audit, export, incremental, jobs
 from cardlake.session import apply_runtime_conf, run_folder
 from cardlake.sources import lake, tables
@@ -592,3 +592,10 @@ def transact_batch(spark: SparkSession, root: str) -> DataFrame:
     store = jobs.Store(run_folder(spark, "transact-batch"))
     return jobs.transact_batch(_cards(spark, root), tables.read_markers_source(spark, root),
                                store, SEED, TRANSACT_SINCE, AS_OF, MAX_VALUE)
+
+
+def generate_people(spark: SparkSession, root: str) -> DataFrame:
+    """One onboarding run's new people: fresh ids and codes no stored person
+    holds, seeded and independent of the cluster layout."""
+    _prep(spark)
+    return generate.generate_people(_people(spark, root), PEOPLE_PER_ROUND, SEED, AS_OF)
