@@ -34,10 +34,25 @@ from cardlake.sources.tables import conform_transactions
 from cardlake.streaming.sinks import run_to_end, start_file_sink, write_batch
 
 
-def export_stream(txns: DataFrame, lake_path: str, checkpoint: str, dedup: bool = False):
-    """Stream the log into the day-partitioned lake. With ``dedup`` each
-    ``transaction_id`` is written once, at its first arrival."""
-    rows = txns.dropDuplicates(["transaction_id"]) if dedup else txns
+def export_stream(txns: DataFrame, lake_path: str, checkpoint: str, dedup: bool = False,
+                  dedup_within: str | None = None):
+    """Stream the log into the day-partitioned lake.
+
+    With ``dedup`` each ``transaction_id`` is written once, at its first
+    arrival, however late a copy comes: every id seen stays in the state
+    store. With ``dedup_within`` (an interval such as ``"2 days"``) copies
+    are dropped only when they arrive within that time of the first one, by
+    commit time; ids older than that leave the state, so the state stays
+    bounded by the interval's traffic instead of growing with the log.
+    """
+    if dedup_within:
+        arrived = F.col("loaded_at").cast("timestamp")
+        rows = (txns.withColumn("_arrived", arrived).withWatermark("_arrived", dedup_within)
+                .dropDuplicatesWithinWatermark(["transaction_id"]).drop("_arrived"))
+    elif dedup:
+        rows = txns.dropDuplicates(["transaction_id"])
+    else:
+        rows = txns
     out = conform_transactions(rows).withColumn(S.TXN_DAY, day_string(F.col("transaction_time")))
     return run_to_end(start_file_sink(out, lake_path, checkpoint, S.TXN_DAY))
 

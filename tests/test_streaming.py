@@ -94,3 +94,14 @@ def test_daily_totals_update_earlier_days(spark, scratch):
     got = {r.partition_date: (r.n_transactions, r.net_value, r.n_null_value) for r in
            sinks.latest_per_key(sinks.read_batches(spark, upd, DAILY), [S.TXN_DAY]).collect()}
     assert got == {"2024-01-31": (5, Decimal("-132.00"), 1), "2024-01-28": (1, Decimal("3.00"), 0)}
+
+
+def test_bounded_dedup_drops_copies_within_the_interval(spark, scratch):
+    root = scratch + "/in"
+    b = _batches()
+    _land(spark, root, b)
+    out, ck = scratch + "/lake", scratch + "/ck"
+    jobs.export_stream(_stream(spark, root), out, ck, dedup_within="1 day")
+    got = sorted(r.transaction_id for r in
+                 lake.read_lake(spark, out, S.TRANSACTIONS_LAKE, S.TXN_DAY).collect())
+    assert got == ["t1", "t2", "t3", "t5", "t6", "t7"]
