@@ -72,3 +72,12 @@ def with_card_defaults(cards: DataFrame) -> DataFrame:
         F.coalesce(to_money("amount"), F.lit(0).cast(S.MONEY)).alias("amount"),
         "valid_until", "created_on",
         F.lit(None).cast("timestamp_ntz").alias("last_used_on"))
+
+
+def with_amount_default(cards: DataFrame) -> DataFrame:
+    """Insert-time default only: a missing amount becomes 0.00; every other
+    column is kept as given."""
+    return cards.select(
+        "card_id", "holder_id", "card_no", "currency",
+        F.coalesce(to_money("amount"), F.lit(0).cast(S.MONEY)).alias("amount"),
+        "valid_until", "created_on", "last_used_on")

@@ -53,6 +53,10 @@ def reconcile(lake: DataFrame, txns: DataFrame) -> DataFrame:
                  F.count_if(F.col("src_day").isNull()).alias("unknown_in_lake")))
 
 
+# Largest export-by-rank lookup table that is broadcast (cells).
+BROADCAST_CELLS = 4_000_000
+
+
 def hourly_schedule(spark: SparkSession, first: dt.datetime, last: dt.datetime,
                     step: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Export times ``first, first + step, ..., last`` with their index."""
@@ -142,8 +146,8 @@ def export_coverage(txns: DataFrame, markers: DataFrame, first: dt.datetime,
     its rank ``j`` among the distinct bounds through a broadcast table of
     hour buckets (see :func:`with_rank`). A lookup table over all
     ``(k0, j)`` cells, built by a suffix window per ``j`` over a generated
-    grid, gives the number of including exports and the first of them; it
-    is broadcast, its size bounded by the schedule. Each transaction is then
+    grid, gives the number of including exports and the first of them; its
+    size is fixed by the schedule, and it is broadcast only while small. Each transaction is then
     one equi-join lookup: no pairs of transactions and exports are formed.
     """
     spark = txns.sparkSession
@@ -172,7 +176,11 @@ def export_coverage(txns: DataFrame, markers: DataFrame, first: dt.datetime,
     k0 = F.when(after <= 0, F.lit(0)).otherwise(F.ceil(after / F.lit(step_us))).cast("long")
     keyed = with_rank(t.select("transaction_id", "loaded_at", "transaction_time",
                                k0.alias("k0")), "transaction_time", values, "j")
-    joined = keyed.join(F.broadcast(table), ["k0", "j"], "left")
+    # The table has n * (m + 1) cells (554k for a month of hourly exports);
+    # it is broadcast while that stays small, otherwise joined by shuffle,
+    # where adaptive execution splits the hot (k0, j) cells of busy hours.
+    lookup = F.broadcast(table) if n * (m + 1) <= BROADCAST_CELLS else table
+    joined = keyed.join(lookup, ["k0", "j"], "left")
     first_export = F.timestamp_add("MICROSECOND", (F.col("first_k") * F.lit(step_us)), first_lit)
     return joined.select("transaction_id", "loaded_at",
                          F.coalesce(F.col("times_exported"), F.lit(0)).cast("bigint")

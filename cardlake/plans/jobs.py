@@ -25,7 +25,7 @@ from cardlake.operators.generate import generate_people, generate_transactions,
 from cardlake.operators.ledger import (apply_balance_updates, balance_updates,
                                        distinct_transactions)
 from cardlake.operators.markers import append_markers, marker_rows, next_ids
-from cardlake.operators.transforms import with_card_defaults
+from cardlake.operators.transforms import with_amount_default
 from cardlake.sources.tables import conform_transactions
 
 
@@ -143,7 +143,7 @@ def onboard_batch(people: DataFrame, cards: DataFrame, new_people: DataFrame,
                   new_cards: DataFrame, markers: DataFrame, store: Store,
                   written_at: dt.datetime) -> DataFrame:
     """Validate the incoming batches, insert accepted people, then accepted
-    cards (with column defaults), quarantine rejected rows with their rule,
+    cards (a missing amount defaults to 0.00), quarantine rejected rows with their rule,
     and record the card marker (earliest accepted ``created_on``) last.
     Returns the inserted cards, read back."""
     spark = people.sparkSession
@@ -153,7 +153,7 @@ def onboard_batch(people: DataFrame, cards: DataFrame, new_people: DataFrame,
     accepted_people = spark.read.schema(S.PEOPLE).parquet(store.people)
     vc = validate_cards(people, cards, accepted_people, new_cards)
     vc.where(F.col("rule").isNotNull()).write.mode("append").parquet(store.quarantine("cards"))
-    with_card_defaults(vc.where(F.col("rule").isNull())).write.mode("append").parquet(store.cards)
+    with_amount_default(vc.where(F.col("rule").isNull())).write.mode("append").parquet(store.cards)
     inserted = spark.read.schema(S.CARDS).parquet(store.cards)
     start = inserted.agg(F.min("created_on").alias("t")).first()["t"]
     _record_markers(markers, [(S.MAX_CREATED_ON, start)], written_at, store.markers)
