@@ -54,21 +54,24 @@ def apply_runtime_conf(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). A
-    local-mode session without one gets a fresh private folder; any other
-    session must name one.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder) and
+    makes sure ``DataFrame.checkpoint`` writes there too. A local-mode
+    session without one gets a fresh private folder; any other session must
+    name one.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    root = tempfile.mkdtemp(prefix="cardlake-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="cardlake-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
