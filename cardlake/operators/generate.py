@@ -60,8 +60,11 @@ def free_codes(stored_people: DataFrame, n: int, seed: int, as_of: dt.datetime)
     width = 2 * n + 64
     while True:
         hi = min(base + width, CODE_HIGH + 1)
-        cand = (spark.range(base, hi).select(F.col("id").cast("int").alias("id_code"))
-                .join(taken, "id_code", "left_anti"))
+        window = spark.range(base, hi).select(F.col("id").cast("int").alias("id_code"))
+        # Match the stored codes against the small window (the stored side is
+        # only scanned), then remove the matches from the window.
+        used = taken.join(window, "id_code").distinct()
+        cand = window.join(used, "id_code", "left_anti")
         found = cand.count()
         if found >= n:
             break
