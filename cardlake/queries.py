@@ -482,7 +482,7 @@ def stream_postable_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the stream that may be posted at the standard run time."""
     _prep(spark)
     base = run_folder(spark, "stream-postable")
-    paths = stream_jobs.prepare_card_tables(_cards(spark, root), base, AS_OF)
+    paths = stream_jobs.prepare_card_tables(_cards(spark, root), base, AS_OF, ("postable",))
     stream_jobs.postable_stream(stream_sources.txns_stream(spark, root), paths["postable"],
                                 base + "/postable", base + "/checkpoint")
     return spark.read.schema(_TXN_SINK).parquet(base + "/postable")
@@ -492,7 +492,7 @@ def stream_quarantine_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Stream routing: orphan card numbers to a quarantine, the rest to the lake."""
     _prep(spark)
     base = run_folder(spark, "stream-orphans")
-    paths = stream_jobs.prepare_card_tables(_cards(spark, root), base, None)
+    paths = stream_jobs.prepare_card_tables(_cards(spark, root), base, None, ("known",))
     stream_jobs.quarantine_orphans_stream(stream_sources.txns_stream(spark, root),
                                           paths["known"], base + "/lake",
                                           base + "/quarantine", base + "/checkpoint")

@@ -138,19 +138,22 @@ def high_water_mark_stream(txns: DataFrame, updates_path: str, checkpoint: str):
     return _updates_sink(agg, updates_path, checkpoint)
 
 
-def prepare_card_tables(cards: DataFrame, run_path: str, as_of: dt.datetime | None) -> dict:
-    """Write the static card tables a balance stream joins against: card
-    numbers held by exactly one card (with expiry), those postable at
-    ``as_of``, all known numbers, and opening balances."""
-    paths = {"unique": f"{run_path}/unique_cards", "opening": f"{run_path}/opening",
-             "known": f"{run_path}/known_card_numbers"}
-    unique_cards(cards).select("card_no", "card_id", "valid_until").write.parquet(paths["unique"])
-    cards.select("card_id", money("amount").alias("opening")).write.parquet(paths["opening"])
-    cards.select("card_no").where(F.col("card_no").isNotNull()).distinct().write.parquet(
-        paths["known"])
-    if as_of is not None:
-        paths["postable"] = f"{run_path}/postable_cards"
-        postable_cards(cards, as_of).write.parquet(paths["postable"])
+def prepare_card_tables(cards: DataFrame, run_path: str, as_of: dt.datetime | None = None,
+                        which: tuple[str, ...] = ("unique", "opening")) -> dict:
+    """Write the static card tables a stream joins against, once per run:
+    ``unique`` (numbers held by exactly one card, with card id and expiry),
+    ``opening`` (opening balances), ``known`` (every stored number) and
+    ``postable`` (numbers that can receive a posting at ``as_of``)."""
+    builders = {
+        "unique": lambda: unique_cards(cards).select("card_no", "card_id", "valid_until"),
+        "opening": lambda: cards.select("card_id", money("amount").alias("opening")),
+        "known": lambda: cards.select("card_no").where(F.col("card_no").isNotNull()).distinct(),
+        "postable": lambda: postable_cards(cards, as_of).select("card_no"),
+    }
+    paths = {}
+    for name in which:
+        paths[name] = f"{run_path}/{name}_cards"
+        builders[name]().write.parquet(paths[name])
     return paths
 
 

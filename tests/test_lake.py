@@ -118,3 +118,13 @@ def test_backfill_recovers_late_rows(spark, scratch):
     assert "late" not in [r[0] for r in _lake_rows(spark, path)]
     incremental.backfill_transactions(t, path, "2024-01-19", "2024-01-19")
     assert sorted(r[0] for r in _lake_rows(spark, path)) == ["a", "b", "late"]
+
+
+def test_scans_read_only_needed_columns(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plan = queries.net_value_per_card(spark, root)._jdf.queryExecution().executedPlan() \
+        .toString()
+    assert "ReadSchema: struct<transaction_id:string,card_no:string,value:double>" in plan
+    plan = queries.valid_cards(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "amount" not in plan.split("ReadSchema")[1].split("\n")[0]
+    assert "PushedFilters: [IsNotNull(valid_until), GreaterThan(valid_until" in plan
