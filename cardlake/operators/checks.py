@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -160,10 +161,15 @@ def constraint_report(people: DataFrame, cards: DataFrame, txns: DataFrame) -> D
     return nn.unionByName(ml).unionByName(fk).unionByName(un)
 
 
-def quarantine_transactions(txns: DataFrame, cards: DataFrame) -> tuple[DataFrame, DataFrame]:
+def quarantine_transactions(txns: DataFrame, cards: DataFrame,
+                            persist: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split the log (once per transaction) into clean rows and a quarantine
     carrying the first rule each bad row breaks: not_null, max_length,
-    unknown_card, ambiguous_card. Returns ``(clean, quarantine)``."""
+    unknown_card, ambiguous_card. Returns ``(clean, quarantine)``.
+
+    With ``persist`` the ruled rows are kept (memory, then local disk) so
+    writing both outputs reads and joins the log once; the caller unpersists
+    either output when both are written."""
     t = distinct_transactions(txns, S.TXN_COLUMNS)
     counts = (cards.where(F.col("card_no").isNotNull())
               .groupBy("card_no").agg(F.count(F.lit(1)).alias("n_cards")))
@@ -177,6 +183,8 @@ def quarantine_transactions(txns: DataFrame, cards: DataFrame) -> tuple[DataFram
     ruled = (t.join(counts, "card_no", "left")
              .select("transaction_id", "card_no", "transaction_time", "comment",
                      money("value").alias("value"), rule.alias("rule")))
+    if persist:
+        ruled = ruled.persist(StorageLevel.MEMORY_AND_DISK)
     clean = ruled.where(F.col("rule").isNull()).drop("rule")
     quarantine = ruled.where(F.col("rule").isNotNull())
     return clean, quarantine

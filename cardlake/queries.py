@@ -321,10 +321,12 @@ def quarantine_transactions(spark: SparkSession, root: str) -> DataFrame:
     a quarantine table with their first broken rule; returns the quarantine."""
     _prep(spark)
     base = run_folder(spark, "quarantine")
-    clean, bad = checks.quarantine_transactions(_txns(spark, root), _cards(spark, root))
+    clean, bad = checks.quarantine_transactions(_txns(spark, root), _cards(spark, root),
+                                                persist=True)
     bad.write.parquet(base + "/quarantine")
     lake.write_lake(transforms.with_transaction_day(clean), base + "/lake", S.TXN_DAY,
                     lake.APPEND, ["transaction_time"])
+    clean.unpersist()
     return spark.read.parquet(base + "/quarantine")
 
 

@@ -15,14 +15,19 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for zone-less timestamps,
 # adaptive execution for runtime join selection, skew splitting and
-# partition coalescing, and a RocksDB state store for streams whose state
-# grows with the number of cards or transaction ids.
+# coalescing shuffle partitions to the advisory size (so lake files and
+# reducer inputs come out near 128 MB whatever the input size), and a
+# RocksDB state store for streams whose state grows with the number of
+# cards or transaction ids. ``spark.sql.shuffle.partitions`` is left to the
+# cluster: set it high enough that the largest shuffle's partitions fit in
+# executor memory before coalescing (for example 4000+ for tens of TB).
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -47,6 +52,7 @@ def apply_runtime_conf(spark: SparkSession) -> None:
     """Apply the SQL settings that can change on a running session."""
     for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
                 "spark.sql.adaptive.skewJoin.enabled",
+                "spark.sql.adaptive.coalescePartitions.parallelismFirst",
                 "spark.sql.streaming.stateStore.providerClass"):
         spark.conf.set(key, SESSION_CONF[key])
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,7 +95,7 @@ def quarantine_orphans_stream(txns: DataFrame, card_numbers_path: str, lake_path
     known = spark.read.parquet(card_numbers_path).select("card_no")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        rows = conform_transactions(batch)
+        rows = conform_transactions(batch).persist(StorageLevel.MEMORY_AND_DISK)
         orphans = (rows.join(known, "card_no", "left_anti")
                    .withColumn("rule", F.lit("unknown_card")))
         others = (rows.join(known, "card_no", "left_semi")
@@ -102,6 +103,7 @@ def quarantine_orphans_stream(txns: DataFrame, card_numbers_path: str, lake_path
         write_batch(orphans.select("transaction_id", "card_no", "transaction_time", "comment",
                                    "value", "rule"), quarantine_path, batch_id)
         write_batch(others, lake_path, batch_id, S.TXN_DAY)
+        rows.unpersist()
 
     q = (txns.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
