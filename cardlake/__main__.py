@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--as-of", required=True)
     p.add_argument("--max-value", type=int, default=1_000_000)
 
-    p = sub.add_parser("check", help="write all constraint violations")
+    p = sub.add_parser("check", help="write all constraint violations to a new folder")
     p.add_argument("--root", required=True)
     p.add_argument("--out", required=True)
 
@@ -110,8 +110,7 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "check":
         constraint_report(tables.read_people(spark, a.root),
                           tables.read_cards_source(spark, a.root),
-                          tables.read_txns_source(spark, a.root)).write.mode(
-            "overwrite").parquet(a.out)
+                          tables.read_txns_source(spark, a.root)).write.parquet(a.out)
     elif a.job == "stream-export":
         stream_jobs.export_stream(
             stream_sources.txns_stream(spark, a.root,
