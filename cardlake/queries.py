@@ -15,7 +15,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardlake import schemas as S
 from cardlake.functions.time import parse_marker
@@ -415,35 +414,6 @@ def lake_source_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- streams -----------------------------------------------------------------
 
-_TXN_SINK = T.StructType(S.TRANSACTIONS.fields)
-_LATE = T.StructType([
-    T.StructField("transaction_id", T.StringType()),
-    T.StructField("card_no", T.StringType()),
-    T.StructField("transaction_time", T.TimestampNTZType()),
-    T.StructField("loaded_at", T.TimestampNTZType()),
-    T.StructField("delay_seconds", T.LongType()),
-    T.StructField(S.TXN_DAY, T.StringType()),
-])
-_QUARANTINE = T.StructType(S.TRANSACTIONS.fields + [T.StructField("rule", T.StringType())])
-_DAILY = T.StructType([
-    T.StructField(S.TXN_DAY, T.StringType()),
-    T.StructField("n_transactions", T.LongType()),
-    T.StructField("net_value", S.MONEY_SUM),
-    T.StructField("n_null_value", T.LongType()),
-])
-_MARKS = T.StructType([
-    T.StructField("max_transaction_time", T.TimestampNTZType()),
-    T.StructField("max_loaded_at", T.TimestampNTZType()),
-    T.StructField("rows_read", T.LongType()),
-])
-_BALANCES = T.StructType([
-    T.StructField("card_id", T.StringType()),
-    T.StructField("amount", S.MONEY_SUM),
-    T.StructField("n_posted", T.LongType()),
-    T.StructField("last_used_on", T.TimestampNTZType()),
-])
-
-
 def stream_export_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Stream the log into the day-partitioned lake from a checkpoint."""
     _prep(spark)
@@ -477,7 +447,7 @@ def stream_late_rows(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "stream-late")
     stream_jobs.late_rows_stream(stream_sources.txns_stream(spark, root), base + "/late",
                                  base + "/checkpoint", LOOKBACK)
-    return lake.read_lake(spark, base + "/late", _LATE, S.TXN_DAY)
+    return lake.read_lake(spark, base + "/late", S.LATE_ROWS, S.TXN_DAY)
 
 
 def stream_postable_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -487,7 +457,7 @@ def stream_postable_transactions(spark: SparkSession, root: str) -> DataFrame:
     paths = stream_jobs.prepare_card_tables(_cards(spark, root), base, AS_OF, ("postable",))
     stream_jobs.postable_stream(stream_sources.txns_stream(spark, root), paths["postable"],
                                 base + "/postable", base + "/checkpoint")
-    return spark.read.schema(_TXN_SINK).parquet(base + "/postable")
+    return spark.read.schema(S.TRANSACTIONS).parquet(base + "/postable")
 
 
 def stream_quarantine_orphans(spark: SparkSession, root: str) -> DataFrame:
@@ -498,7 +468,7 @@ def stream_quarantine_orphans(spark: SparkSession, root: str) -> DataFrame:
     stream_jobs.quarantine_orphans_stream(stream_sources.txns_stream(spark, root),
                                           paths["known"], base + "/lake",
                                           base + "/quarantine", base + "/checkpoint")
-    return sinks.read_batches(spark, base + "/quarantine", _QUARANTINE).drop(sinks.BATCH_COL)
+    return sinks.read_batches(spark, base + "/quarantine", S.QUARANTINE).drop(sinks.BATCH_COL)
 
 
 def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -507,7 +477,7 @@ def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "stream-daily")
     stream_jobs.daily_totals_stream(stream_sources.txns_stream(spark, root), base + "/updates",
                                     base + "/checkpoint")
-    return sinks.latest_per_key(sinks.read_batches(spark, base + "/updates", _DAILY), [S.TXN_DAY])
+    return sinks.latest_per_key(sinks.read_batches(spark, base + "/updates", S.DAILY_TOTALS), [S.TXN_DAY])
 
 
 def stream_high_water_mark(spark: SparkSession, root: str) -> DataFrame:
@@ -516,7 +486,7 @@ def stream_high_water_mark(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "stream-marks")
     stream_jobs.high_water_mark_stream(stream_sources.txns_stream(spark, root),
                                        base + "/updates", base + "/checkpoint")
-    return sinks.latest_row(sinks.read_batches(spark, base + "/updates", _MARKS))
+    return sinks.latest_row(sinks.read_batches(spark, base + "/updates", S.STREAM_MARKS))
 
 
 def stream_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -527,7 +497,7 @@ def stream_balances(spark: SparkSession, root: str) -> DataFrame:
     stream_jobs.balances_stream(stream_sources.txns_stream(spark, root), paths["unique"],
                                 paths["opening"], base + "/updates", base + "/checkpoint",
                                 as_of=AS_OF)
-    return sinks.latest_per_key(sinks.read_batches(spark, base + "/updates", _BALANCES),
+    return sinks.latest_per_key(sinks.read_batches(spark, base + "/updates", S.BALANCES),
                                 ["card_id"])
 
 
@@ -540,7 +510,7 @@ def replay_postings(spark: SparkSession, root: str) -> DataFrame:
     stream_jobs.balances_stream(stream_sources.txns_stream(spark, root), paths["unique"],
                                 paths["opening"], base + "/updates", base + "/checkpoint",
                                 as_of=None)
-    return sinks.latest_per_key(sinks.read_batches(spark, base + "/updates", _BALANCES),
+    return sinks.latest_per_key(sinks.read_batches(spark, base + "/updates", S.BALANCES),
                                 ["card_id"])
 
 

@@ -90,6 +90,34 @@ VIOLATIONS = T.StructType([
     T.StructField("column_name", T.StringType()),
 ])
 
+# Outputs of the streaming jobs.
+LATE_ROWS = T.StructType([
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("card_no", T.StringType()),
+    T.StructField("transaction_time", T.TimestampNTZType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+    T.StructField("delay_seconds", T.LongType()),
+    T.StructField(TXN_DAY, T.StringType()),
+])
+QUARANTINE = T.StructType(TRANSACTIONS.fields + [T.StructField("rule", T.StringType())])
+DAILY_TOTALS = T.StructType([
+    T.StructField(TXN_DAY, T.StringType()),
+    T.StructField("n_transactions", T.LongType()),
+    T.StructField("net_value", MONEY_SUM),
+    T.StructField("n_null_value", T.LongType()),
+])
+STREAM_MARKS = T.StructType([
+    T.StructField("max_transaction_time", T.TimestampNTZType()),
+    T.StructField("max_loaded_at", T.TimestampNTZType()),
+    T.StructField("rows_read", T.LongType()),
+])
+BALANCES = T.StructType([
+    T.StructField("card_id", T.StringType()),
+    T.StructField("amount", MONEY_SUM),
+    T.StructField("n_posted", T.LongType()),
+    T.StructField("last_used_on", T.TimestampNTZType()),
+])
+
 # Declared text widths in characters (code points).
 WIDTHS = {
     "people": {"customer_id": 90, "name": 90, "second_name": 90, "surname": 30,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardlake import schemas as S
 from cardlake import sql
-from cardlake.queries import _BALANCES, _DAILY, _MARKS, AS_OF
+from cardlake.queries import AS_OF
 from cardlake.sources import lake, tables
 from cardlake.streaming import jobs, sinks
 from cardlake.streaming import sources as stream_sources
@@ -58,7 +58,7 @@ def test_replay_and_balances(spark, scratch):
         upd, ck = f"{scratch}/{name}/updates", f"{scratch}/{name}/ck"
         _run_twice(spark, f"{scratch}/{name}", parts, lambda s: jobs.balances_stream(
             s, paths["unique"], paths["opening"], upd, ck, as_of=run_time))
-        got = sinks.latest_per_key(sinks.read_batches(spark, upd, _BALANCES), ["card_id"])
+        got = sinks.latest_per_key(sinks.read_batches(spark, upd, S.BALANCES), ["card_id"])
         assert_same(got, root, sql.load(name))
 
 
@@ -66,12 +66,12 @@ def test_daily_totals_and_marks(spark, scratch):
     root, parts = _parts(spark)
     upd, ck = scratch + "/daily/updates", scratch + "/daily/ck"
     _run_twice(spark, scratch + "/daily", parts, lambda s: jobs.daily_totals_stream(s, upd, ck))
-    got = sinks.latest_per_key(sinks.read_batches(spark, upd, _DAILY), [S.TXN_DAY])
+    got = sinks.latest_per_key(sinks.read_batches(spark, upd, S.DAILY_TOTALS), [S.TXN_DAY])
     assert_same(got, root, sql.load("stream_daily_totals"))
     upd, ck = scratch + "/marks/updates", scratch + "/marks/ck"
     _run_twice(spark, scratch + "/marks", parts,
                lambda s: jobs.high_water_mark_stream(s, upd, ck))
-    got = sinks.latest_row(sinks.read_batches(spark, upd, _MARKS))
+    got = sinks.latest_row(sinks.read_batches(spark, upd, S.STREAM_MARKS))
     assert_same(got, root, sql.load("stream_high_water_mark"))
 
 

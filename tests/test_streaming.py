@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
-from pyspark.sql import types as T_
 
 from cardlake import schemas as S
 from cardlake.operators import ledger
@@ -16,14 +15,6 @@ from cardlake.streaming import sources as stream_sources
 from tests import cases
 from tests.cases import T
 
-BALANCES = T_.StructType([
-    T_.StructField("card_id", T_.StringType()), T_.StructField("amount", S.MONEY_SUM),
-    T_.StructField("n_posted", T_.LongType()), T_.StructField("last_used_on", T_.TimestampNTZType())])
-DAILY = T_.StructType([
-    T_.StructField(S.TXN_DAY, T_.StringType()), T_.StructField("n_transactions", T_.LongType()),
-    T_.StructField("net_value", S.MONEY_SUM), T_.StructField("n_null_value", T_.LongType())])
-
-
 def _land(spark, folder, batches):
     """Write each batch of rows as its own file in a landing folder."""
     for rows in batches:
@@ -75,7 +66,7 @@ def test_balances_and_totals_with_restart(spark, scratch):
     _land(spark, root, b[1:])
     jobs.balances_stream(_stream(spark, root), paths["unique"], paths["opening"], upd, ck,
                          as_of=cases.AS_OF)
-    got = sinks.latest_per_key(sinks.read_batches(spark, upd, BALANCES), ["card_id"])
+    got = sinks.latest_per_key(sinks.read_batches(spark, upd, S.BALANCES), ["card_id"])
     rows = {r.card_id: (r.amount, r.n_posted) for r in got.collect()}
     assert rows == {"cA": (Decimal("-40.00"), 2), "cC": (Decimal("8.00"), 1)}
     all_rows = spark.read.parquet(os.path.join(root, "txns.parquet"))
@@ -91,8 +82,9 @@ def test_daily_totals_update_earlier_days(spark, scratch):
     for part in (b[:2], b[2:]):
         _land(spark, root, part)
         jobs.daily_totals_stream(_stream(spark, root), upd, ck)
-    got = {r.partition_date: (r.n_transactions, r.net_value, r.n_null_value) for r in
-           sinks.latest_per_key(sinks.read_batches(spark, upd, DAILY), [S.TXN_DAY]).collect()}
+    latest = sinks.latest_per_key(sinks.read_batches(spark, upd, S.DAILY_TOTALS), [S.TXN_DAY])
+    got = {r.partition_date: (r.n_transactions, r.net_value, r.n_null_value)
+           for r in latest.collect()}
     assert got == {"2024-01-31": (5, Decimal("-132.00"), 1), "2024-01-28": (1, Decimal("3.00"), 0)}
 
 
