@@ -493,10 +493,11 @@ def stream_balances(spark: SparkSession, root: str) -> DataFrame:
     """Card balances kept current from the stream at a fixed run time."""
     _prep(spark)
     base = run_folder(spark, "stream-balances")
-    paths = stream_jobs.prepare_card_tables(_cards(spark, root), base, None)
-    stream_jobs.balances_stream(stream_sources.txns_stream(spark, root), paths["unique"],
-                                paths["opening"], base + "/updates", base + "/checkpoint",
-                                as_of=AS_OF)
+    paths = stream_jobs.prepare_card_tables(_cards(spark, root), base, AS_OF,
+                                            ("postable", "opening"))
+    stream_jobs.fixed_time_balances_stream(stream_sources.txns_stream(spark, root),
+                                           paths["postable"], paths["opening"],
+                                           base + "/updates", base + "/checkpoint", AS_OF)
     return sinks.latest_per_key(sinks.read_batches(spark, base + "/updates", S.BALANCES),
                                 ["card_id"])
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from cardlake import schemas as S
 from cardlake.functions.time import day_string, ts_literal
-from cardlake.operators.ledger import money, postable_cards, unique_cards
+from cardlake.operators.ledger import money, unique_cards
 from cardlake.operators.transforms import with_card_defaults, with_card_day
 from cardlake.sources.tables import conform_transactions
 from cardlake.streaming.sinks import run_to_end, start_file_sink, write_batch
@@ -150,7 +150,8 @@ def prepare_card_tables(cards: DataFrame, run_path: str, as_of: dt.datetime | No
         "unique": lambda: unique_cards(cards).select("card_no", "card_id", "valid_until"),
         "opening": lambda: cards.select("card_id", money("amount").alias("opening")),
         "known": lambda: cards.select("card_no").where(F.col("card_no").isNotNull()).distinct(),
-        "postable": lambda: postable_cards(cards, as_of).select("card_no"),
+        "postable": lambda: unique_cards(cards).where(
+            F.col("valid_until") > ts_literal(as_of)).select("card_no", "card_id"),
     }
     paths = {}
     for name in which:
@@ -189,3 +190,31 @@ def balances_stream(txns: DataFrame, unique_cards_path: str, opening_path: str,
                         "n_posted", "last_used_on"))
 
     return _updates_sink(agg, updates_path, checkpoint, finish)
+
+
+def fixed_time_balances_stream(txns: DataFrame, postable_path: str, opening_path: str,
+                               updates_path: str, checkpoint: str, as_of: dt.datetime):
+    """Card balances at a fixed run time, carried across micro-batches.
+
+    Acceptance at a fixed ``as_of`` depends only on the card number, so the
+    stream keeps one state row per card number (sum and count of its
+    deduplicated, non-null values; a hot card is pre-aggregated in every
+    task before the state shuffle). Each micro-batch then joins only the
+    numbers it changed with the prepared postable cards and opening
+    balances, as an ordinary batch join that adaptive execution plans, so
+    the card tables are scanned but never re-shuffled per micro-batch.
+    """
+    spark = txns.sparkSession
+    agg = (txns.dropDuplicates(["transaction_id"]).where(F.col("value").isNotNull())
+           .groupBy("card_no")
+           .agg(F.sum(money("value")).alias("posted"), F.count(F.lit(1)).alias("n_posted")))
+
+    def finish(batch: DataFrame) -> DataFrame:
+        ok = spark.read.parquet(postable_path)
+        opening = spark.read.parquet(opening_path)
+        return (batch.join(ok, "card_no").join(opening, "card_id")
+                .select("card_id",
+                        (F.col("opening") + F.col("posted")).cast(S.MONEY_SUM).alias("amount"),
+                        "n_posted", ts_literal(as_of).alias("last_used_on")))
+
+    return _updates_sink(agg, updates_path, checkpoint, finish)

@@ -53,11 +53,17 @@ def _run_twice(spark, scratch, parts, run):
 def test_replay_and_balances(spark, scratch):
     root, parts = _parts(spark)
     cards = tables.read_cards_source(spark, root)
-    paths = jobs.prepare_card_tables(cards, scratch + "/run", None)
-    for name, run_time in (("replay_postings", None), ("stream_balances", AS_OF)):
+    paths = jobs.prepare_card_tables(cards, scratch + "/run", AS_OF,
+                                     ("unique", "opening", "postable"))
+    runs = {
+        "replay_postings": lambda s, upd, ck: jobs.balances_stream(
+            s, paths["unique"], paths["opening"], upd, ck),
+        "stream_balances": lambda s, upd, ck: jobs.fixed_time_balances_stream(
+            s, paths["postable"], paths["opening"], upd, ck, AS_OF),
+    }
+    for name, run in runs.items():
         upd, ck = f"{scratch}/{name}/updates", f"{scratch}/{name}/ck"
-        _run_twice(spark, f"{scratch}/{name}", parts, lambda s: jobs.balances_stream(
-            s, paths["unique"], paths["opening"], upd, ck, as_of=run_time))
+        _run_twice(spark, f"{scratch}/{name}", parts, lambda s: run(s, upd, ck))
         got = sinks.latest_per_key(sinks.read_batches(spark, upd, S.BALANCES), ["card_id"])
         assert_same(got, root, sql.load(name))
 
