@@ -103,13 +103,17 @@ def rank_table(spark: SparkSession, values: list[dt.datetime], unit: dt.timedelt
     return spark.createDataFrame(rows, "bucket long, base long, inside array<timestamp_ntz>")
 
 
+def table_size(values: list[dt.datetime], unit: dt.timedelta) -> int:
+    return int((values[-1] - values[0]) / unit) + 1
+
+
 def with_rank(df: DataFrame, col: str, values: list[dt.datetime], name: str) -> DataFrame:
     """Add ``name`` = number of ``values`` at or below ``col``.
 
     Values outside the range of ``values`` are decided by two comparisons;
     the rest look up their time bucket (hours, or days for a wide span) in a
-    broadcast table sized by the span of ``values``, and count the few
-    values inside that bucket.
+    table sized by the span of ``values`` (broadcast while small), and count
+    the few values inside that bucket.
     """
     m = len(values)
     if m == 0:
@@ -123,7 +127,8 @@ def with_rank(df: DataFrame, col: str, values: list[dt.datetime], name: str) ->
     bucket = F.floor(F.timestamp_diff("MICROSECOND", lo, c) / F.lit(unit_us)).cast("long")
     inner = (c >= lo) & (c < hi)
     keyed = df.withColumn("_bucket", F.when(inner, bucket))
-    joined = keyed.join(F.broadcast(table), keyed["_bucket"] == table["bucket"], "left")
+    lookup = F.broadcast(table) if table_size(values, unit) <= BROADCAST_CELLS else table
+    joined = keyed.join(lookup, keyed["_bucket"] == table["bucket"], "left")
     counted = F.col("base") + F.size(F.filter("inside", lambda x: x <= c))
     rank = F.when(c < lo, F.lit(0)).when(c >= hi, F.lit(m)).otherwise(counted)
     return joined.withColumn(name, rank.cast("long")).drop("_bucket", "bucket", "base", "inside")

@@ -28,10 +28,13 @@ REPLACE = "replace"
 
 
 def write_lake(df: DataFrame, path: str, day_col: str, mode: str = APPEND,
-               sort_cols: list[str] | None = None) -> None:
+               sort_cols: list[str] | None = None, rebalance: bool = True) -> None:
+    """Write rows into the lake, one folder per day. ``rebalance=False``
+    skips the shuffle on the day column (each task then writes a file into
+    every day it holds), for inputs already laid out by day."""
     if mode not in (APPEND, REPLACE):
         raise ValueError(f"unknown lake write mode {mode!r}")
-    out = df.hint("rebalance", day_col)
+    out = df.hint("rebalance", day_col) if rebalance else df
     out = out.sortWithinPartitions(day_col, *(sort_cols or []))
     writer = out.write.partitionBy(day_col).format("parquet")
     if mode == APPEND:
