@@ -98,12 +98,17 @@ def test_marker_filter_reaches_the_scan(spark):
     assert "PushedFilters" in plan and "GreaterThanOrEqual(transaction_time" in plan
 
 
-def test_no_python_in_plans(spark):
+def test_no_python_or_pairing_in_plans(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    for name in ["post_transactions", "rejected_transactions", "constraint_report",
-                 "net_value_per_card", "export_coverage_audit", "card_transactions"]:
+    for name in ["post_transactions", "rejected_transactions", "postable_transactions",
+                 "net_value_per_card", "export_coverage_audit", "card_transactions",
+                 "person_cards", "balance_drift", "check_foreign_keys", "check_unique",
+                 "check_key_conflicts", "run_batch_sizes", "approx_top_cards",
+                 "approx_active_cards_per_day", "marker_resume", "dedup_transactions"]:
         plan = getattr(queries, name)(spark, root)._jdf.queryExecution().executedPlan().toString()
-        assert "PythonUDF" not in plan and "BatchEvalPython" not in plan, name
+        for node in ("PythonUDF", "BatchEvalPython", "CartesianProduct",
+                     "BroadcastNestedLoopJoin"):
+            assert node not in plan, (name, node)
 
 
 def test_backfill_recovers_late_rows(spark, scratch):
