@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake import schemas as S
@@ -227,3 +227,29 @@ def person_cards(people: DataFrame, cards: DataFrame) -> DataFrame:
             .select("customer_id",
                     F.coalesce(F.col("held"), empty).alias("card_ids"))
             .withColumn("n_cards", F.size("card_ids").cast("bigint")))
+
+
+def balance_history(cards: DataFrame, txns: DataFrame) -> DataFrame:
+    """Each card's balance after every committed batch that posted to it,
+    replaying the batches in commit order with each transaction judged at
+    its own batch's commit time (as of that ``loaded_at``).
+
+    Accepted values are first summed per (card number, batch) with a partial
+    aggregate, so the running sum per card walks one row per batch that
+    touched the card: its window holds at most as many rows as there are
+    committed batches, however hot the card is.
+    """
+    t = distinct_transactions(txns, ["transaction_id", "card_no", "value", "loaded_at"])
+    per_batch = (t.where(F.col("value").isNotNull())
+                 .groupBy("card_no", "loaded_at")
+                 .agg(F.sum(money("value")).alias("posted"), F.count(F.lit(1)).alias("n")))
+    cards_ = unique_cards(cards).select("card_no", "card_id", "valid_until",
+                                        money("amount").alias("opening"))
+    accepted = (per_batch.join(cards_, "card_no")
+                .where(F.col("valid_until") > F.col("loaded_at")))
+    so_far = (Window.partitionBy("card_id").orderBy("loaded_at")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return accepted.select(
+        "card_id", F.col("loaded_at").alias("as_of"),
+        (F.col("opening") + F.sum("posted").over(so_far)).cast(S.MONEY_SUM).alias("amount"),
+        F.sum("n").over(so_far).cast("bigint").alias("n_posted"))

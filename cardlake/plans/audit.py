@@ -152,14 +152,12 @@ def export_coverage(txns: DataFrame, markers: DataFrame, first: dt.datetime,
     hour buckets (see :func:`with_rank`). A lookup table over all
     ``(k0, j)`` cells, built by a suffix window per ``j`` over a generated
     grid, gives the number of including exports and the first of them; its
-    size is fixed by the schedule, and it is broadcast only while small. Each transaction is then
-    one equi-join lookup: no pairs of transactions and exports are formed.
+    size is fixed by the schedule, and it is broadcast only while small.
+    Each transaction is then one equi-join lookup: no pairs of transactions
+    and exports are formed.
     """
     spark = txns.sparkSession
-    sched = hourly_schedule(spark, first, last, step)
-    resolved = export_bounds(sched, markers, name).orderBy("k").collect()
-    values = sorted({r["bound"] for r in resolved if r["bound"] is not None})
-    rank = {v: i + 1 for i, v in enumerate(values)}
+    resolved, values, rank, keyed = _export_cells(txns, markers, first, last, step, name, True)
     n, m = len(resolved), len(values)
     exports = spark.createDataFrame(
         [(r["k"], rank.get(r["bound"], 0)) for r in resolved], "k long, r long")
@@ -175,12 +173,6 @@ def export_coverage(txns: DataFrame, markers: DataFrame, first: dt.datetime,
                      F.min(F.when(hit, F.col("k"))).over(suffix).alias("first_k")))
     step_us = int(step.total_seconds() * 1_000_000)
     first_lit = F.lit(first).cast("timestamp_ntz")
-    t = distinct_transactions(txns, ["transaction_id", "loaded_at", "transaction_time"])
-    t = t.where(F.col("loaded_at") <= F.lit(last).cast("timestamp_ntz"))
-    after = F.timestamp_diff("MICROSECOND", first_lit, F.col("loaded_at"))
-    k0 = F.when(after <= 0, F.lit(0)).otherwise(F.ceil(after / F.lit(step_us))).cast("long")
-    keyed = with_rank(t.select("transaction_id", "loaded_at", "transaction_time",
-                               k0.alias("k0")), "transaction_time", values, "j")
     # The table has n * (m + 1) cells (554k for a month of hourly exports);
     # it is broadcast while that stays small, otherwise joined by shuffle,
     # where adaptive execution splits the hot (k0, j) cells of busy hours.
@@ -191,3 +183,62 @@ def export_coverage(txns: DataFrame, markers: DataFrame, first: dt.datetime,
                          F.coalesce(F.col("times_exported"), F.lit(0)).cast("bigint")
                          .alias("times_exported"),
                          F.when(F.col("first_k").isNotNull(), first_export).alias("first_export"))
+
+
+def _export_cells(txns: DataFrame, markers: DataFrame, first: dt.datetime, last: dt.datetime,
+                  step: dt.timedelta, name: str, dedup: bool):
+    """Shared set-up of the export audits: the resolved schedule, the sorted
+    distinct bounds, and the log keyed by (first export index, bound rank)."""
+    spark = txns.sparkSession
+    sched = hourly_schedule(spark, first, last, step)
+    resolved = export_bounds(sched, markers, name).orderBy("k").collect()
+    values = sorted({r["bound"] for r in resolved if r["bound"] is not None})
+    rank = {v: i + 1 for i, v in enumerate(values)}
+    step_us = int(step.total_seconds() * 1_000_000)
+    first_lit = F.lit(first).cast("timestamp_ntz")
+    cols = ["transaction_id", "loaded_at", "transaction_time"]
+    t = distinct_transactions(txns, cols) if dedup else txns.select(*cols)
+    t = t.where(F.col("loaded_at") <= F.lit(last).cast("timestamp_ntz"))
+    after = F.timestamp_diff("MICROSECOND", first_lit, F.col("loaded_at"))
+    k0 = F.when(after <= 0, F.lit(0)).otherwise(F.ceil(after / F.lit(step_us))).cast("long")
+    keyed = with_rank(t.withColumn("k0", k0), "transaction_time", values, "j")
+    return resolved, values, rank, keyed
+
+
+def export_history(txns: DataFrame, markers: DataFrame, first: dt.datetime, last: dt.datetime,
+                   step: dt.timedelta = dt.timedelta(hours=1),
+                   name: str = S.MAX_TRANSACTION_TIME) -> DataFrame:
+    """Per scheduled marker export: the bound it used, the log rows committed
+    by then and the rows it appended to the lake (re-sent copies count, as
+    the append lake receives them).
+
+    The log is counted per (first export index, bound rank) cell, a table
+    sized by the schedule; a running sum over export index and a suffix sum
+    over bound rank on that grid then give every export's count, so no
+    transaction is paired with an export.
+    """
+    spark = txns.sparkSession
+    resolved, values, rank, keyed = _export_cells(txns, markers, first, last, step, name, False)
+    n, m = len(resolved), len(values)
+    counts = keyed.groupBy("k0", "j").agg(F.count(F.lit(1)).alias("c"))
+    grid = (spark.range(0, n * (m + 1))
+            .select((F.col("id") / F.lit(m + 1)).cast("long").alias("k0"),
+                    F.pmod(F.col("id"), F.lit(m + 1)).alias("j")))
+    lookup = F.broadcast(counts) if n * (m + 1) <= BROADCAST_CELLS else counts
+    cells = grid.join(lookup, ["k0", "j"], "left").fillna(0, ["c"])
+    upto = (Window.partitionBy("j").orderBy("k0")
+            .rowsBetween(Window.unboundedPreceding, 0))
+    from_rank = (Window.partitionBy("k0").orderBy(F.col("j").desc())
+                 .rowsBetween(Window.unboundedPreceding, 0))
+    seen_by = cells.withColumn("p", F.sum("c").over(upto))
+    suffix = seen_by.withColumn("s", F.sum("p").over(from_rank))
+    exports = spark.createDataFrame(
+        [(r["k"], r["export_time"], r["bound"], rank.get(r["bound"], 0)) for r in resolved],
+        "k long, export_time timestamp_ntz, bound timestamp_ntz, r long")
+    at_rank = suffix.select(F.col("k0").alias("k"), F.col("j").alias("r"),
+                            F.col("s").alias("rows_appended"))
+    seen = suffix.where(F.col("j") == 0).select(F.col("k0").alias("k"),
+                                                F.col("s").alias("rows_seen"))
+    return (exports.join(at_rank, ["k", "r"]).join(seen, "k")
+            .select("export_time", "bound", F.col("rows_seen").cast("bigint"),
+                    F.col("rows_appended").cast("bigint")))

@@ -572,3 +572,17 @@ def generate_people(spark: SparkSession, root: str) -> DataFrame:
     holds, seeded and independent of the cluster layout."""
     _prep(spark)
     return generate.generate_people(_people(spark, root), PEOPLE_PER_ROUND, SEED, AS_OF)
+
+
+def export_run_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per hourly marker export over the month: its bound, the log rows
+    committed by then and the rows it appended to the lake."""
+    _prep(spark)
+    return audit.export_history(_txns(spark, root), tables.read_markers_source(spark, root),
+                                FIRST_EXPORT, LAST_EXPORT)
+
+
+def card_balance_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each card's balance after every committed batch that posted to it."""
+    _prep(spark)
+    return ledger.balance_history(_cards(spark, root), _txns(spark, root))

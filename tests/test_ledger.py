@@ -120,3 +120,16 @@ def test_latest_batch(spark, scratch):
     sizes = {r.loaded_at: (r.n_rows, r.n_transactions) for r in
              queries.run_batch_sizes(spark, root).collect()}
     assert sizes == {T(2024, 1, 1, 0, 30): (1, 1), T(2024, 1, 1, 1): (2, 2)}
+
+
+def test_balance_history_ends_at_the_replayed_balances(spark):
+    import os
+    from pyspark.sql import functions as F
+    from cardlake import sql
+    from tests.compare import assert_same
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    hist = queries.card_balance_history(spark, root)
+    last = (hist.groupBy("card_id")
+            .agg(F.max_by(F.struct("amount", "n_posted", "as_of"), "as_of").alias("s"))
+            .select("card_id", "s.amount", "s.n_posted", F.col("s.as_of").alias("last_used_on")))
+    assert_same(last, root, sql.load("replay_postings"))
