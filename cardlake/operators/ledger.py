@@ -253,3 +253,21 @@ def balance_history(cards: DataFrame, txns: DataFrame) -> DataFrame:
         "card_id", F.col("loaded_at").alias("as_of"),
         (F.col("opening") + F.sum("posted").over(so_far)).cast(S.MONEY_SUM).alias("amount"),
         F.sum("n").over(so_far).cast("bigint").alias("n_posted"))
+
+
+def balance_as_of(cards: DataFrame, txns: DataFrame, at: dt.datetime | str) -> DataFrame:
+    """Every card's balance at time ``at``: the opening balance plus all
+    transactions accepted in batches committed at or before ``at``, each
+    judged at its own batch's commit time. Cards without such a posting
+    keep their opening balance and last use."""
+    at_lit = ts_literal(as_datetime(at))
+    hist = balance_history(cards, txns.where(F.col("loaded_at") <= at_lit))
+    latest = (hist.groupBy("card_id")
+              .agg(F.max_by(F.struct("amount", "n_posted", "as_of"), "as_of").alias("s")))
+    return (cards.select("card_id", "card_no", money("amount").alias("opening"), "last_used_on")
+            .join(latest, "card_id", "left")
+            .select("card_id", "card_no",
+                    F.coalesce(F.col("s.amount"), F.col("opening")).cast(S.MONEY_SUM)
+                    .alias("amount"),
+                    F.coalesce(F.col("s.n_posted"), F.lit(0)).cast("bigint").alias("n_posted"),
+                    F.coalesce(F.col("s.as_of"), F.col("last_used_on")).alias("last_used_on")))

@@ -586,3 +586,12 @@ def card_balance_history(spark: SparkSession, root: str) -> DataFrame:
     """Each card's balance after every committed batch that posted to it."""
     _prep(spark)
     return ledger.balance_history(_cards(spark, root), _txns(spark, root))
+
+
+BALANCE_AT = dt.datetime(2024, 1, 15, 0, 0, 0)
+
+
+def card_balance_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every card's balance at mid-month, from the batches committed by then."""
+    _prep(spark)
+    return ledger.balance_as_of(_cards(spark, root), _txns(spark, root), BALANCE_AT)
