@@ -66,6 +66,25 @@ def length_violations(df: DataFrame, dataset: str) -> DataFrame:
     return out.distinct() if dataset == "transactions" else out
 
 
+def row_violations(df: DataFrame, dataset: str) -> DataFrame:
+    """Not-null and width violations of one table in a single pass:
+    (dataset, row_key, rule, column_name)."""
+    key = S.ROW_KEY[dataset]
+    nulls = [F.when(F.col(c).isNull(), F.struct(F.lit(NOT_NULL).alias("rule"),
+                                                F.lit(c).alias("column_name")))
+             for c in S.REQUIRED[dataset]]
+    longs = [F.when(F.char_length(F.col(c)) > w, F.struct(F.lit(MAX_LENGTH).alias("rule"),
+                                                          F.lit(c).alias("column_name")))
+             for c, w in S.WIDTHS[dataset].items()]
+    failing = F.array_compact(F.array(*nulls, *longs))
+    any_fail = _any([F.col(c).isNull() for c in S.REQUIRED[dataset]]
+                    + [F.char_length(F.col(c)) > w for c, w in S.WIDTHS[dataset].items()])
+    out = (df.where(any_fail)
+           .select(F.col(key).cast("string").alias("row_key"), F.explode(failing).alias("v"))
+           .select(F.lit(dataset).alias("dataset"), "row_key", "v.rule", "v.column_name"))
+    return out.distinct() if dataset == "transactions" else out
+
+
 def check_not_null(people: DataFrame, cards: DataFrame, txns: DataFrame) -> DataFrame:
     """Every null in a column declared not null, one row per (row, column)."""
     return (null_violations(people, "people")
@@ -150,15 +169,18 @@ def check_key_conflicts(people: DataFrame, cards: DataFrame,
 
 def constraint_report(people: DataFrame, cards: DataFrame, txns: DataFrame) -> DataFrame:
     """All four rules as one violations table: dataset, row_key, rule, column_name.
-    For 'unique', row_key is the repeated value itself."""
+    For 'unique', row_key is the repeated value itself. Each table is read
+    once for its per-row rules; foreign keys and repeated keys add one
+    join and one aggregate."""
     cols = ["dataset", "row_key", "rule", "column_name"]
-    nn = check_not_null(people, cards, txns).select(*cols)
-    ml = check_max_length(people, cards, txns).select(*cols)
+    rows = (row_violations(people, "people")
+            .unionByName(row_violations(cards, "cards"))
+            .unionByName(row_violations(txns, "transactions")))
     fk = check_foreign_keys(people, cards, txns).select(*cols)
     un = (check_unique(people, cards, txns)
           .select("dataset", F.col("value").alias("row_key"), F.lit(UNIQUE).alias("rule"),
                   "column_name"))
-    return nn.unionByName(ml).unionByName(fk).unionByName(un)
+    return rows.unionByName(fk).unionByName(un)
 
 
 def quarantine_transactions(txns: DataFrame, cards: DataFrame,
