@@ -37,15 +37,18 @@ def _bound(mark: dt.datetime | None, lookback: dt.timedelta) -> dt.datetime | No
 
 def incremental_export(selected_since, time_col: str, day_col: str, spark, lake_path: str,
                        state_path: str, lookback: dt.timedelta = dt.timedelta(days=1),
-                       written_at: dt.datetime | None = None) -> dt.datetime | None:
+                       written_at: dt.datetime | None = None,
+                       start: dt.datetime | None = None) -> dt.datetime | None:
     """Shared driver of the incremental exports.
 
     ``selected_since(bound)`` returns the rows to write for a bound (None: all),
-    with ``day_col`` added. Returns the mark after the run.
+    with ``day_col`` added. Without a stored mark the first run starts at
+    ``start`` floored to midnight (for example a producer marker), or loads
+    everything. Returns the mark after the run.
     """
     marks = read_markers(spark, state_path)
     mark = current_marker(marks, HIGH_WATER_MARK)
-    bound = _bound(mark, lookback)
+    bound = _bound(mark, lookback) if mark is not None else floor_day_value(start)
     obs = Observation("incremental_export")
     rows = selected_since(bound).observe(obs, F.max(time_col).alias("mx"),
                                          F.count(F.lit(1)).alias("n"))
@@ -63,13 +66,14 @@ def incremental_export(selected_since, time_col: str, day_col: str, spark, lake_
 
 def incremental_export_transactions(txns: DataFrame, lake_path: str, state_path: str,
                                     lookback: dt.timedelta = dt.timedelta(days=1),
-                                    written_at: dt.datetime | None = None) -> dt.datetime | None:
+                                    written_at: dt.datetime | None = None,
+                                    start: dt.datetime | None = None) -> dt.datetime | None:
     """One run of the rerunnable transaction export; returns the new mark."""
     def rows(bound):
         t = since(txns, "transaction_time", bound)
         return with_transaction_day(conform_transactions(distinct_transactions(t, S.TXN_COLUMNS)))
     return incremental_export(rows, "transaction_time", S.TXN_DAY, txns.sparkSession,
-                              lake_path, state_path, lookback, written_at)
+                              lake_path, state_path, lookback, written_at, start)
 
 
 def incremental_export_cards(cards: DataFrame, lake_path: str, state_path: str,

@@ -8,6 +8,7 @@ import os
 
 from cardlake import queries
 from cardlake import schemas as S
+from cardlake.functions.time import parse_marker_text
 from cardlake.plans import export, incremental
 from cardlake.sources import lake, tables
 from tests import cases
@@ -133,3 +134,13 @@ def test_scans_read_only_needed_columns(spark):
     plan = queries.valid_cards(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "amount" not in plan.split("ReadSchema")[1].split("\n")[0]
     assert "PushedFilters: [IsNotNull(valid_until), GreaterThan(valid_until" in plan
+
+
+def test_incremental_start_widens_to_midnight(spark, scratch):
+    root = cases.write_store(spark, scratch + "/store")
+    t = tables.read_txns_source(spark, root)
+    start = parse_marker_text("2024-01-31 23:30:00.750000")
+    for _ in range(2):
+        incremental.incremental_export_transactions(t, scratch + "/lake", scratch + "/state",
+                                                    start=start)
+    assert [r[0] for r in _lake_rows(spark, scratch + "/lake")] == ["t1", "t2", "t3", "t4"]
