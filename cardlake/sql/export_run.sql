@@ -11,10 +11,10 @@ WITH cur AS (
    tb AS (SELECT (SELECT b FROM bound WHERE name = 'max_transaction_time') AS b)
 SELECT 'cards' AS dataset, (SELECT count(*) FROM cards) AS rows_loaded,
        count(*) AS rows_selected, count(DISTINCT strftime(created_on, '%Y-%m-%d')) AS partitions
-FROM cards, cb
-WHERE cb.b IS NULL OR created_on >= cb.b
+FROM cards
+WHERE (SELECT b FROM cb) IS NULL OR created_on >= (SELECT b FROM cb)
 UNION ALL
 SELECT 'transactions', (SELECT count(*) FROM txns),
        count(*), count(DISTINCT strftime(transaction_time, '%Y-%m-%d'))
-FROM txns, tb
-WHERE tb.b IS NULL OR transaction_time >= tb.b
+FROM txns
+WHERE (SELECT b FROM tb) IS NULL OR transaction_time >= (SELECT b FROM tb)
