@@ -52,6 +52,16 @@ def current_bound(markers: DataFrame, name: str) -> dt.datetime | None:
     return floor_second_value(current_marker(markers, name))
 
 
+def marker_state(markers: DataFrame, name: str) -> tuple[dt.datetime | None, int, int]:
+    """In one pass: the parsed current value of ``name`` and the next
+    ``(run_id, entry_id)`` to write."""
+    cur = F.max(F.when(F.col("name") == name, F.struct("run_id", "entry_id", "value")))
+    row = markers.agg(cur.alias("cur"), F.max("run_id").alias("r"),
+                      F.max("entry_id").alias("e")).first()
+    value = None if row["cur"] is None else row["cur"]["value"]
+    return parse_marker_text(value), (row["r"] or 0) + 1, (row["e"] or 0) + 1
+
+
 def next_ids(markers: DataFrame) -> tuple[int, int]:
     """``(run_id, entry_id)`` for the next write: one past the greatest stored."""
     row = markers.agg(F.max("run_id").alias("r"), F.max("entry_id").alias("e")).first()

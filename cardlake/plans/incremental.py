@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from cardlake import schemas as S
 from cardlake.functions.time import floor_day_value, utc_now
 from cardlake.operators.ledger import distinct_transactions
-from cardlake.operators.markers import (append_markers, current_marker, marker_rows,
-                                        next_ids, read_markers)
+from cardlake.operators.markers import (append_markers, marker_rows, marker_state,
+                                        read_markers)
 from cardlake.operators.transforms import between_days, since, with_card_day, with_transaction_day
 from cardlake.sources.lake import REPLACE, write_lake
 from cardlake.sources.tables import conform_cards, conform_transactions
@@ -47,7 +47,7 @@ def incremental_export(selected_since, time_col: str, day_col: str, spark, lake_
     everything. Returns the mark after the run.
     """
     marks = read_markers(spark, state_path)
-    mark = current_marker(marks, HIGH_WATER_MARK)
+    mark, run_id, entry_id = marker_state(marks, HIGH_WATER_MARK)
     bound = _bound(mark, lookback) if mark is not None else floor_day_value(start)
     obs = Observation("incremental_export")
     rows = selected_since(bound).observe(obs, F.max(time_col).alias("mx"),
@@ -57,7 +57,6 @@ def incremental_export(selected_since, time_col: str, day_col: str, spark, lake_
     if seen is None:
         return mark
     new_mark = seen if mark is None else max(mark, seen)
-    run_id, entry_id = next_ids(marks)
     append_markers(marker_rows(spark, [(HIGH_WATER_MARK, new_mark)], run_id, entry_id,
                                written_at or utc_now()),
                    state_path)
