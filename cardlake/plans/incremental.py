@@ -39,7 +39,7 @@ def incremental_export(selected_since, time_col: str, day_col: str, spark, lake_
                        state_path: str, lookback: dt.timedelta = dt.timedelta(days=1),
                        written_at: dt.datetime | None = None,
                        start: dt.datetime | None = None) -> dt.datetime | None:
-    """Shared driver of the incremental exports.
+    """Shared body of the incremental exports.
 
     ``selected_since(bound)`` returns the rows to write for a bound (None: all),
     with ``day_col`` added. Without a stored mark the first run starts at
