@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake import schemas as S
@@ -31,6 +31,8 @@ CITY_SUFFIXES = ["", "ville", "burg", " City", "ton", "field"]
 CURRENCIES = ["USD", "EUR", "GBP", "PLN", "CZK", "SEK", "CHF", "JPY", "INR", "CAD"]
 
 CODE_LOW, CODE_HIGH = 10_000_000, 99_999_999
+# Largest code window ranked in a single partition.
+SMALL_WINDOW = 1_000_000
 
 
 def _stamp(as_of: dt.datetime) -> str:
@@ -74,7 +76,11 @@ def free_codes(stored_people: DataFrame, n: int, seed: int, as_of: dt.datetime)
             base, width = CODE_LOW, width
             continue
         width *= 2
-    ranked = with_position(cand, ["id_code"], "rank")
+    if hi - base <= SMALL_WINDOW:
+        # The window is bounded by construction: rank it in one partition.
+        ranked = cand.withColumn("rank", F.row_number().over(Window.orderBy("id_code")))
+    else:
+        ranked = with_position(cand, ["id_code"], "rank")
     return ranked.where(F.col("rank") <= n)
 
 
