@@ -205,7 +205,7 @@ def card_transactions(cards: DataFrame, txns: DataFrame) -> DataFrame:
     matched = (t.join(c, "card_no")
                .select("card_id", "card_no", "transaction_id", "transaction_time",
                        money("value").alias("value")))
-    used = t.select("card_no").distinct()
+    used = txns.select("card_no").where(F.col("card_no").isNotNull()).distinct()
     unmatched = (c.join(used, "card_no", "left_anti")
                  .select("card_id", "card_no",
                          F.lit(None).cast("string").alias("transaction_id"),
