@@ -6,17 +6,19 @@ job's final result is independent of batch sizes and restarts:
 
 * stateless routing (lake export, late rows, postable rows, orphan
   quarantine) is per row, written through exactly-once sinks;
-* deduplication keeps every seen ``transaction_id`` in the state store (no
-  watermark), so a copy is dropped however late it arrives and no row is
-  dropped for lateness;
+* exact deduplication keeps every seen ``transaction_id`` in the state
+  store (no watermark), so a copy is dropped however late it arrives and no
+  row is dropped for lateness (``dedup_within`` bounds the state instead);
 * running totals (per day, per card, global marks) are update-mode
   aggregates whose state lives in the checkpoint; each micro-batch's updates
   are written to their own batch partition and the current value of a key
   is its latest update.
 
 Static inputs (card numbers, opening balances) are written once per run to
-the run folder and joined from there, so a micro-batch scans a small
-prepared table instead of recomputing it from the card store.
+the run folder and joined from there, so a micro-batch scans a prepared
+table instead of recomputing it from the card store. Where acceptance is
+decided per card number, the stream aggregates first and joins only the
+numbers a micro-batch changed (``fixed_time_balances_stream``).
 """
 
 from __future__ import annotations
