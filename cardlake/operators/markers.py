@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cardlake import schemas as S
 from cardlake.functions.time import (floor_second, floor_second_value, marker_text,
                                      parse_marker, parse_marker_text)
-from cardlake.sources.lake import _exists
+from cardlake.sources.lake import path_exists
 
 
 def current_entries(markers: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def append_markers(rows: DataFrame, path: str) -> None:
 
 def read_markers(spark: SparkSession, path: str) -> DataFrame:
     """A marker table folder; empty (with its schema) when nothing was written."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], S.MARKERS_SOURCE)
     return spark.read.schema(S.MARKERS_SOURCE).parquet(path)
 

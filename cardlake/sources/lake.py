@@ -43,7 +43,7 @@ def write_lake(df: DataFrame, path: str, day_col: str, mode: str = APPEND,
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -53,7 +53,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def read_lake(spark: SparkSession, path: str, schema: T.StructType, day_col: str,
               first_day: str | None = None, last_day: str | None = None) -> DataFrame:
     """Read the lake back with its declared schema, optionally a day range."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).option("basePath", path).parquet(path)
     if first_day is not None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cardlake.sources.lake import _exists
+from cardlake.sources.lake import path_exists
 
 BATCH_COL = "batch_id"
 
@@ -44,7 +44,7 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType,
                  partition_col: str | None = None) -> DataFrame:
     """Rows written by :func:`write_batch`, with their batch id."""
     full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).option("basePath", path).parquet(path)
 
