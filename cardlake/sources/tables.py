@@ -8,7 +8,6 @@ change column types, and columns are conformed to the declared export order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardlake import schemas as S
 from cardlake.functions.numbers import to_money
