@@ -144,3 +144,15 @@ def test_incremental_start_widens_to_midnight(spark, scratch):
         incremental.incremental_export_transactions(t, scratch + "/lake", scratch + "/state",
                                                     start=start)
     assert [r[0] for r in _lake_rows(spark, scratch + "/lake")] == ["t1", "t2", "t3", "t4"]
+
+
+def test_card_export_from_a_marker(spark, scratch):
+    marks = [_marker("2024-01-31 00:00:00.000001", name=S.MAX_CREATED_ON)]
+    root = cases.write_store(spark, scratch + "/store", markers=marks)
+    path = scratch + "/cards"
+    audit = export.export_cards(tables.read_cards_source(spark, root),
+                                tables.read_markers_source(spark, root), path)
+    got = sorted((r.card_no, r.created_date) for r in
+                 lake.read_lake(spark, path, S.CARDS_LAKE, S.CARD_DAY).collect())
+    assert got == [("B", "2024-01-31"), ("C", "2024-01-31")]
+    assert (audit.rows_loaded, audit.rows_selected, audit.partitions) == (3, 2, 1)
