@@ -457,7 +457,7 @@ def stream_postable_transactions(spark: SparkSession, root: str) -> DataFrame:
     paths = stream_jobs.prepare_card_tables(_cards(spark, root), base, AS_OF, ("postable",))
     stream_jobs.postable_stream(stream_sources.txns_stream(spark, root), paths["postable"],
                                 base + "/postable", base + "/checkpoint")
-    return spark.read.schema(S.TRANSACTIONS).parquet(base + "/postable")
+    return sinks.read_batches(spark, base + "/postable", S.TRANSACTIONS).drop(sinks.BATCH_COL)
 
 
 def stream_quarantine_orphans(spark: SparkSession, root: str) -> DataFrame:

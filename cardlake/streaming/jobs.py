@@ -79,13 +79,32 @@ def late_rows_stream(txns: DataFrame, sink_path: str, checkpoint: str,
     return run_to_end(start_file_sink(late, sink_path, checkpoint, S.TXN_DAY))
 
 
+def matched_numbers(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The distinct card numbers of a micro-batch that occur in ``table``.
+
+    The batch's distinct numbers are the small side: the static table is
+    only scanned and matched against them, never shuffled as a whole, and
+    the result is no larger than the batch's own set of numbers.
+    """
+    numbers = rows.select("card_no").where(F.col("card_no").isNotNull()).distinct()
+    return table.select("card_no").join(numbers, "card_no").distinct()
+
+
 def postable_stream(txns: DataFrame, card_numbers_path: str, sink_path: str, checkpoint: str):
-    """Rows that may be posted (copies kept), by a stream-static semi join
-    with the prepared postable card numbers."""
+    """Rows that may be posted (copies kept): each micro-batch keeps the
+    rows with a value whose number is among the prepared postable numbers.
+    Written per batch id, so a replayed batch is rewritten, not repeated."""
     spark = txns.sparkSession
     ok = spark.read.parquet(card_numbers_path).select("card_no")
-    rows = txns.where(F.col("value").isNotNull()).join(ok, "card_no", "left_semi")
-    return run_to_end(start_file_sink(conform_transactions(rows), sink_path, checkpoint))
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        rows = conform_transactions(batch.where(F.col("value").isNotNull()))
+        write_batch(rows.join(matched_numbers(rows, ok), "card_no", "left_semi")
+                    .select(*S.TXN_COLUMNS), sink_path, batch_id)
+
+    q = (txns.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    return run_to_end(q)
 
 
 def quarantine_orphans_stream(txns: DataFrame, card_numbers_path: str, lake_path: str,
@@ -98,9 +117,10 @@ def quarantine_orphans_stream(txns: DataFrame, card_numbers_path: str, lake_path
 
     def route(batch: DataFrame, batch_id: int) -> None:
         rows = conform_transactions(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        orphans = (rows.join(known, "card_no", "left_anti")
+        matched = matched_numbers(rows, known)
+        orphans = (rows.join(matched, "card_no", "left_anti")
                    .withColumn("rule", F.lit("unknown_card")))
-        others = (rows.join(known, "card_no", "left_semi")
+        others = (rows.join(matched, "card_no", "left_semi")
                   .withColumn(S.TXN_DAY, day_string(F.col("transaction_time"))))
         write_batch(orphans.select("transaction_id", "card_no", "transaction_time", "comment",
                                    "value", "rule"), quarantine_path, batch_id)
