@@ -61,3 +61,13 @@ def read_lake(spark: SparkSession, path: str, schema: T.StructType, day_col: str
     if last_day is not None:
         df = df.where(F.col(day_col) <= F.lit(last_day))
     return df.select(*schema.fieldNames())
+
+
+def read_lake_since(spark: SparkSession, path: str, schema: T.StructType, day_col: str,
+                    time_col: str, bound) -> DataFrame:
+    """Lake rows with ``time_col >= bound``. The bound is stated twice: on
+    the day column, so only day folders from the bound's day on are listed,
+    and on the timestamp itself, which reaches the Parquet reader for
+    row-group skipping and keeps the answer exact inside the first day."""
+    df = read_lake(spark, path, schema, day_col, first_day=bound.strftime("%Y-%m-%d"))
+    return df.where(F.col(time_col) >= F.lit(bound).cast("timestamp_ntz"))

@@ -156,3 +156,20 @@ def test_card_export_from_a_marker(spark, scratch):
                  lake.read_lake(spark, path, S.CARDS_LAKE, S.CARD_DAY).collect())
     assert got == [("B", "2024-01-31"), ("C", "2024-01-31")]
     assert (audit.rows_loaded, audit.rows_selected, audit.partitions) == (3, 2, 1)
+
+
+def test_time_range_read_prunes_days_and_pushes_the_bound(spark, scratch):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    path = scratch + "/lake"
+    t = tables.read_txns_source(spark, root)
+    incremental.incremental_export_transactions(t, path, scratch + "/state")
+    bound = T(2024, 1, 24, 12)
+    df = lake.read_lake_since(spark, path, S.TRANSACTIONS_LAKE, S.TXN_DAY, "transaction_time",
+                              bound)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "PushedFilters" in plan
+    assert "GreaterThanOrEqual(transaction_time" in plan
+    got = df.count()
+    want = (t.select("transaction_id", "transaction_time").distinct()
+            .where(f"transaction_time >= '{bound}'").count())
+    assert got == want
