@@ -2,9 +2,10 @@
 
 A *store* is a folder of append-only Parquet tables a run adds to:
 ``people``, ``cards``, ``transactions``, ``markers``, ``quarantine/*`` and,
-for balance updates, ``card_snapshots/<run>`` (a new card snapshot per run;
-Parquet has no in-place update, so an update is a set-based merge into a new
-snapshot computed from the opening one, which a retry reproduces exactly).
+for balance updates, ``card_updates`` and ``card_snapshots`` (a new card
+snapshot per run; Parquet has no in-place update, so an update is a
+set-based merge into a new snapshot computed from the opening one, which a
+retry reproduces exactly).
 Data is always written before the marker that records it.
 """
 
@@ -16,22 +17,40 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardlake import schemas as S
-from cardlake.functions.time import as_datetime, ts_literal
+from cardlake.functions.time import as_datetime
 from cardlake.operators import checks
 from cardlake.operators.batches import batch_rows, batch_start, latest_batch_time
 from cardlake.operators.generate import generate_people, generate_transactions, issue_cards
 from cardlake.operators.ledger import (apply_balance_updates, balance_updates,
                                        distinct_transactions)
-from cardlake.operators.markers import append_markers, marker_rows, next_ids
+from cardlake.operators.markers import append_markers, marker_rows, next_ids, read_markers
 from cardlake.operators.transforms import with_amount_default
+from cardlake.sources.lake import path_exists
 from cardlake.sources.tables import conform_transactions
 
 
+RUN_COL = "run"
+
+UPDATES = T.StructType([
+    T.StructField("card_id", T.StringType()), T.StructField("card_no", T.StringType()),
+    T.StructField("amount", S.MONEY_SUM), T.StructField("n_posted", T.LongType()),
+    T.StructField("last_used_on", T.TimestampNTZType())])
+
+
+def run_label(t: dt.datetime) -> str:
+    """Partition label of a run, from its run time."""
+    return t.strftime("%Y%m%dT%H%M%S%f")
+
+
 @dataclass
 class Store:
-    """Paths of one store folder."""
+    """One store folder. Each run inserts into its own ``run=<label>``
+    partition of a table (replaced whole if the run is retried), so a run
+    can read back exactly the rows it added and the table is the union of
+    all runs."""
     root: str
 
     @property
@@ -53,8 +72,28 @@ class Store:
     def quarantine(self, dataset: str) -> str:
         return f"{self.root}/quarantine/{dataset}"
 
-    def card_snapshot(self, label: str) -> str:
-        return f"{self.root}/card_snapshots/{label}"
+    @property
+    def card_snapshots(self) -> str:
+        return f"{self.root}/card_snapshots"
+
+    @property
+    def card_updates(self) -> str:
+        return f"{self.root}/card_updates"
+
+    def insert(self, df: DataFrame, path: str, label: str) -> None:
+        """Write ``df`` as run ``label`` of the table at ``path``."""
+        (df.withColumn(RUN_COL, F.lit(label)).write.partitionBy(RUN_COL).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(path))
+
+    def read(self, spark, path: str, schema: T.StructType, label: str | None = None) -> DataFrame:
+        """Rows of one run (``label``) or of all runs, without the run column."""
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        full = T.StructType(schema.fields + [T.StructField(RUN_COL, T.StringType())])
+        df = spark.read.schema(full).option("basePath", path).parquet(path)
+        if label is not None:
+            df = df.where(F.col(RUN_COL) == F.lit(label))
+        return df.drop(RUN_COL)
 
 
 def _record_markers(markers: DataFrame, entries: list[tuple[str, dt.datetime | None]],
@@ -147,14 +186,15 @@ def onboard_batch(people: DataFrame, cards: DataFrame, new_people: DataFrame,
     and record the card marker (earliest accepted ``created_on``) last.
     Returns the inserted cards, read back."""
     spark = people.sparkSession
+    label = run_label(written_at)
     vp = validate_people(people, new_people)
-    vp.where(F.col("rule").isNotNull()).write.mode("append").parquet(store.quarantine("people"))
-    vp.where(F.col("rule").isNull()).drop("rule").write.mode("append").parquet(store.people)
-    accepted_people = spark.read.schema(S.PEOPLE).parquet(store.people)
+    store.insert(vp.where(F.col("rule").isNotNull()), store.quarantine("people"), label)
+    store.insert(vp.where(F.col("rule").isNull()).drop("rule"), store.people, label)
+    accepted_people = store.read(spark, store.people, S.PEOPLE, label)
     vc = validate_cards(people, cards, accepted_people, new_cards)
-    vc.where(F.col("rule").isNotNull()).write.mode("append").parquet(store.quarantine("cards"))
-    with_amount_default(vc.where(F.col("rule").isNull())).write.mode("append").parquet(store.cards)
-    inserted = spark.read.schema(S.CARDS).parquet(store.cards)
+    store.insert(vc.where(F.col("rule").isNotNull()), store.quarantine("cards"), label)
+    store.insert(with_amount_default(vc.where(F.col("rule").isNull())), store.cards, label)
+    inserted = store.read(spark, store.cards, S.CARDS, label)
     start = inserted.agg(F.min("created_on").alias("t")).first()["t"]
     _record_markers(markers, [(S.MAX_CREATED_ON, start)], written_at, store.markers)
     return inserted
@@ -175,12 +215,12 @@ def post_transaction_batch(cards: DataFrame, txns: DataFrame, markers: DataFrame
         return spark.createDataFrame([], "card_id string, card_no string, amount decimal(38,2), "
                                          "n_posted bigint, last_used_on timestamp_ntz")
     batch = batch_rows(txns, run_time)
-    conform_transactions(distinct_transactions(batch, S.TXN_COLUMNS)).write.mode(
-        "append").parquet(store.transactions)
-    label = run_time.strftime("%Y%m%dT%H%M%S%f")
-    balance_updates(cards, batch, run_time).write.parquet(store.card_snapshot(label) + "_updates")
-    updates = spark.read.parquet(store.card_snapshot(label) + "_updates")
-    apply_balance_updates(cards, updates).write.parquet(store.card_snapshot(label))
+    label = run_label(run_time)
+    store.insert(conform_transactions(distinct_transactions(batch, S.TXN_COLUMNS)),
+                 store.transactions, label)
+    store.insert(balance_updates(cards, batch, run_time), store.card_updates, label)
+    updates = store.read(spark, store.card_updates, UPDATES, label)
+    store.insert(apply_balance_updates(cards, updates), store.card_snapshots, label)
     _record_markers(markers, [(S.MAX_TRANSACTION_TIME, batch_start(batch))], run_time,
                     store.markers)
     return updates
@@ -195,12 +235,12 @@ def transact_batch(cards: DataFrame, markers: DataFrame, store: Store, seed: int
     time) and ``last_session = as_of``. Returns the generated rows."""
     spark = cards.sparkSession
     as_of = as_datetime(as_of)
-    generate_transactions(cards, seed, since, as_of, max_value).write.mode("append").parquet(
-        store.transactions)
-    generated = spark.read.schema(S.TRANSACTIONS).parquet(store.transactions)
-    label = as_of.strftime("%Y%m%dT%H%M%S")
-    apply_balance_updates(cards, balance_updates(cards, generated, as_of)).write.parquet(
-        store.card_snapshot(label))
+    label = run_label(as_of)
+    store.insert(generate_transactions(cards, seed, since, as_of, max_value),
+                 store.transactions, label)
+    generated = store.read(spark, store.transactions, S.TRANSACTIONS, label)
+    store.insert(apply_balance_updates(cards, balance_updates(cards, generated, as_of)),
+                 store.card_snapshots, label)
     start = generated.agg(F.min("transaction_time").alias("t")).first()["t"]
     _record_markers(markers, [(S.MAX_TRANSACTION_TIME, start), (S.LAST_SESSION, as_of)], as_of,
                     store.markers)
@@ -213,8 +253,9 @@ def issue_cards_run(people: DataFrame, markers: DataFrame, store: Store, seed: i
     marker (their common creation time). Returns the inserted cards."""
     spark = people.sparkSession
     as_of = as_datetime(as_of)
-    issue_cards(people, seed, as_of, p).write.mode("append").parquet(store.cards)
-    inserted = spark.read.schema(S.CARDS).parquet(store.cards)
+    label = run_label(as_of)
+    store.insert(issue_cards(people, seed, as_of, p), store.cards, label)
+    inserted = store.read(spark, store.cards, S.CARDS, label)
     start = inserted.agg(F.min("created_on").alias("t")).first()["t"]
     _record_markers(markers, [(S.MAX_CREATED_ON, start)], as_of, store.markers)
     return inserted
@@ -261,25 +302,19 @@ def onboarding_rounds(people: DataFrame, cards: DataFrame, markers: DataFrame, s
     out = []
     for r in range(1, rounds + 1):
         as_of = first_as_of + (r - 1) * step
-        added_p = (spark.read.schema(S.PEOPLE).parquet(store.people) if r > 1
-                   else spark.createDataFrame([], S.PEOPLE))
-        added_c = (spark.read.schema(S.CARDS).parquet(store.cards) if r > 1
-                   else spark.createDataFrame([], S.CARDS))
+        label = run_label(as_of)
+        added_p = store.read(spark, store.people, S.PEOPLE)
         before = people.unionByName(added_p)
         issued = issue_cards(before, seed, as_of)
         new_people = generate_people(before, n, seed, as_of)
-        issued.write.mode("append").parquet(store.cards)
-        new_people.write.mode("append").parquet(store.people)
-        round_cards = spark.read.schema(S.CARDS).parquet(store.cards).where(
-            F.col("created_on") == ts_literal(as_of))
-        n_issued = round_cards.count()
-        all_markers = markers.unionByName(
-            spark.read.schema(S.MARKERS_SOURCE).parquet(store.markers) if r > 1
-            else spark.createDataFrame([], S.MARKERS_SOURCE))
+        store.insert(issued, store.cards, label)
+        store.insert(new_people, store.people, label)
+        n_issued = store.read(spark, store.cards, S.CARDS, label).count()
+        all_markers = markers.unionByName(read_markers(spark, store.markers))
         _record_markers(all_markers, [(S.MAX_CREATED_ON, as_of if n_issued else None),
                                       (S.LAST_SESSION, as_of)], as_of, store.markers)
-        added_p = spark.read.schema(S.PEOPLE).parquet(store.people)
-        added_c = spark.read.schema(S.CARDS).parquet(store.cards)
+        added_p = store.read(spark, store.people, S.PEOPLE)
+        added_c = store.read(spark, store.cards, S.CARDS)
         all_people = people.unionByName(added_p)
         all_cards = cards.select(*S.CARD_COLUMNS).unionByName(
             added_c.withColumn("amount", F.col("amount").cast("double")))

@@ -33,7 +33,7 @@ def test_post_batch_writes_snapshot_transactions_and_marker(spark, scratch):
     marker = spark.read.parquet(store.markers).collect()
     assert [(m.name, m.value, m.run_id, m.entry_id) for m in marker] == [
         (S.MAX_TRANSACTION_TIME, "2024-01-31 23:05:00.000000", 4, 8)]
-    snaps = spark.read.parquet(store.root + "/card_snapshots/20240201T000000000000")
+    snaps = spark.read.parquet(store.card_snapshots + "/run=20240201T000000000000")
     amounts = {r.card_id: r.amount for r in snaps.collect()}
     assert amounts == {"cA": Decimal("110.00"), "cB": Decimal("0.00"), "cC": Decimal("3.00")}
 
@@ -74,3 +74,21 @@ def test_empty_batch_leaves_marker_alone(spark, scratch):
                                       tables.read_markers_source(spark, root), store)
     assert out.count() == 0
     assert not os.path.exists(store.markers)
+
+
+def test_repeated_runs_into_one_store_return_their_own_rows(spark, scratch):
+    root = cases.write_store(spark, scratch + "/in")
+    store = jobs.Store(scratch + "/store")
+    cards = tables.read_cards_source(spark, root)
+    markers = tables.read_markers_source(spark, root)
+    first = jobs.transact_batch(cards, markers, store, 1, T(2024, 1, 31, 23, 30), cases.AS_OF)
+    second = jobs.transact_batch(cards, markers, store, 1, T(2024, 2, 1),
+                                 T(2024, 2, 1, 0, 30))
+    ids1 = {r.transaction_id for r in first.collect()}
+    ids2 = {r.transaction_id for r in second.collect()}
+    assert ids1.isdisjoint(ids2)
+    all_rows = store.read(spark, store.transactions, S.TRANSACTIONS).collect()
+    assert {r.transaction_id for r in all_rows} == ids1 | ids2
+    again = jobs.transact_batch(cards, markers, store, 1, T(2024, 2, 1), T(2024, 2, 1, 0, 30))
+    assert {r.transaction_id for r in again.collect()} == ids2
+    assert store.read(spark, store.transactions, S.TRANSACTIONS).count() == len(ids1 | ids2)
