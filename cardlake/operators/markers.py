@@ -94,14 +94,16 @@ def read_markers(spark: SparkSession, path: str) -> DataFrame:
 
 def advance_marker(markers: DataFrame, name: str, marker: dt.datetime | None,
                    written_at: dt.datetime, path: str | None = None) -> DataFrame:
-    """The row recording ``name = marker``, appended to ``path`` when given;
+    """The row recording ``name = marker``, appended to ``path`` when given
+    and numbered after every entry in ``markers`` and already at ``path``;
     an empty batch (``marker`` None) records nothing and leaves the stored
     marker alone. Returns the appended rows with the parsed marker."""
     spark = markers.sparkSession
     if marker is None:
         rows = spark.createDataFrame([], S.MARKERS_SOURCE)
     else:
-        run_id, entry_id = next_ids(markers)
+        known = markers if path is None else markers.unionByName(read_markers(spark, path))
+        run_id, entry_id = next_ids(known)
         rows = marker_rows(spark, [(name, marker)], run_id, entry_id, written_at)
     if path is not None and marker is not None:
         append_markers(rows, path)

@@ -98,11 +98,14 @@ class Store:
 
 def _record_markers(markers: DataFrame, entries: list[tuple[str, dt.datetime | None]],
                     written_at: dt.datetime, path: str) -> None:
+    """Append marker entries to the store's marker table, numbered after
+    every entry stored there or in ``markers``; None values are skipped."""
     kept = [(n, v) for n, v in entries if v is not None]
     if not kept:
         return
-    run_id, entry_id = next_ids(markers)
-    append_markers(marker_rows(markers.sparkSession, kept, run_id, entry_id, written_at), path)
+    spark = markers.sparkSession
+    run_id, entry_id = next_ids(markers.unionByName(read_markers(spark, path)))
+    append_markers(marker_rows(spark, kept, run_id, entry_id, written_at), path)
 
 
 def _first(conds: list[tuple[F.Column, str]]) -> F.Column:
@@ -310,9 +313,8 @@ def onboarding_rounds(people: DataFrame, cards: DataFrame, markers: DataFrame, s
         store.insert(issued, store.cards, label)
         store.insert(new_people, store.people, label)
         n_issued = store.read(spark, store.cards, S.CARDS, label).count()
-        all_markers = markers.unionByName(read_markers(spark, store.markers))
-        _record_markers(all_markers, [(S.MAX_CREATED_ON, as_of if n_issued else None),
-                                      (S.LAST_SESSION, as_of)], as_of, store.markers)
+        _record_markers(markers, [(S.MAX_CREATED_ON, as_of if n_issued else None),
+                                  (S.LAST_SESSION, as_of)], as_of, store.markers)
         added_p = store.read(spark, store.people, S.PEOPLE)
         added_c = store.read(spark, store.cards, S.CARDS)
         all_people = people.unionByName(added_p)

@@ -92,3 +92,6 @@ def test_repeated_runs_into_one_store_return_their_own_rows(spark, scratch):
     again = jobs.transact_batch(cards, markers, store, 1, T(2024, 2, 1), T(2024, 2, 1, 0, 30))
     assert {r.transaction_id for r in again.collect()} == ids2
     assert store.read(spark, store.transactions, S.TRANSACTIONS).count() == len(ids1 | ids2)
+    written = spark.read.parquet(store.markers).collect()
+    assert len({r.entry_id for r in written}) == len(written) == 6
+    assert sorted({r.run_id for r in written}) == [1, 2, 3]
