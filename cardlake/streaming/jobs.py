@@ -79,15 +79,24 @@ def late_rows_stream(txns: DataFrame, sink_path: str, checkpoint: str,
     return run_to_end(start_file_sink(late, sink_path, checkpoint, S.TXN_DAY))
 
 
+# Largest set of a micro-batch's distinct card numbers that is broadcast.
+BROADCAST_NUMBERS = 2_000_000
+
+
 def matched_numbers(rows: DataFrame, table: DataFrame) -> DataFrame:
     """The distinct card numbers of a micro-batch that occur in ``table``.
 
-    The batch's distinct numbers are the small side: the static table is
-    only scanned and matched against them, never shuffled as a whole, and
-    the result is no larger than the batch's own set of numbers.
+    The batch's distinct numbers are counted first; while there are at most
+    ``BROADCAST_NUMBERS`` of them they are broadcast and the static table is
+    only scanned, never shuffled, and the (no larger) result is broadcast
+    back to the batch's rows. A larger set is joined by shuffle.
     """
-    numbers = rows.select("card_no").where(F.col("card_no").isNotNull()).distinct()
-    return table.select("card_no").join(numbers, "card_no").distinct()
+    numbers = (rows.select("card_no").where(F.col("card_no").isNotNull()).distinct()
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    small = numbers.count() <= BROADCAST_NUMBERS
+    side = F.broadcast(numbers) if small else numbers
+    matched = table.select("card_no").join(side, "card_no").distinct()
+    return F.broadcast(matched) if small else matched
 
 
 def postable_stream(txns: DataFrame, card_numbers_path: str, sink_path: str, checkpoint: str):
@@ -98,9 +107,11 @@ def postable_stream(txns: DataFrame, card_numbers_path: str, sink_path: str, che
     ok = spark.read.parquet(card_numbers_path).select("card_no")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        rows = conform_transactions(batch.where(F.col("value").isNotNull()))
+        rows = (conform_transactions(batch.where(F.col("value").isNotNull()))
+                .persist(StorageLevel.MEMORY_AND_DISK))
         write_batch(rows.join(matched_numbers(rows, ok), "card_no", "left_semi")
                     .select(*S.TXN_COLUMNS), sink_path, batch_id)
+        rows.unpersist()
 
     q = (txns.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
