@@ -147,6 +147,7 @@ def _updates_sink(agg: DataFrame, path: str, checkpoint: str, finish=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
         write_batch(out, path, batch_id)
+        batch.unpersist()
 
     q = (agg.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -234,8 +235,9 @@ def fixed_time_balances_stream(txns: DataFrame, postable_path: str, opening_path
     deduplicated, non-null values; a hot card is pre-aggregated in every
     task before the state shuffle). Each micro-batch then joins only the
     numbers it changed with the prepared postable cards and opening
-    balances, as an ordinary batch join that adaptive execution plans, so
-    the card tables are scanned but never re-shuffled per micro-batch.
+    balances; while the changed set is within ``BROADCAST_NUMBERS`` it is
+    broadcast, so the card tables are scanned but never shuffled per
+    micro-batch.
     """
     spark = txns.sparkSession
     agg = (txns.dropDuplicates(["transaction_id"]).where(F.col("value").isNotNull())
@@ -245,7 +247,10 @@ def fixed_time_balances_stream(txns: DataFrame, postable_path: str, opening_path
     def finish(batch: DataFrame) -> DataFrame:
         ok = spark.read.parquet(postable_path)
         opening = spark.read.parquet(opening_path)
-        return (batch.join(ok, "card_no").join(opening, "card_id")
+        changed = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        small = changed.count() <= BROADCAST_NUMBERS
+        accepted = ok.join(F.broadcast(changed) if small else changed, "card_no")
+        return (opening.join(F.broadcast(accepted) if small else accepted, "card_id")
                 .select("card_id",
                         (F.col("opening") + F.col("posted")).cast(S.MONEY_SUM).alias("amount"),
                         "n_posted", ts_literal(as_of).alias("last_used_on")))
