@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--root", required=True)
     p.add_argument("--store", required=True)
     p.add_argument("--seed", type=int, required=True)
-    p.add_argument("--since", required=True)
+    p.add_argument("--since", help="interval start; default: the stored last_session")
     p.add_argument("--as-of", required=True)
     p.add_argument("--max-value", type=int, default=1_000_000)
 
@@ -104,9 +104,11 @@ def main(argv: list[str] | None = None) -> None:
                                     tables.read_markers_source(spark, a.root),
                                     jobs.Store(a.store), _ts(a.loaded_at))
     elif a.job == "transact":
-        jobs.transact_batch(tables.read_cards_source(spark, a.root),
-                            tables.read_markers_source(spark, a.root), jobs.Store(a.store),
-                            a.seed, _ts(a.since), _ts(a.as_of), a.max_value)
+        markers = tables.read_markers_source(spark, a.root)
+        as_of = _ts(a.as_of)
+        since = _ts(a.since) or jobs.session_start(markers, as_of)
+        jobs.transact_batch(tables.read_cards_source(spark, a.root), markers,
+                            jobs.Store(a.store), a.seed, since, as_of, a.max_value)
     elif a.job == "check":
         constraint_report(tables.read_people(spark, a.root),
                           tables.read_cards_source(spark, a.root),

@@ -26,7 +26,8 @@ from cardlake.operators.batches import batch_rows, batch_start, latest_batch_tim
 from cardlake.operators.generate import generate_people, generate_transactions, issue_cards
 from cardlake.operators.ledger import (apply_balance_updates, balance_updates,
                                        distinct_transactions)
-from cardlake.operators.markers import append_markers, marker_rows, next_ids, read_markers
+from cardlake.operators.markers import (append_markers, current_marker, marker_rows, next_ids,
+                                        read_markers)
 from cardlake.operators.transforms import with_amount_default
 from cardlake.sources.lake import path_exists
 from cardlake.sources.tables import conform_transactions
@@ -229,6 +230,12 @@ def post_transaction_batch(cards: DataFrame, txns: DataFrame, markers: DataFrame
     return updates
 
 
+def session_start(markers: DataFrame, as_of: dt.datetime) -> dt.datetime:
+    """Where a transaction run's interval starts: the stored ``last_session``
+    marker, or the run time itself when it is blank or missing."""
+    return current_marker(markers, S.LAST_SESSION) or as_of
+
+
 def transact_batch(cards: DataFrame, markers: DataFrame, store: Store, seed: int,
                    since: dt.datetime | str, as_of: dt.datetime | str,
                    max_value: int = 1_000_000) -> DataFrame:

@@ -95,3 +95,14 @@ def test_repeated_runs_into_one_store_return_their_own_rows(spark, scratch):
     written = spark.read.parquet(store.markers).collect()
     assert len({r.entry_id for r in written}) == len(written) == 6
     assert sorted({r.run_id for r in written}) == [1, 2, 3]
+
+
+def test_session_start_from_last_session(spark, scratch):
+    marks = [(1, S.LAST_SESSION, "", 1, T(2024, 1, 31, 23)),
+             (2, S.LAST_SESSION, "2024-01-31 23:30:00.250000", 2, T(2024, 1, 31, 23, 30))]
+    root = cases.write_store(spark, scratch + "/a", markers=marks)
+    m = tables.read_markers_source(spark, root)
+    assert jobs.session_start(m, cases.AS_OF) == T(2024, 1, 31, 23, 30, 0, 250000)
+    blank = cases.write_store(spark, scratch + "/b", markers=marks[:1])
+    assert jobs.session_start(tables.read_markers_source(spark, blank), cases.AS_OF) == \
+        cases.AS_OF
