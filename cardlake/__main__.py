@@ -73,6 +73,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--dedup", action="store_true")
     p.add_argument("--max-files-per-trigger", type=int)
 
+    p = sub.add_parser("stream-balances", help="keep card balances current from the log")
+    p.add_argument("--root", required=True)
+    p.add_argument("--run", required=True, help="new folder for the prepared card tables")
+    p.add_argument("--updates", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--as-of", required=True)
+    p.add_argument("--max-files-per-trigger", type=int)
+
     a = ap.parse_args(argv)
     spark = build_session()
     if a.job == "export":
@@ -113,6 +121,14 @@ def main(argv: list[str] | None = None) -> None:
         constraint_report(tables.read_people(spark, a.root),
                           tables.read_cards_source(spark, a.root),
                           tables.read_txns_source(spark, a.root)).write.parquet(a.out)
+    elif a.job == "stream-balances":
+        as_of = _ts(a.as_of)
+        paths = stream_jobs.prepare_card_tables(tables.read_cards_source(spark, a.root), a.run,
+                                                as_of, ("postable", "opening"))
+        stream_jobs.fixed_time_balances_stream(
+            stream_sources.txns_stream(spark, a.root,
+                                       max_files_per_trigger=a.max_files_per_trigger),
+            paths["postable"], paths["opening"], a.updates, a.checkpoint, as_of)
     elif a.job == "stream-export":
         stream_jobs.export_stream(
             stream_sources.txns_stream(spark, a.root,

@@ -27,3 +27,16 @@ def test_merge_statement_text():
     assert merge_statement("Cards", "cards_stage", ["card_id"], ["amount", "last_used_on"]) == (
         "MERGE INTO Cards t USING cards_stage s ON (t.card_id = s.card_id) "
         "WHEN MATCHED THEN UPDATE SET amount = s.amount, last_used_on = s.last_used_on")
+
+
+def test_stream_balances_job(spark, scratch):
+    from cardlake import sql
+    from cardlake.streaming import sinks
+    from tests.compare import assert_same
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    main(["stream-balances", "--root", root, "--run", scratch + "/run",
+          "--updates", scratch + "/updates", "--checkpoint", scratch + "/ck",
+          "--as-of", "2024-02-01T00:00:00"])
+    got = sinks.latest_per_key(sinks.read_batches(spark, scratch + "/updates", S.BALANCES),
+                               ["card_id"])
+    assert_same(got, root, sql.load("stream_balances"))
