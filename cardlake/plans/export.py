@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardlake import schemas as S
+from cardlake.functions.time import utc_now
 from cardlake.operators.markers import current_bound
 from cardlake.operators.transforms import since, with_card_day, with_transaction_day
 from cardlake.sources.lake import APPEND, write_lake
@@ -71,15 +72,20 @@ def export_cards(cards: DataFrame, markers: DataFrame, lake_path: str,
 
 def export_run(cards: DataFrame, txns: DataFrame, markers: DataFrame,
                cards_lake: str, transactions_lake: str,
-               audit_path: str | None = None) -> DataFrame:
+               audit_path: str | None = None, run_at: dt.datetime | None = None) -> DataFrame:
     """The scheduled export: cards first, then transactions. A failure on
     cards raises before transactions are touched. Returns one audit row per
-    dataset (also appended to ``audit_path`` when given)."""
+    dataset; when ``audit_path`` is given the rows are also appended there
+    with the run time and the bound each export used."""
     audits = [export_cards(cards, markers, cards_lake)]
     audits.append(export_transactions(txns, markers, transactions_lake))
     spark = cards.sparkSession
     df = spark.createDataFrame(
         [(a.dataset, a.rows_loaded, a.rows_selected, a.partitions) for a in audits], AUDIT_SCHEMA)
     if audit_path is not None:
-        df.coalesce(1).write.mode("append").parquet(audit_path)
+        history = spark.createDataFrame(
+            [(a.dataset, a.rows_loaded, a.rows_selected, a.partitions, a.bound,
+              run_at or utc_now()) for a in audits],
+            AUDIT_SCHEMA + ", bound timestamp_ntz, run_at timestamp_ntz")
+        history.coalesce(1).write.mode("append").parquet(audit_path)
     return df
