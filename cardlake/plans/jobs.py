@@ -15,7 +15,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,10 +81,14 @@ class Store:
     def card_updates(self) -> str:
         return f"{self.root}/card_updates"
 
-    def insert(self, df: DataFrame, path: str, label: str) -> None:
-        """Write ``df`` as run ``label`` of the table at ``path``."""
-        (df.withColumn(RUN_COL, F.lit(label)).write.partitionBy(RUN_COL).mode("overwrite")
+    def insert(self, df: DataFrame, path: str, label: str) -> int:
+        """Write ``df`` as run ``label`` of the table at ``path``; returns the
+        number of rows written (observed during the write)."""
+        obs = Observation(f"insert_{label}")
+        (df.observe(obs, F.count(F.lit(1)).alias("n")).withColumn(RUN_COL, F.lit(label))
+         .write.partitionBy(RUN_COL).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(path))
+        return int(obs.get["n"])
 
     def read(self, spark, path: str, schema: T.StructType, label: str | None = None) -> DataFrame:
         """Rows of one run (``label``) or of all runs, without the run column."""
@@ -308,7 +312,7 @@ def onboarding_rounds(people: DataFrame, cards: DataFrame, markers: DataFrame, s
     round with the running totals and the violation count on added rows."""
     spark = people.sparkSession
     first_as_of = as_datetime(first_as_of)
-    initial = people.count()
+    total = people.count()
     out = []
     for r in range(1, rounds + 1):
         as_of = first_as_of + (r - 1) * step
@@ -317,9 +321,8 @@ def onboarding_rounds(people: DataFrame, cards: DataFrame, markers: DataFrame, s
         before = people.unionByName(added_p)
         issued = issue_cards(before, seed, as_of)
         new_people = generate_people(before, n, seed, as_of)
-        store.insert(issued, store.cards, label)
-        store.insert(new_people, store.people, label)
-        n_issued = store.read(spark, store.cards, S.CARDS, label).count()
+        n_issued = store.insert(issued, store.cards, label)
+        total += store.insert(new_people, store.people, label)
         _record_markers(markers, [(S.MAX_CREATED_ON, as_of if n_issued else None),
                                   (S.LAST_SESSION, as_of)], as_of, store.markers)
         added_p = store.read(spark, store.people, S.PEOPLE)
@@ -328,6 +331,6 @@ def onboarding_rounds(people: DataFrame, cards: DataFrame, markers: DataFrame, s
         all_cards = cards.select(*S.CARD_COLUMNS).unionByName(
             added_c.withColumn("amount", F.col("amount").cast("double")))
         bad = added_row_violations(all_people, all_cards, added_p, added_c).count()
-        out.append((r, as_of, initial + added_p.count(), n_issued, bad))
+        out.append((r, as_of, total, n_issued, bad))
     return spark.createDataFrame(out, "round int, as_of timestamp_ntz, people_total bigint, "
                                       "cards_issued bigint, violations bigint")
