@@ -17,6 +17,7 @@ days in the data.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -46,7 +47,7 @@ def _export(dataset: str, source: DataFrame, conform, add_day, time_col: str, da
             bound: dt.datetime | None, lake_path: str, mode: str) -> ExportAudit:
     loaded = source.count()
     selected = add_day(conform(since(source, time_col, bound)))
-    obs = Observation(f"export_{dataset}")
+    obs = Observation(f"export_{dataset}_{uuid.uuid4().hex}")
     observed = selected.observe(obs, F.count(F.lit(1)).alias("rows"),
                                 F.size(F.collect_set(day_col)).alias("days"))
     write_lake(observed, lake_path, day_col, mode, sort_cols=[time_col])

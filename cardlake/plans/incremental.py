@@ -15,6 +15,7 @@ The new mark is observed on the rows as they are written (no second pass).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def incremental_export(selected_since, time_col: str, day_col: str, spark, lake_
     marks = read_markers(spark, state_path)
     mark, run_id, entry_id = marker_state(marks, HIGH_WATER_MARK)
     bound = _bound(mark, lookback) if mark is not None else floor_day_value(start)
-    obs = Observation("incremental_export")
+    obs = Observation(f"incremental_export_{uuid.uuid4().hex}")
     rows = selected_since(bound).observe(obs, F.max(time_col).alias("mx"),
                                          F.count(F.lit(1)).alias("n"))
     write_lake(rows, lake_path, day_col, REPLACE, sort_cols=[time_col])

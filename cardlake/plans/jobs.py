@@ -12,6 +12,7 @@ Data is always written before the marker that records it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -84,7 +85,7 @@ class Store:
     def insert(self, df: DataFrame, path: str, label: str) -> int:
         """Write ``df`` as run ``label`` of the table at ``path``; returns the
         number of rows written (observed during the write)."""
-        obs = Observation(f"insert_{label}")
+        obs = Observation(f"insert_{uuid.uuid4().hex}")
         (df.observe(obs, F.count(F.lit(1)).alias("n")).withColumn(RUN_COL, F.lit(label))
          .write.partitionBy(RUN_COL).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(path))
