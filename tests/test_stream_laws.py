@@ -87,3 +87,15 @@ def test_dedup_export(spark, scratch):
     _run_twice(spark, scratch, parts, lambda s: jobs.export_stream(s, out, ck, dedup=True))
     got = lake.read_lake(spark, out, S.TRANSACTIONS_LAKE, S.TXN_DAY)
     assert_same(got, root, sql.load("stream_export_dedup"))
+
+
+def test_plain_export_and_late_rows(spark, scratch):
+    root, parts = _parts(spark)
+    out, ck = scratch + "/lake", scratch + "/ck"
+    _run_twice(spark, scratch + "/a", parts, lambda s: jobs.export_stream(s, out, ck))
+    got = lake.read_lake(spark, out, S.TRANSACTIONS_LAKE, S.TXN_DAY)
+    assert_same(got, root, sql.load("stream_export_transactions"))
+    late, ck2 = scratch + "/late", scratch + "/ck2"
+    _run_twice(spark, scratch + "/b", parts, lambda s: jobs.late_rows_stream(s, late, ck2))
+    got = lake.read_lake(spark, late, S.LATE_ROWS, S.TXN_DAY)
+    assert_same(got, root, sql.load("stream_late_rows"))
