@@ -99,3 +99,21 @@ def test_plain_export_and_late_rows(spark, scratch):
     _run_twice(spark, scratch + "/b", parts, lambda s: jobs.late_rows_stream(s, late, ck2))
     got = lake.read_lake(spark, late, S.LATE_ROWS, S.TXN_DAY)
     assert_same(got, root, sql.load("stream_late_rows"))
+
+
+def test_routing_streams(spark, scratch):
+    root, parts = _parts(spark)
+    cards = tables.read_cards_source(spark, root)
+    paths = jobs.prepare_card_tables(cards, scratch + "/run", AS_OF, ("postable", "known"))
+    out, ck = scratch + "/postable", scratch + "/ck"
+    _run_twice(spark, scratch + "/a", parts,
+               lambda s: jobs.postable_stream(s, paths["postable"], out, ck))
+    got = sinks.read_batches(spark, out, S.TRANSACTIONS).drop(sinks.BATCH_COL)
+    assert_same(got, root, sql.load("stream_postable_transactions"))
+    q, lk, ck2 = scratch + "/quarantine", scratch + "/lake", scratch + "/ck2"
+    _run_twice(spark, scratch + "/b", parts,
+               lambda s: jobs.quarantine_orphans_stream(s, paths["known"], lk, q, ck2))
+    got = sinks.read_batches(spark, q, S.QUARANTINE).drop(sinks.BATCH_COL)
+    assert_same(got, root, sql.load("stream_quarantine_orphans"))
+    passed = sinks.read_batches(spark, lk, S.TRANSACTIONS_LAKE, S.TXN_DAY).count()
+    assert passed + got.count() == tables.read_txns_source(spark, root).count()
