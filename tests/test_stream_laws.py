@@ -117,3 +117,18 @@ def test_routing_streams(spark, scratch):
     assert_same(got, root, sql.load("stream_quarantine_orphans"))
     passed = sinks.read_batches(spark, lk, S.TRANSACTIONS_LAKE, S.TXN_DAY).count()
     assert passed + got.count() == tables.read_txns_source(spark, root).count()
+
+
+def test_new_cards_export_across_files(spark, scratch):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], SOURCE)
+    new_cards = tables.read_cards_source(spark, root, "new_cards")
+    mid = new_cards.agg(F.percentile_approx("created_on", 0.5)).first()[0]
+    folder = os.path.join(scratch, "landing")
+    out, ck = scratch + "/lake", scratch + "/ck"
+    for part in (new_cards.where(F.col("created_on") < F.lit(mid)),
+                 new_cards.where(F.col("created_on") >= F.lit(mid))):
+        part.coalesce(1).write.mode("append").parquet(os.path.join(folder, "new_cards.parquet"))
+        jobs.export_new_cards_stream(
+            stream_sources.cards_stream(spark, folder, max_files_per_trigger=1), out, ck)
+    got = lake.read_lake(spark, out, S.CARDS_LAKE, S.CARD_DAY)
+    assert_same(got, root, sql.load("stream_export_new_cards"))
