@@ -229,27 +229,32 @@ def person_cards(people: DataFrame, cards: DataFrame) -> DataFrame:
             .withColumn("n_cards", F.size("card_ids").cast("bigint")))
 
 
-def balance_history(cards: DataFrame, txns: DataFrame) -> DataFrame:
-    """Each card's balance after every committed batch that posted to it,
-    replaying the batches in commit order with each transaction judged at
-    its own batch's commit time (as of that ``loaded_at``).
-
-    Accepted values are first summed per (card number, batch) with a partial
-    aggregate, so the running sum per card walks one row per batch that
-    touched the card: its window holds at most as many rows as there are
-    committed batches, however hot the card is.
-    """
+def _accepted_per_batch(cards: DataFrame, txns: DataFrame) -> DataFrame:
+    """Accepted values summed per (card, committed batch), each batch judged
+    at its own commit time; the sum is a partial aggregate per (number,
+    batch) before the card-level join."""
     t = distinct_transactions(txns, ["transaction_id", "card_no", "value", "loaded_at"])
     per_batch = (t.where(F.col("value").isNotNull())
                  .groupBy("card_no", "loaded_at")
                  .agg(F.sum(money("value")).alias("posted"), F.count(F.lit(1)).alias("n")))
     cards_ = unique_cards(cards).select("card_no", "card_id", "valid_until",
                                         money("amount").alias("opening"))
-    accepted = (per_batch.join(cards_, "card_no")
-                .where(F.col("valid_until") > F.col("loaded_at")))
+    return (per_batch.join(cards_, "card_no")
+            .where(F.col("valid_until") > F.col("loaded_at")))
+
+
+def balance_history(cards: DataFrame, txns: DataFrame) -> DataFrame:
+    """Each card's balance after every committed batch that posted to it,
+    replaying the batches in commit order with each transaction judged at
+    its own batch's commit time (as of that ``loaded_at``).
+
+    The running sum per card walks one row per batch that touched the card:
+    its window holds at most as many rows as there are committed batches,
+    however hot the card is.
+    """
     so_far = (Window.partitionBy("card_id").orderBy("loaded_at")
               .rowsBetween(Window.unboundedPreceding, 0))
-    return accepted.select(
+    return _accepted_per_batch(cards, txns).select(
         "card_id", F.col("loaded_at").alias("as_of"),
         (F.col("opening") + F.sum("posted").over(so_far)).cast(S.MONEY_SUM).alias("amount"),
         F.sum("n").over(so_far).cast("bigint").alias("n_posted"))
@@ -261,13 +266,15 @@ def balance_as_of(cards: DataFrame, txns: DataFrame, at: dt.datetime | str) -> D
     judged at its own batch's commit time. Cards without such a posting
     keep their opening balance and last use."""
     at_lit = ts_literal(as_datetime(at))
-    hist = balance_history(cards, txns.where(F.col("loaded_at") <= at_lit))
-    latest = (hist.groupBy("card_id")
-              .agg(F.max_by(F.struct("amount", "n_posted", "as_of"), "as_of").alias("s")))
+    totals = (_accepted_per_batch(cards, txns.where(F.col("loaded_at") <= at_lit))
+              .groupBy("card_id")
+              .agg(F.sum("posted").alias("posted"), F.sum("n").alias("n"),
+                   F.max("loaded_at").alias("last_batch")))
     return (cards.select("card_id", "card_no", money("amount").alias("opening"), "last_used_on")
-            .join(latest, "card_id", "left")
+            .join(totals, "card_id", "left")
             .select("card_id", "card_no",
-                    F.coalesce(F.col("s.amount"), F.col("opening")).cast(S.MONEY_SUM)
-                    .alias("amount"),
-                    F.coalesce(F.col("s.n_posted"), F.lit(0)).cast("bigint").alias("n_posted"),
-                    F.coalesce(F.col("s.as_of"), F.col("last_used_on")).alias("last_used_on")))
+                    (F.col("opening") + F.coalesce(F.col("posted"), F.lit(0)))
+                    .cast(S.MONEY_SUM).alias("amount"),
+                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_posted"),
+                    F.coalesce(F.col("last_batch"), F.col("last_used_on"))
+                    .alias("last_used_on")))
