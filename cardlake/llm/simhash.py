@@ -29,8 +29,8 @@ from cardlake.session import shared_root
 
 # Fingerprints that the top of the tree is fitted to, and how many distinct
 # ones a shard should hold.
-SAMPLE = 50_000
-SHARD = 20_000
+SAMPLE = 100_000
+SHARD = 50_000
 # A leaf of a shard's tree compares all its fingerprints with each other.
 LEAF = 1_000
 
