@@ -62,6 +62,13 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--as-of", required=True)
     p.add_argument("--max-value", type=int, default=1_000_000)
 
+    p = sub.add_parser("people-cards", help="add new people and issue cards to earlier ones")
+    p.add_argument("--root", required=True)
+    p.add_argument("--store", required=True)
+    p.add_argument("--people", type=int, default=10)
+    p.add_argument("--seed", type=int, required=True)
+    p.add_argument("--as-of", required=True)
+
     p = sub.add_parser("check", help="write all constraint violations to a new folder")
     p.add_argument("--root", required=True)
     p.add_argument("--out", required=True)
@@ -114,9 +121,13 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "transact":
         markers = tables.read_markers_source(spark, a.root)
         as_of = _ts(a.as_of)
-        since = _ts(a.since) or jobs.session_start(markers, as_of)
+        since = _ts(a.since) or jobs.session_start(jobs.Store(a.store).all_markers(markers, as_of), as_of)
         jobs.transact_batch(tables.read_cards_source(spark, a.root), markers,
                             jobs.Store(a.store), a.seed, since, as_of, a.max_value)
+    elif a.job == "people-cards":
+        jobs.people_run(tables.read_people(spark, a.root), tables.read_cards_source(spark, a.root),
+                        tables.read_markers_source(spark, a.root), jobs.Store(a.store),
+                        a.people, a.seed, _ts(a.as_of))
     elif a.job == "check":
         constraint_report(tables.read_people(spark, a.root),
                           tables.read_cards_source(spark, a.root),

@@ -30,7 +30,7 @@ def parse_marker_text(text: str | None) -> dt.datetime | None:
     """Driver-side twin of :func:`parse_marker` for a single stored value."""
     if text is None:
         return None
-    s = text.strip()
+    s = text.strip(" ")
     if not _MARKER_RE.match(s):
         return None
     s = s.replace("T", " ")

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -183,15 +182,12 @@ def constraint_report(people: DataFrame, cards: DataFrame, txns: DataFrame) -> D
     return rows.unionByName(fk).unionByName(un)
 
 
-def quarantine_transactions(txns: DataFrame, cards: DataFrame,
-                            persist: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Split the log (once per transaction) into clean rows and a quarantine
-    carrying the first rule each bad row breaks: not_null, max_length,
-    unknown_card, ambiguous_card. Returns ``(clean, quarantine)``.
+def judge_transactions(txns: DataFrame, cards: DataFrame) -> DataFrame:
+    """The log (once per transaction) with the first ``rule`` each row breaks:
+    not_null, max_length, unknown_card, ambiguous_card; null for clean rows.
 
-    With ``persist`` the ruled rows are kept (memory, then local disk) so
-    writing both outputs reads and joins the log once; the caller unpersists
-    either output when both are written."""
+    A caller that needs both kinds writes the judged rows once and splits
+    them from there, so the log is read and joined once."""
     t = distinct_transactions(txns, S.TXN_COLUMNS)
     counts = (cards.where(F.col("card_no").isNotNull())
               .groupBy("card_no").agg(F.count(F.lit(1)).alias("n_cards")))
@@ -202,11 +198,6 @@ def quarantine_transactions(txns: DataFrame, cards: DataFrame,
                   F.lit(MAX_LENGTH))
             .when(F.col("n_cards").isNull(), F.lit(UNKNOWN_CARD))
             .when(F.col("n_cards") > 1, F.lit(AMBIGUOUS_CARD)))
-    ruled = (t.join(counts, "card_no", "left")
-             .select("transaction_id", "card_no", "transaction_time", "comment",
-                     money("value").alias("value"), rule.alias("rule")))
-    if persist:
-        ruled = ruled.persist(StorageLevel.MEMORY_AND_DISK)
-    clean = ruled.where(F.col("rule").isNull()).drop("rule")
-    quarantine = ruled.where(F.col("rule").isNotNull())
-    return clean, quarantine
+    return (t.join(counts, "card_no", "left")
+            .select("transaction_id", "card_no", "transaction_time", "comment",
+                    money("value").alias("value"), rule.alias("rule")))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake import schemas as S
@@ -31,8 +31,6 @@ CITY_SUFFIXES = ["", "ville", "burg", " City", "ton", "field"]
 CURRENCIES = ["USD", "EUR", "GBP", "PLN", "CZK", "SEK", "CHF", "JPY", "INR", "CAD"]
 
 CODE_LOW, CODE_HIGH = 10_000_000, 99_999_999
-# Largest code window ranked in a single partition.
-SMALL_WINDOW = 1_000_000
 
 
 def _stamp(as_of: dt.datetime) -> str:
@@ -76,12 +74,7 @@ def free_codes(stored_people: DataFrame, n: int, seed: int, as_of: dt.datetime)
             base, width = CODE_LOW, width
             continue
         width *= 2
-    if hi - base <= SMALL_WINDOW:
-        # The window is bounded by construction: rank it in one partition.
-        ranked = cand.withColumn("rank", F.row_number().over(Window.orderBy("id_code")))
-    else:
-        ranked = with_position(cand, ["id_code"], "rank")
-    return ranked.where(F.col("rank") <= n)
+    return with_position(cand, ["id_code"], "rank").where(F.col("rank") <= n)
 
 
 def generate_people(stored_people: DataFrame, n: int, seed: int,
@@ -118,12 +111,12 @@ def generate_people(stored_people: DataFrame, n: int, seed: int,
 
 
 def issue_cards(people: DataFrame, seed: int, as_of: dt.datetime | str,
-                p: float = 0.5) -> DataFrame:
+                p: float = 0.5, cards: DataFrame | None = None) -> DataFrame:
     """With probability ``p``, one new card for every person in ``people``,
-    however many cards they already hold. Card numbers are
-    ``9`` + the run's ``yyMMddHHmm`` + a 12-digit sequence: unique within a
-    run, distinct across runs, and never of the printed 4-4-4-4 or 4-6-5
-    form stored cards use."""
+    however many cards they already hold. Card numbers are ``9``, the run time
+    to the microsecond and an 11-digit sequence, which continues after the
+    greatest number of that run time in ``cards``: distinct within a run and
+    across runs, and never of the printed 4-4-4-4 or 4-6-5 form."""
     as_of = as_datetime(as_of)
     st = _stamp(as_of)
     key = F.col("customer_id")
@@ -131,7 +124,7 @@ def issue_cards(people: DataFrame, seed: int, as_of: dt.datetime | str,
     scale = 1 << 20
     chosen = (people.select("customer_id").where(key.isNotNull())
               .where(F.pmod(draw, F.lit(scale)) < F.lit(int(p * scale))))
-    cards = chosen.select(
+    issued = chosen.select(
         uuid_text(seed, "card", key, F.lit(st)).alias("card_id"),
         key.alias("holder_id"),
         pick(keyed_hash(seed, "currency", key, F.lit(st)), CURRENCIES).alias("currency"),
@@ -140,11 +133,16 @@ def issue_cards(people: DataFrame, seed: int, as_of: dt.datetime | str,
                         as_of.year + 5).cast("int"),
             uniform_int(keyed_hash(seed, "exp_month", key, F.lit(st)), 1, 12).cast("int"),
             F.lit(1), F.lit(0), F.lit(0), F.lit(0)).alias("valid_until"))
-    ranked = with_position(cards, ["card_id", "holder_id"], "seq")
-    prefix = "9" + as_of.strftime("%y%m%d%H%M")
+    ranked = with_position(issued, ["card_id", "holder_id"], "seq")
+    prefix = "9" + as_of.strftime("%y%m%d%H%M%S%f")
+    last = None
+    if cards is not None:
+        own = F.col("card_no").startswith(prefix) & (F.length("card_no") == len(prefix) + 11)
+        last = cards.where(own).agg(F.max("card_no")).first()[0]
+    after = int(last[len(prefix):]) if last else 0
     return ranked.select(
         "card_id", "holder_id",
-        F.concat(F.lit(prefix), F.lpad(F.col("seq").cast("string"), 12, "0")).alias("card_no"),
+        F.concat(F.lit(prefix), F.lpad((F.col("seq") + after).cast("string"), 11, "0")).alias("card_no"),
         "currency", F.lit(0).cast(S.MONEY).alias("amount"), "valid_until",
         ts_literal(as_of).alias("created_on"),
         F.lit(None).cast("timestamp_ntz").alias("last_used_on"))

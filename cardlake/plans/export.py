@@ -17,17 +17,16 @@ days in the data.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake import schemas as S
 from cardlake.functions.time import utc_now
 from cardlake.operators.markers import current_bound
 from cardlake.operators.transforms import since, with_card_day, with_transaction_day
-from cardlake.sources.lake import APPEND, write_lake
+from cardlake.sources.lake import APPEND, days_written, write_lake
 from cardlake.sources.tables import conform_cards, conform_transactions
 
 
@@ -47,12 +46,9 @@ def _export(dataset: str, source: DataFrame, conform, add_day, time_col: str, da
             bound: dt.datetime | None, lake_path: str, mode: str) -> ExportAudit:
     loaded = source.count()
     selected = add_day(conform(since(source, time_col, bound)))
-    obs = Observation(f"export_{dataset}_{uuid.uuid4().hex}")
-    observed = selected.observe(obs, F.count(F.lit(1)).alias("rows"),
-                                F.size(F.collect_set(day_col)).alias("days"))
-    write_lake(observed, lake_path, day_col, mode, sort_cols=[time_col])
-    got = obs.get
-    return ExportAudit(dataset, loaded, int(got["rows"]), int(got["days"]), bound)
+    got = write_lake(selected, lake_path, day_col, mode, sort_cols=[time_col],
+                     measures={"rows": F.count(F.lit(1)), "days": F.size(days_written(day_col))})
+    return ExportAudit(dataset, loaded, int(got["rows"] or 0), int(got["days"] or 0), bound)
 
 
 def export_transactions(txns: DataFrame, markers: DataFrame, lake_path: str,

@@ -3,7 +3,8 @@
 The incremental export keeps its own high-water mark (the greatest event
 time it has exported) in an append-only marker table beside the lake. Each
 run rewrites every day partition from ``mark - lookback`` floored to midnight
-onwards, whole, with dynamic partition overwrite; older days are untouched.
+onwards, whole, with dynamic partition overwrite, and empties days from there
+on that the source no longer has; older days are untouched.
 Because whole days are replaced from the source, a rerun, a skipped run or a
 crash between the data write and the mark write all converge to the same
 lake. The mark is written only after the data. The transaction log is
@@ -15,9 +16,8 @@ The new mark is observed on the rows as they are written (no second pass).
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake import schemas as S
@@ -26,7 +26,7 @@ from cardlake.operators.ledger import distinct_transactions
 from cardlake.operators.markers import (append_markers, marker_rows, marker_state,
                                         read_markers)
 from cardlake.operators.transforms import between_days, since, with_card_day, with_transaction_day
-from cardlake.sources.lake import REPLACE, write_lake
+from cardlake.sources.lake import replace_days
 from cardlake.sources.tables import conform_cards, conform_transactions
 
 HIGH_WATER_MARK = "high_water_mark"
@@ -36,7 +36,7 @@ def _bound(mark: dt.datetime | None, lookback: dt.timedelta) -> dt.datetime | No
     return None if mark is None else floor_day_value(mark - lookback)
 
 
-def incremental_export(selected_since, time_col: str, day_col: str, spark, lake_path: str,
+def incremental_export(selected_since, time_col: str, day_col: str, schema, spark, lake_path: str,
                        state_path: str, lookback: dt.timedelta = dt.timedelta(days=1),
                        written_at: dt.datetime | None = None,
                        start: dt.datetime | None = None) -> dt.datetime | None:
@@ -50,11 +50,9 @@ def incremental_export(selected_since, time_col: str, day_col: str, spark, lake_
     marks = read_markers(spark, state_path)
     mark, run_id, entry_id = marker_state(marks, HIGH_WATER_MARK)
     bound = _bound(mark, lookback) if mark is not None else floor_day_value(start)
-    obs = Observation(f"incremental_export_{uuid.uuid4().hex}")
-    rows = selected_since(bound).observe(obs, F.max(time_col).alias("mx"),
-                                         F.count(F.lit(1)).alias("n"))
-    write_lake(rows, lake_path, day_col, REPLACE, sort_cols=[time_col])
-    seen = obs.get["mx"]
+    first_day = None if bound is None else bound.strftime("%Y-%m-%d")
+    seen = replace_days(selected_since(bound), lake_path, day_col, schema, first_day,
+                        sort_cols=[time_col], measures={"mx": F.max(time_col)})["mx"]
     if seen is None:
         return mark
     new_mark = seen if mark is None else max(mark, seen)
@@ -72,7 +70,7 @@ def incremental_export_transactions(txns: DataFrame, lake_path: str, state_path:
     def rows(bound):
         t = since(txns, "transaction_time", bound)
         return with_transaction_day(conform_transactions(distinct_transactions(t, S.TXN_COLUMNS)))
-    return incremental_export(rows, "transaction_time", S.TXN_DAY, txns.sparkSession,
+    return incremental_export(rows, "transaction_time", S.TXN_DAY, S.TRANSACTIONS_LAKE, txns.sparkSession,
                               lake_path, state_path, lookback, written_at, start)
 
 
@@ -82,14 +80,16 @@ def incremental_export_cards(cards: DataFrame, lake_path: str, state_path: str,
     """One run of the rerunnable card export by creation day."""
     def rows(bound):
         return with_card_day(conform_cards(since(cards, "created_on", bound)))
-    return incremental_export(rows, "created_on", S.CARD_DAY, cards.sparkSession,
+    return incremental_export(rows, "created_on", S.CARD_DAY, S.CARDS_LAKE, cards.sparkSession,
                               lake_path, state_path, lookback, written_at)
 
 
 def backfill_transactions(txns: DataFrame, lake_path: str, first_day: str, last_day: str) -> None:
     """Rewrite the lake's day partitions in ``[first_day, last_day]`` from the
     source, once per transaction, recovering late rows a marker export
-    skipped. Partitions outside the range are left exactly as they were."""
+    skipped. Days of the range that the source no longer has become empty;
+    partitions outside the range are left exactly as they were."""
     t = between_days(txns, "transaction_time", first_day, last_day)
     rows = with_transaction_day(conform_transactions(distinct_transactions(t, S.TXN_COLUMNS)))
-    write_lake(rows, lake_path, S.TXN_DAY, REPLACE, sort_cols=["transaction_time"])
+    replace_days(rows, lake_path, S.TXN_DAY, S.TRANSACTIONS_LAKE, first_day, last_day,
+                 sort_cols=["transaction_time"])

@@ -31,7 +31,7 @@ from cardlake.operators.markers import (append_markers, current_marker, marker_r
                                         read_markers)
 from cardlake.operators.transforms import with_amount_default
 from cardlake.sources.lake import path_exists
-from cardlake.sources.tables import conform_transactions
+from cardlake.sources.tables import conform_cards, conform_transactions
 
 
 RUN_COL = "run"
@@ -82,6 +82,39 @@ class Store:
     def card_updates(self) -> str:
         return f"{self.root}/card_updates"
 
+    def judged(self, dataset: str) -> str:
+        return f"{self.root}/judged/{dataset}"
+
+    def all_people(self, people: DataFrame, label: str) -> DataFrame:
+        """People of the source and of all runs before the labelled one."""
+        return people.select(*S.PEOPLE_COLUMNS).unionByName(
+            self.read(people.sparkSession, self.people, S.PEOPLE, before=label))
+
+    def all_cards(self, cards: DataFrame, label: str) -> DataFrame:
+        """Cards of the source and of all runs before the labelled one, with
+        the balances of the latest snapshot before it. A retried run thus
+        starts from the same balances as its first attempt."""
+        spark = cards.sparkSession
+        known = conform_cards(cards).unionByName(self.read(spark, self.cards, S.CARDS, before=label))
+        if not path_exists(spark, self.card_snapshots):
+            return known
+        runs = spark.read.option("basePath", self.card_snapshots).parquet(self.card_snapshots)
+        runs = runs.withColumn(RUN_COL, F.col(RUN_COL).cast("string")).where(F.col(RUN_COL) < F.lit(label))
+        latest = runs.agg(F.max(RUN_COL)).first()[0]
+        if latest is None:
+            return known
+        posted = runs.where(F.col(RUN_COL) == latest).select(
+            "card_id", F.col("amount").cast(S.MONEY).alias("_amount"),
+            F.col("last_used_on").alias("_last_used_on"), F.lit(True).alias("_held")).dropDuplicates(["card_id"])
+        held = known.join(posted, "card_id", "left")
+        return held.select(*[F.when(F.col("_held"), F.col(f"_{c}")).otherwise(F.col(c)).alias(c)
+                             if c in ("amount", "last_used_on") else F.col(c) for c in S.CARD_COLUMNS])
+
+    def all_markers(self, markers: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+        """Markers of the source and of the store, written before ``as_of``."""
+        both = markers.unionByName(read_markers(markers.sparkSession, self.markers))
+        return both if as_of is None else both.where(F.col("written_at") < F.lit(as_of).cast("timestamp_ntz"))
+
     def insert(self, df: DataFrame, path: str, label: str) -> int:
         """Write ``df`` as run ``label`` of the table at ``path``; returns the
         number of rows written (observed during the write)."""
@@ -91,14 +124,18 @@ class Store:
          .option("partitionOverwriteMode", "dynamic").parquet(path))
         return int(obs.get["n"])
 
-    def read(self, spark, path: str, schema: T.StructType, label: str | None = None) -> DataFrame:
-        """Rows of one run (``label``) or of all runs, without the run column."""
+    def read(self, spark, path: str, schema: T.StructType, label: str | None = None,
+             before: str | None = None) -> DataFrame:
+        """Rows of one run (``label``), of the runs ``before`` one, or of all,
+        without the run column."""
         if not path_exists(spark, path):
             return spark.createDataFrame([], schema)
         full = T.StructType(schema.fields + [T.StructField(RUN_COL, T.StringType())])
         df = spark.read.schema(full).option("basePath", path).parquet(path)
         if label is not None:
             df = df.where(F.col(RUN_COL) == F.lit(label))
+        if before is not None:
+            df = df.where(F.col(RUN_COL) < F.lit(before))
         return df.drop(RUN_COL)
 
 
@@ -196,11 +233,15 @@ def onboard_batch(people: DataFrame, cards: DataFrame, new_people: DataFrame,
     Returns the inserted cards, read back."""
     spark = people.sparkSession
     label = run_label(written_at)
-    vp = validate_people(people, new_people)
+    people, cards = store.all_people(people, label), store.all_cards(cards, label)
+    rule = T.StructField("rule", T.StringType())
+    store.insert(validate_people(people, new_people), store.judged("people"), label)
+    vp = store.read(spark, store.judged("people"), T.StructType([*S.PEOPLE.fields, rule]), label)
     store.insert(vp.where(F.col("rule").isNotNull()), store.quarantine("people"), label)
     store.insert(vp.where(F.col("rule").isNull()).drop("rule"), store.people, label)
     accepted_people = store.read(spark, store.people, S.PEOPLE, label)
-    vc = validate_cards(people, cards, accepted_people, new_cards)
+    store.insert(validate_cards(people, cards, accepted_people, new_cards), store.judged("cards"), label)
+    vc = store.read(spark, store.judged("cards"), T.StructType([*S.CARDS_SOURCE.fields, rule]), label)
     store.insert(vc.where(F.col("rule").isNotNull()), store.quarantine("cards"), label)
     store.insert(with_amount_default(vc.where(F.col("rule").isNull())), store.cards, label)
     inserted = store.read(spark, store.cards, S.CARDS, label)
@@ -225,6 +266,7 @@ def post_transaction_batch(cards: DataFrame, txns: DataFrame, markers: DataFrame
                                          "n_posted bigint, last_used_on timestamp_ntz")
     batch = batch_rows(txns, run_time)
     label = run_label(run_time)
+    cards = store.all_cards(cards, label)
     store.insert(conform_transactions(distinct_transactions(batch, S.TXN_COLUMNS)),
                  store.transactions, label)
     store.insert(balance_updates(cards, batch, run_time), store.card_updates, label)
@@ -251,6 +293,7 @@ def transact_batch(cards: DataFrame, markers: DataFrame, store: Store, seed: int
     spark = cards.sparkSession
     as_of = as_datetime(as_of)
     label = run_label(as_of)
+    cards = store.all_cards(cards, label)
     store.insert(generate_transactions(cards, seed, since, as_of, max_value),
                  store.transactions, label)
     generated = store.read(spark, store.transactions, S.TRANSACTIONS, label)
@@ -262,14 +305,15 @@ def transact_batch(cards: DataFrame, markers: DataFrame, store: Store, seed: int
     return generated
 
 
-def issue_cards_run(people: DataFrame, markers: DataFrame, store: Store, seed: int,
+def issue_cards_run(people: DataFrame, cards: DataFrame, markers: DataFrame, store: Store, seed: int,
                     as_of: dt.datetime | str, p: float = 0.5) -> DataFrame:
     """Issue cards to stored people, insert them, then record the card
     marker (their common creation time). Returns the inserted cards."""
     spark = people.sparkSession
     as_of = as_datetime(as_of)
     label = run_label(as_of)
-    store.insert(issue_cards(people, seed, as_of, p), store.cards, label)
+    people, cards = store.all_people(people, label), store.all_cards(cards, label)
+    store.insert(issue_cards(people, seed, as_of, p, cards), store.cards, label)
     inserted = store.read(spark, store.cards, S.CARDS, label)
     start = inserted.agg(F.min("created_on").alias("t")).first()["t"]
     _record_markers(markers, [(S.MAX_CREATED_ON, start)], as_of, store.markers)
@@ -304,6 +348,22 @@ def added_row_violations(people: DataFrame, cards: DataFrame, added_people: Data
     return reduce(DataFrame.unionByName, parts)
 
 
+def people_run(people: DataFrame, cards: DataFrame, markers: DataFrame, store: Store, n: int,
+               seed: int, as_of: dt.datetime) -> tuple[int, int]:
+    """One scheduled onboarding run: a card with probability 1/2 for every
+    person stored before it, ``n`` new people, then the card marker and
+    ``last_session``. Returns the numbers of people and cards added."""
+    label = run_label(as_of)
+    before = store.all_people(people, label)
+    issued = issue_cards(before, seed, as_of, cards=store.all_cards(cards, label))
+    new_people = generate_people(before, n, seed, as_of)
+    n_people = store.insert(new_people, store.people, label)
+    n_issued = store.insert(issued, store.cards, label)
+    _record_markers(markers, [(S.MAX_CREATED_ON, as_of if n_issued else None),
+                              (S.LAST_SESSION, as_of)], as_of, store.markers)
+    return n_people, n_issued
+
+
 def onboarding_rounds(people: DataFrame, cards: DataFrame, markers: DataFrame, store: Store,
                       rounds: int, n: int, seed: int, first_as_of: dt.datetime | str,
                       step: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
@@ -317,15 +377,8 @@ def onboarding_rounds(people: DataFrame, cards: DataFrame, markers: DataFrame, s
     out = []
     for r in range(1, rounds + 1):
         as_of = first_as_of + (r - 1) * step
-        label = run_label(as_of)
-        added_p = store.read(spark, store.people, S.PEOPLE)
-        before = people.unionByName(added_p)
-        issued = issue_cards(before, seed, as_of)
-        new_people = generate_people(before, n, seed, as_of)
-        n_issued = store.insert(issued, store.cards, label)
-        total += store.insert(new_people, store.people, label)
-        _record_markers(markers, [(S.MAX_CREATED_ON, as_of if n_issued else None),
-                                  (S.LAST_SESSION, as_of)], as_of, store.markers)
+        n_people, n_issued = people_run(people, cards, markers, store, n, seed, as_of)
+        total += n_people
         added_p = store.read(spark, store.people, S.PEOPLE)
         added_c = store.read(spark, store.cards, S.CARDS)
         all_people = people.unionByName(added_p)

@@ -320,12 +320,12 @@ def quarantine_transactions(spark: SparkSession, root: str) -> DataFrame:
     a quarantine table with their first broken rule; returns the quarantine."""
     _prep(spark)
     base = run_folder(spark, "quarantine")
-    clean, bad = checks.quarantine_transactions(_txns(spark, root), _cards(spark, root),
-                                                persist=True)
-    bad.write.parquet(base + "/quarantine")
+    checks.judge_transactions(_txns(spark, root), _cards(spark, root)).write.parquet(base + "/judged")
+    judged = spark.read.schema(S.QUARANTINE).parquet(base + "/judged")
+    judged.where(F.col("rule").isNotNull()).write.parquet(base + "/quarantine")
+    clean = judged.where(F.col("rule").isNull()).drop("rule")
     lake.write_lake(transforms.with_transaction_day(clean), base + "/lake", S.TXN_DAY,
                     lake.APPEND, ["transaction_time"])
-    clean.unpersist()
     return spark.read.parquet(base + "/quarantine")
 
 
@@ -509,10 +509,9 @@ def replay_postings(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "replay-postings")
     paths = stream_jobs.prepare_card_tables(_cards(spark, root), base, None)
     stream_jobs.balances_stream(stream_sources.txns_stream(spark, root), paths["unique"],
-                                paths["opening"], base + "/updates", base + "/checkpoint",
-                                as_of=None)
-    return sinks.latest_per_key(sinks.read_batches(spark, base + "/updates", S.BALANCES),
-                                ["card_id"])
+                                base + "/postings", base + "/checkpoint")
+    return stream_jobs.posted_balances(sinks.read_batches(spark, base + "/postings", S.POSTINGS),
+                                       spark.read.parquet(paths["opening"]))
 
 
 # ---- producer runs -----------------------------------------------------------
@@ -528,8 +527,8 @@ def issue_cards(spark: SparkSession, root: str) -> DataFrame:
     """Issue a card with probability 1/2 to every stored person."""
     _prep(spark)
     store = jobs.Store(run_folder(spark, "issue-cards"))
-    return jobs.issue_cards_run(_people(spark, root), tables.read_markers_source(spark, root),
-                                store, SEED, AS_OF)
+    return jobs.issue_cards_run(_people(spark, root), _cards(spark, root),
+                                tables.read_markers_source(spark, root), store, SEED, AS_OF)
 
 
 def onboarding_rounds(spark: SparkSession, root: str) -> DataFrame:

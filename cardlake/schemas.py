@@ -117,6 +117,13 @@ BALANCES = T.StructType([
     T.StructField("n_posted", T.LongType()),
     T.StructField("last_used_on", T.TimestampNTZType()),
 ])
+# What one micro-batch posted to a card.
+POSTINGS = T.StructType([
+    T.StructField("card_id", T.StringType()),
+    T.StructField("posted", MONEY_SUM),
+    T.StructField("n_posted", T.LongType()),
+    T.StructField("last_used_on", T.TimestampNTZType()),
+])
 
 # Declared text widths in characters (code points).
 WIDTHS = {

@@ -15,32 +15,73 @@ statistics stay tight for later time-range reads.
 Reads always use an explicit schema, with the day column as text, so an
 empty lake still has a schema and days read back as the same strings. A day
 range becomes a partition filter: only those day folders are listed.
+
+A folder belongs to batches or to a stream, never to both: once a stream has
+written to a folder, Spark reads only the files in the stream's own list.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 APPEND = "append"
 REPLACE = "replace"
+# Where Spark's streaming file sink keeps the list of its files.
+STREAM_LOG = "_spark_metadata"
 
 
 def write_lake(df: DataFrame, path: str, day_col: str, mode: str = APPEND,
-               sort_cols: list[str] | None = None, rebalance: bool = True) -> None:
+               sort_cols: list[str] | None = None, rebalance: bool = True,
+               measures: dict[str, Column] | None = None) -> dict:
     """Write rows into the lake, one folder per day. ``rebalance=False``
     skips the shuffle on the day column (each task then writes a file into
-    every day it holds), for inputs already laid out by day."""
+    every day it holds), for inputs already laid out by day.
+
+    ``measures`` are aggregates over the written rows; their values are
+    returned by name, also when there are no rows."""
     if mode not in (APPEND, REPLACE):
         raise ValueError(f"unknown lake write mode {mode!r}")
+    refuse_streamed(df.sparkSession, path)
     out = df.hint("rebalance", day_col) if rebalance else df
     out = out.sortWithinPartitions(day_col, *(sort_cols or []))
+    seen = Observation(f"lake_{uuid.uuid4().hex}")
+    if measures:
+        out = out.observe(seen, *[c.alias(name) for name, c in measures.items()])
     writer = out.write.partitionBy(day_col).format("parquet")
     if mode == APPEND:
         writer.mode("append").save(path)
     else:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
+    return seen.get if measures else {}
+
+
+def days_written(day_col: str) -> Column:
+    """A measure for :func:`write_lake`: the set of days that received rows."""
+    return F.collect_set(day_col)
+
+
+def replace_days(df: DataFrame, path: str, day_col: str, schema: T.StructType,
+                 first_day: str | None = None, last_day: str | None = None,
+                 sort_cols: list[str] | None = None,
+                 measures: dict[str, Column] | None = None) -> dict:
+    """Make the lake's days in a range hold exactly these rows.
+
+    Days with rows are replaced whole; days of the range that the lake holds
+    and the rows lack are overwritten with an empty file. Days outside the
+    range stay as they were."""
+    spark = df.sparkSession
+    held = {r[0] for r in read_lake(spark, path, schema, day_col, first_day, last_day)
+            .select(day_col).distinct().collect()}
+    got = write_lake(df, path, day_col, REPLACE, sort_cols,
+                     measures={"_days": days_written(day_col), **(measures or {})})
+    columns = T.StructType([f for f in schema.fields if f.name != day_col])
+    for day in sorted(held - set(got["_days"] or [])):
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
+    return got
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -50,6 +91,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def refuse_streamed(spark: SparkSession, path: str) -> None:
+    """Raise if a stream writes to this folder."""
+    if path_exists(spark, f"{path}/{STREAM_LOG}"):
+        raise ValueError(f"{path} is written by a stream; batches need a folder of their own")
+
+
+def refuse_batched(spark: SparkSession, path: str) -> None:
+    """Raise if this folder holds files that no stream has written."""
+    if path_exists(spark, path) and not path_exists(spark, f"{path}/{STREAM_LOG}"):
+        raise ValueError(f"{path} is written by batches; a stream needs a folder of its own")
+
+
+def copy_lake(spark: SparkSession, source: str, target: str, schema: T.StructType, day_col: str,
+              sort_cols: list[str] | None = None) -> None:
+    """Append a lake's rows to a batch lake, for example a streamed one's
+    before days of it are backfilled."""
+    write_lake(read_lake(spark, source, schema, day_col), target, day_col, APPEND, sort_cols)
+
+
 def read_lake(spark: SparkSession, path: str, schema: T.StructType, day_col: str,
               first_day: str | None = None, last_day: str | None = None) -> DataFrame:
     """Read the lake back with its declared schema, optionally a day range."""

@@ -25,7 +25,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,24 +78,11 @@ def late_rows_stream(txns: DataFrame, sink_path: str, checkpoint: str,
     return run_to_end(start_file_sink(late, sink_path, checkpoint, S.TXN_DAY))
 
 
-# Largest set of a micro-batch's distinct card numbers that is broadcast.
-BROADCAST_NUMBERS = 2_000_000
-
-
 def matched_numbers(rows: DataFrame, table: DataFrame) -> DataFrame:
     """The distinct card numbers of a micro-batch that occur in ``table``.
-
-    The batch's distinct numbers are counted first; while there are at most
-    ``BROADCAST_NUMBERS`` of them they are broadcast and the static table is
-    only scanned, never shuffled, and the (no larger) result is broadcast
-    back to the batch's rows. A larger set is joined by shuffle.
-    """
-    numbers = (rows.select("card_no").where(F.col("card_no").isNotNull()).distinct()
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    small = numbers.count() <= BROADCAST_NUMBERS
-    side = F.broadcast(numbers) if small else numbers
-    matched = table.select("card_no").join(side, "card_no").distinct()
-    return F.broadcast(matched) if small else matched
+    Adaptive execution broadcasts whichever side it measures as small."""
+    numbers = rows.select("card_no").where(F.col("card_no").isNotNull()).distinct()
+    return table.select("card_no").join(numbers, "card_no").distinct()
 
 
 def postable_stream(txns: DataFrame, card_numbers_path: str, sink_path: str, checkpoint: str):
@@ -107,11 +93,9 @@ def postable_stream(txns: DataFrame, card_numbers_path: str, sink_path: str, che
     ok = spark.read.parquet(card_numbers_path).select("card_no")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        rows = (conform_transactions(batch.where(F.col("value").isNotNull()))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+        rows = conform_transactions(batch.where(F.col("value").isNotNull()))
         write_batch(rows.join(matched_numbers(rows, ok), "card_no", "left_semi")
                     .select(*S.TXN_COLUMNS), sink_path, batch_id)
-        rows.unpersist()
 
     q = (txns.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -127,7 +111,7 @@ def quarantine_orphans_stream(txns: DataFrame, card_numbers_path: str, lake_path
     known = spark.read.parquet(card_numbers_path).select("card_no")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        rows = conform_transactions(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = conform_transactions(batch)
         matched = matched_numbers(rows, known)
         orphans = (rows.join(matched, "card_no", "left_anti")
                    .withColumn("rule", F.lit("unknown_card")))
@@ -136,7 +120,6 @@ def quarantine_orphans_stream(txns: DataFrame, card_numbers_path: str, lake_path
         write_batch(orphans.select("transaction_id", "card_no", "transaction_time", "comment",
                                    "value", "rule"), quarantine_path, batch_id)
         write_batch(others, lake_path, batch_id, S.TXN_DAY)
-        rows.unpersist()
 
     q = (txns.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -147,7 +130,6 @@ def _updates_sink(agg: DataFrame, path: str, checkpoint: str, finish=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
         write_batch(out, path, batch_id)
-        batch.unpersist()
 
     q = (agg.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -194,36 +176,36 @@ def prepare_card_tables(cards: DataFrame, run_path: str, as_of: dt.datetime | No
     return paths
 
 
-def balances_stream(txns: DataFrame, unique_cards_path: str, opening_path: str,
-                    updates_path: str, checkpoint: str, as_of: dt.datetime | None = None):
-    """Card balances carried across micro-batches and restarts.
+def balances_stream(txns: DataFrame, unique_cards_path: str, postings_path: str, checkpoint: str):
+    """Replay the committed batches, each transaction judged at its own
+    batch's commit time and posted once (state-store deduplication on its id).
 
-    Each transaction is posted once (state-store deduplication on its id).
-    With ``as_of`` the acceptance test and ``last_used_on`` use that fixed
-    run time; without it each transaction is judged at its own batch's
-    commit time and ``last_used_on`` is the latest such time (a replay of
-    the committed batches in commit order). State is one row per card and
-    never expires; each micro-batch emits the cards it changed, with the
-    opening balance added.
-    """
-    spark = txns.sparkSession
-    idx = spark.read.parquet(unique_cards_path).select("card_no", "card_id", "valid_until")
-    opening = spark.read.parquet(opening_path)
-    t = (txns.dropDuplicates(["transaction_id"]).where(F.col("value").isNotNull())
-         .join(idx, "card_no"))
-    run_time = ts_literal(as_of) if as_of is not None else F.col("loaded_at")
-    accepted = t.where(F.col("valid_until") > run_time)
-    agg = (accepted.groupBy("card_id")
-           .agg(F.sum(money("value")).alias("posted"), F.count(F.lit(1)).alias("n_posted"),
-                F.max(run_time).alias("last_used_on")))
+    A micro-batch is summed per card number and commit time before it meets
+    the card table, so a hot card is a few rows by then. What it posts goes to
+    its own batch partition; :func:`posted_balances` adds these up."""
+    idx = txns.sparkSession.read.parquet(unique_cards_path).select("card_no", "card_id", "valid_until")
 
-    def finish(batch: DataFrame) -> DataFrame:
-        return (batch.join(opening, "card_id")
-                .select("card_id",
-                        (F.col("opening") + F.col("posted")).cast(S.MONEY_SUM).alias("amount"),
-                        "n_posted", "last_used_on"))
+    def post(batch: DataFrame, batch_id: int) -> None:
+        sums = (batch.where(F.col("value").isNotNull()).groupBy("card_no", "loaded_at")
+                .agg(F.sum(money("value")).alias("posted"), F.count(F.lit(1)).alias("n_posted")))
+        accepted = idx.join(sums, "card_no").where(F.col("valid_until") > F.col("loaded_at"))
+        write_batch(accepted.groupBy("card_id").agg(
+            F.sum("posted").cast(S.MONEY_SUM).alias("posted"), F.sum("n_posted").alias("n_posted"),
+            F.max("loaded_at").alias("last_used_on")), postings_path, batch_id)
 
-    return _updates_sink(agg, updates_path, checkpoint, finish)
+    q = (txns.dropDuplicates(["transaction_id"]).writeStream.foreachBatch(post)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return run_to_end(q)
+
+
+def posted_balances(postings: DataFrame, opening: DataFrame) -> DataFrame:
+    """The opening balance plus everything posted, for cards that received any."""
+    total = postings.groupBy("card_id").agg(
+        F.sum("posted").alias("posted"), F.sum("n_posted").alias("n_posted"),
+        F.max("last_used_on").alias("last_used_on"))
+    return total.join(opening, "card_id").select(
+        "card_id", (F.col("opening") + F.col("posted")).cast(S.MONEY_SUM).alias("amount"),
+        "n_posted", "last_used_on")
 
 
 def fixed_time_balances_stream(txns: DataFrame, postable_path: str, opening_path: str,
@@ -235,9 +217,7 @@ def fixed_time_balances_stream(txns: DataFrame, postable_path: str, opening_path
     deduplicated, non-null values; a hot card is pre-aggregated in every
     task before the state shuffle). Each micro-batch then joins only the
     numbers it changed with the prepared postable cards and opening
-    balances; while the changed set is within ``BROADCAST_NUMBERS`` it is
-    broadcast, so the card tables are scanned but never shuffled per
-    micro-batch.
+    balances.
     """
     spark = txns.sparkSession
     agg = (txns.dropDuplicates(["transaction_id"]).where(F.col("value").isNotNull())
@@ -247,10 +227,7 @@ def fixed_time_balances_stream(txns: DataFrame, postable_path: str, opening_path
     def finish(batch: DataFrame) -> DataFrame:
         ok = spark.read.parquet(postable_path)
         opening = spark.read.parquet(opening_path)
-        changed = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        small = changed.count() <= BROADCAST_NUMBERS
-        accepted = ok.join(F.broadcast(changed) if small else changed, "card_no")
-        return (opening.join(F.broadcast(accepted) if small else accepted, "card_id")
+        return (opening.join(ok.join(batch, "card_no"), "card_id")
                 .select("card_id",
                         (F.col("opening") + F.col("posted")).cast(S.MONEY_SUM).alias("amount"),
                         "n_posted", ts_literal(as_of).alias("last_used_on")))

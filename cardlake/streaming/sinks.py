@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cardlake.sources.lake import path_exists
+from cardlake.sources.lake import path_exists, refuse_batched
 
 BATCH_COL = "batch_id"
+FILES = 8
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -21,7 +22,13 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 def start_file_sink(stream: DataFrame, path: str, checkpoint: str,
                     partition_col: str | None = None, available_now: bool = True,
                     name: str | None = None) -> StreamingQuery:
-    """Append a stream to Parquet files with the exactly-once file sink."""
+    """Append a stream to Parquet files with the exactly-once file sink.
+
+    Each micro-batch writes at most ``FILES`` files into a partition. The
+    folder must be the stream's own."""
+    refuse_batched(stream.sparkSession, path)
+    if partition_col:
+        stream = stream.repartition(F.col(partition_col), F.pmod(F.xxhash64(*stream.columns), F.lit(FILES)))
     w = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     if partition_col:
         w = w.partitionBy(partition_col)

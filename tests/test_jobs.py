@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from cardlake import schemas as S
 from cardlake.operators import ledger
+from cardlake.operators.generate import issue_cards
 from cardlake.plans import jobs
 from cardlake.sources import tables
 from tests import cases
@@ -106,3 +107,41 @@ def test_session_start_from_last_session(spark, scratch):
     blank = cases.write_store(spark, scratch + "/b", markers=marks[:1])
     assert jobs.session_start(tables.read_markers_source(spark, blank), cases.AS_OF) == \
         cases.AS_OF
+
+
+def test_runs_continue_from_the_store(spark, scratch):
+    """Two transaction runs add up, each starting where the last one ended."""
+    root = cases.write_store(spark, scratch + "/in")
+    store = jobs.Store(scratch + "/store")
+    cards, markers = tables.read_cards_source(spark, root), tables.read_markers_source(spark, root)
+    values = {"A": Decimal("100.00"), "C": Decimal("5.00")}
+    start = T(2024, 1, 31, 12)
+    for hour in range(1, 7):
+        as_of = T(2024, 1, 31, 12 + hour)
+        since = jobs.session_start(store.all_markers(markers, as_of), start)
+        assert since == T(2024, 1, 31, 11 + hour)
+        for r in jobs.transact_batch(cards, markers, store, hour, since, as_of).collect():
+            values[r.card_no] = values.get(r.card_no, Decimal(0)) + r.value
+    now = {r.card_no: r.amount for r in store.all_cards(cards, "9").collect()}
+    assert {k: now[k] for k in values} == values
+
+
+def test_repeated_onboarding_is_rejected(spark, scratch):
+    root = cases.write_store(spark, scratch + "/in", new_people=[cases.person("n1", 20000001)],
+                             new_cards=[cases.card("k1", "n1", "K1", None, T(2026, 1, 1), T(2024, 2, 1))])
+    store = jobs.Store(scratch + "/store")
+    read = [tables.read_people(spark, root), tables.read_cards_source(spark, root),
+            tables.read_people(spark, root, "new_people"), tables.read_cards_source(spark, root, "new_cards"),
+            tables.read_markers_source(spark, root)]
+    counts = [jobs.onboard_batch(*read, store, T(2024, 2, 1, hour)).count() for hour in (1, 2)]
+    assert counts == [1, 0]
+    assert [r.rule for r in spark.read.parquet(store.quarantine("people")).collect()] == ["stored_key"]
+
+
+def test_card_numbers_differ_between_runs(spark, scratch):
+    root = cases.write_store(spark, scratch + "/in", people=[cases.person(f"p{k}", k) for k in range(40)])
+    people = tables.read_people(spark, root)
+    first = issue_cards(people, 1, T(2024, 2, 1))
+    others = [issue_cards(people, 2, T(2024, 2, 1), cards=first), issue_cards(people, 1, T(2024, 2, 1, 0, 0, 30))]
+    numbers = [r.card_no for df in (first, *others) for r in df.select("card_no").collect()]
+    assert len(set(numbers)) == len(numbers) > 30

@@ -6,11 +6,16 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from cardlake import queries
 from cardlake import schemas as S
 from cardlake.functions.time import parse_marker_text
 from cardlake.plans import export, incremental
 from cardlake.sources import lake, tables
+from cardlake.streaming import jobs as stream_jobs
+from cardlake.streaming import sources as stream_sources
 from tests import cases
 from tests.cases import T
 
@@ -173,3 +178,50 @@ def test_time_range_read_prunes_days_and_pushes_the_bound(spark, scratch):
     want = (t.select("transaction_id", "transaction_time").distinct()
             .where(f"transaction_time >= '{bound}'").count())
     assert got == want
+
+
+def test_export_without_new_rows(spark, scratch):
+    """An hour without new cards still exports the transactions."""
+    marks = [_marker("2025-01-01 00:00:00", name=S.MAX_CREATED_ON), _marker("2024-01-31 23:30:00")]
+    root = cases.write_store(spark, scratch + "/store", markers=marks)
+    rows = export.export_run(tables.read_cards_source(spark, root), tables.read_txns_source(spark, root),
+                             tables.read_markers_source(spark, root), scratch + "/cards", scratch + "/lake").collect()
+    assert [tuple(r) for r in rows] == [("cards", 3, 0, 0), ("transactions", 4, 3, 2)]
+
+
+def test_failed_card_export_skips_transactions(spark, scratch):
+    root = cases.write_store(spark, scratch + "/store")
+    cards = tables.read_cards_source(spark, root).withColumn("card_id", F.raise_error(F.lit("made to fail")).cast("string"))
+    with pytest.raises(Exception, match="made to fail"):
+        export.export_run(cards, tables.read_txns_source(spark, root), tables.read_markers_source(spark, root),
+                          scratch + "/cards", scratch + "/lake")
+    assert not os.path.exists(scratch + "/lake")
+
+
+def test_emptied_days_read_back_empty(spark, scratch):
+    root = cases.write_store(spark, scratch + "/all")
+    fewer = cases.write_store(spark, scratch + "/fewer", txns=cases.TXNS[3:])
+    path = scratch + "/lake"
+    incremental.backfill_transactions(tables.read_txns_source(spark, root), path, "2024-01-01", "2024-02-01")
+    incremental.backfill_transactions(tables.read_txns_source(spark, fewer), path, "2024-01-31", "2024-01-31")
+    assert _lake_rows(spark, path) == [("t4", "2024-02-01")]
+    state = scratch + "/state"
+    incremental.incremental_export_transactions(tables.read_txns_source(spark, root), path, state)
+    incremental.incremental_export_transactions(tables.read_txns_source(spark, fewer), path, state)
+    assert _lake_rows(spark, path) == [("t4", "2024-02-01")]
+
+
+def test_batches_and_streams_keep_apart(spark, scratch):
+    root = cases.write_store(spark, scratch + "/store")
+    txns = tables.read_txns_source(spark, root)
+    batch, streamed = scratch + "/batch", scratch + "/streamed"
+    incremental.backfill_transactions(txns, batch, "2024-01-01", "2024-02-01")
+    with pytest.raises(ValueError, match="written by batches"):
+        stream_jobs.export_stream(stream_sources.txns_stream(spark, root), batch, scratch + "/ck1")
+    stream_jobs.export_stream(stream_sources.txns_stream(spark, root), streamed, scratch + "/ck2")
+    with pytest.raises(ValueError, match="written by a stream"):
+        incremental.backfill_transactions(txns, streamed, "2024-01-31", "2024-01-31")
+    copied = scratch + "/copied"
+    lake.copy_lake(spark, streamed, copied, S.TRANSACTIONS_LAKE, S.TXN_DAY)
+    incremental.backfill_transactions(txns, copied, "2024-01-31", "2024-01-31")
+    assert len(_lake_rows(spark, copied)) == len(_lake_rows(spark, batch)) == 4

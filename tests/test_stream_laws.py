@@ -55,17 +55,17 @@ def test_replay_and_balances(spark, scratch):
     cards = tables.read_cards_source(spark, root)
     paths = jobs.prepare_card_tables(cards, scratch + "/run", AS_OF,
                                      ("unique", "opening", "postable"))
-    runs = {
-        "replay_postings": lambda s, upd, ck: jobs.balances_stream(
-            s, paths["unique"], paths["opening"], upd, ck),
-        "stream_balances": lambda s, upd, ck: jobs.fixed_time_balances_stream(
-            s, paths["postable"], paths["opening"], upd, ck, AS_OF),
-    }
-    for name, run in runs.items():
-        upd, ck = f"{scratch}/{name}/updates", f"{scratch}/{name}/ck"
-        _run_twice(spark, f"{scratch}/{name}", parts, lambda s: run(s, upd, ck))
-        got = sinks.latest_per_key(sinks.read_batches(spark, upd, S.BALANCES), ["card_id"])
-        assert_same(got, root, sql.load(name))
+    upd, ck = scratch + "/replay/postings", scratch + "/replay/ck"
+    _run_twice(spark, scratch + "/replay", parts,
+               lambda s: jobs.balances_stream(s, paths["unique"], upd, ck))
+    got = jobs.posted_balances(sinks.read_batches(spark, upd, S.POSTINGS),
+                               spark.read.parquet(paths["opening"]))
+    assert_same(got, root, sql.load("replay_postings"))
+    upd, ck = scratch + "/fixed/updates", scratch + "/fixed/ck"
+    _run_twice(spark, scratch + "/fixed", parts, lambda s: jobs.fixed_time_balances_stream(
+        s, paths["postable"], paths["opening"], upd, ck, AS_OF))
+    got = sinks.latest_per_key(sinks.read_batches(spark, upd, S.BALANCES), ["card_id"])
+    assert_same(got, root, sql.load("stream_balances"))
 
 
 def test_daily_totals_and_marks(spark, scratch):

@@ -58,14 +58,14 @@ def test_balances_and_totals_with_restart(spark, scratch):
     cards = tables.read_cards_source(spark, store)
     root = scratch + "/in"
     b = _batches()
-    paths = jobs.prepare_card_tables(cards, scratch + "/run", None)
+    paths = jobs.prepare_card_tables(cards, scratch + "/run", cases.AS_OF, ("postable", "opening"))
     ck, upd = scratch + "/ck", scratch + "/updates"
     _land(spark, root, b[:1])
-    jobs.balances_stream(_stream(spark, root), paths["unique"], paths["opening"], upd, ck,
-                         as_of=cases.AS_OF)
+    jobs.fixed_time_balances_stream(_stream(spark, root), paths["postable"], paths["opening"], upd, ck,
+                                    cases.AS_OF)
     _land(spark, root, b[1:])
-    jobs.balances_stream(_stream(spark, root), paths["unique"], paths["opening"], upd, ck,
-                         as_of=cases.AS_OF)
+    jobs.fixed_time_balances_stream(_stream(spark, root), paths["postable"], paths["opening"], upd, ck,
+                                    cases.AS_OF)
     got = sinks.latest_per_key(sinks.read_batches(spark, upd, S.BALANCES), ["card_id"])
     rows = {r.card_id: (r.amount, r.n_posted) for r in got.collect()}
     assert rows == {"cA": (Decimal("-40.00"), 2), "cC": (Decimal("8.00"), 1)}
@@ -97,3 +97,14 @@ def test_bounded_dedup_drops_copies_within_the_interval(spark, scratch):
     got = sorted(r.transaction_id for r in
                  lake.read_lake(spark, out, S.TRANSACTIONS_LAKE, S.TXN_DAY).collect())
     assert got == ["t1", "t2", "t3", "t5", "t6", "t7"]
+
+
+def test_micro_batches_are_bounded_by_bytes(spark, scratch):
+    """A log of several files larger than the bound takes several micro-batches."""
+    root = scratch + "/in"
+    for part in _batches():
+        _land(spark, root, [part])
+    stream = stream_sources.txns_stream(spark, root, max_bytes_per_trigger=1)
+    query = jobs.high_water_mark_stream(stream, scratch + "/updates", scratch + "/ck")
+    assert len({r.batch_id for r in sinks.read_batches(spark, scratch + "/updates", S.STREAM_MARKS).collect()}) > 1
+    assert not query.isActive
