@@ -251,9 +251,14 @@ def onboard_batch(people: DataFrame, cards: DataFrame, new_people: DataFrame,
 
 
 def post_transaction_batch(cards: DataFrame, txns: DataFrame, markers: DataFrame,
-                           store: Store, loaded_at: dt.datetime | None = None) -> DataFrame:
+                           store: Store, loaded_at: dt.datetime | None = None,
+                           run_at: dt.datetime | None = None) -> DataFrame:
     """Post one committed batch (default: the latest) at its commit time.
 
+    ``run_at`` is the time of the run itself where that is another one. What
+    earlier runs have entered is left out, so a batch that comes again posts
+    nothing.
+
     Writes the batch's transactions (once each), the new card snapshot with
     the updated balances, then the ``max_transaction_time`` marker (the
     batch's earliest transaction time; unchanged for an empty batch).
@@ -264,15 +269,18 @@ def post_transaction_batch(cards: DataFrame, txns: DataFrame, markers: DataFrame
     if run_time is None:
         return spark.createDataFrame([], "card_id string, card_no string, amount decimal(38,2), "
                                          "n_posted bigint, last_used_on timestamp_ntz")
+    label = run_label(run_at or run_time)
     batch = batch_rows(txns, run_time)
-    label = run_label(run_time)
+    entered = (store.read(spark, store.transactions, S.TRANSACTIONS, before=label).select("transaction_id")
+               .join(batch.select("transaction_id").distinct(), "transaction_id"))
+    batch = batch.join(entered, "transaction_id", "left_anti")
     cards = store.all_cards(cards, label)
     store.insert(conform_transactions(distinct_transactions(batch, S.TXN_COLUMNS)),
                  store.transactions, label)
     store.insert(balance_updates(cards, batch, run_time), store.card_updates, label)
     updates = store.read(spark, store.card_updates, UPDATES, label)
     store.insert(apply_balance_updates(cards, updates), store.card_snapshots, label)
-    _record_markers(markers, [(S.MAX_TRANSACTION_TIME, batch_start(batch))], run_time,
+    _record_markers(markers, [(S.MAX_TRANSACTION_TIME, batch_start(batch))], run_at or run_time,
                     store.markers)
     return updates
 

@@ -12,19 +12,20 @@ The standard parameters of the scheduled runs are module constants.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake import schemas as S
 from cardlake.functions.time import parse_marker
-from cardlake.operators import approx, batches, checks, generate, ledger, markers, transforms
-from cardlake.plans import audit, export, incremental, jobs
+from cardlake.operators import approx, batches, checks, generate, ledger, markers, statements, transforms
+from cardlake.plans import audit, export, incremental, jobs, maintenance, mixed_lake, schedule, sharing
 from cardlake.session import apply_runtime_conf, run_folder
 from cardlake.sources import lake, tables
 from cardlake.sources.tables import conform_cards, conform_transactions
 from cardlake.streaming import jobs as stream_jobs
-from cardlake.streaming import sinks
+from cardlake.streaming import live, sinks
 from cardlake.streaming import sources as stream_sources
 
 # Standard run parameters.
@@ -594,3 +595,115 @@ def card_balance_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Every card's balance at mid-month, from the batches committed by then."""
     _prep(spark)
     return ledger.balance_as_of(_cards(spark, root), _txns(spark, root), BALANCE_AT)
+
+
+# ---- reports and lake upkeep -------------------------------------------------
+
+CARDS_EXPORTED_TO = dt.datetime(2024, 1, 31, 23, 0, 0)
+SWITCH = dt.datetime(2024, 1, 16, 0, 0, 0)
+REBUILT_DAYS = ("2024-01-14", "2024-01-17")
+FIRST_RUN = dt.datetime(2024, 2, 1, 1, 0, 0)
+HOURS = 3
+SECRET_SETTING = "spark.cardlake.secret"
+
+
+def currency_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Daily turnover per currency, taken from the card."""
+    _prep(spark)
+    return statements.currency_turnover(_cards(spark, root), _txns(spark, root))
+
+
+def holder_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly statements per card holder and currency."""
+    _prep(spark)
+    return statements.holder_statements(_people(spark, root), _cards(spark, root), _txns(spark, root))
+
+
+def compact_transaction_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Append the log to a lake one commit day at a time, merge the small
+    files that this leaves, and report each day before and after."""
+    _prep(spark)
+    base = run_folder(spark, "compact-lake")
+    path, txns = base + "/transactions", _txns(spark, root)
+    loaded = txns.select(F.to_date("loaded_at").alias("day")).distinct().orderBy("day")
+    for row in loaded.collect():
+        day = txns.where(F.col("loaded_at").isNull()) if row["day"] is None else transforms.between_days(
+            txns, "loaded_at", str(row["day"]), str(row["day"]))
+        lake.write_lake(transforms.with_transaction_day(conform_transactions(day)), path, S.TXN_DAY,
+                        lake.APPEND, ["transaction_time"])
+    maintenance.day_files(spark, path, S.TXN_DAY).write.parquet(base + "/before")
+    maintenance.compact_lake(spark, path, S.TXN_DAY, S.TRANSACTIONS_LAKE, base + "/state")
+    totals = audit.daily_net_value(lake.read_lake(spark, path, S.TRANSACTIONS_LAKE, S.TXN_DAY))
+    before = spark.read.parquet(base + "/before").select(F.col("day").alias(S.TXN_DAY),
+                                                         F.col("files").alias("files_before"))
+    after = maintenance.day_files(spark, path, S.TXN_DAY).select(F.col("day").alias(S.TXN_DAY),
+                                                                 F.col("files").alias("files_after"))
+    return (totals.withColumnRenamed("n_transactions", "n_rows")
+            .join(before, S.TXN_DAY).join(after, S.TXN_DAY))
+
+
+def refresh_card_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Cards exported when they were new, then brought level with the store."""
+    _prep(spark)
+    base = run_folder(spark, "refresh-cards")
+    cards = _cards(spark, root)
+    new = transforms.with_card_defaults(
+        cards.where(F.col("created_on") < F.lit(CARDS_EXPORTED_TO).cast("timestamp_ntz"))
+        .withColumn("amount", F.lit(0.0)))
+    lake.write_lake(transforms.with_card_day(new), base + "/cards", S.CARD_DAY, lake.APPEND, ["created_on"])
+    return maintenance.refresh_card_lake(cards, base + "/cards", base + "/report")
+
+
+def pseudonymous_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Copies of both lakes without readable card numbers, holders or names.
+
+    The secret comes from the session setting ``spark.cardlake.secret``; a
+    session without it gets tokens of its own, which match no other run's."""
+    _prep(spark)
+    base = run_folder(spark, "shared-lakes")
+    secret = spark.conf.get(SECRET_SETTING, None) or secrets.token_hex(32)
+    sharing.share_lakes(_cards(spark, root), _txns(spark, root), secret, base + "/cards", base + "/transactions")
+    return sharing.shared_transactions(spark, base + "/cards", base + "/transactions")
+
+
+def switch_export_to_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Export by batches up to the switch, by a restarted stream from then on,
+    rebuild the days around the switch, and read the whole lake."""
+    _prep(spark)
+    base = run_folder(spark, "switch-export")
+    txns = _txns(spark, root)
+    mixed_lake.export_before(txns, base + "/lake", SWITCH)
+    for _ in range(2):
+        mixed_lake.stream_after(stream_sources.txns_stream(spark, root), base + "/lake", base + "/checkpoint", SWITCH)
+    mixed_lake.rebuild_days(txns, base + "/lake", *REBUILT_DAYS)
+    return mixed_lake.read_mixed_lake(spark, base + "/lake")
+
+
+def live_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """One stream, stopped and started again, feeds the lake, the balances
+    and the refused transactions; returns what each day received."""
+    _prep(spark)
+    base = run_folder(spark, "live-ledger")
+    live.prepare_cards(_cards(spark, root), base + "/cards")
+    for _ in range(2):
+        live.live_ledger(stream_sources.txns_stream(spark, root), base + "/cards", base, base + "/checkpoint")
+    return live.ledger_days(spark, base)
+
+
+def scheduled_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Three hours of the scheduled jobs on one store."""
+    _prep(spark)
+    store = jobs.Store(run_folder(spark, "scheduled-runs"))
+    return schedule.scheduled_runs(_people(spark, root), _cards(spark, root), _txns(spark, root),
+                                   tables.read_markers_source(spark, root), store, FIRST_RUN, HOURS,
+                                   PEOPLE_PER_ROUND, SEED)
+
+
+def incoming_hour(spark: SparkSession, root: str) -> DataFrame:
+    """The incoming batches onboarded, posted and exported, twice."""
+    _prep(spark)
+    store = jobs.Store(run_folder(spark, "incoming-hour"))
+    return schedule.incoming_hour(_people(spark, root), _cards(spark, root), _txns(spark, root),
+                                  tables.read_people(spark, root, "new_people"),
+                                  tables.read_cards_source(spark, root, "new_cards"),
+                                  tables.read_markers_source(spark, root), store, FIRST_RUN)

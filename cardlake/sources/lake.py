@@ -73,14 +73,20 @@ def replace_days(df: DataFrame, path: str, day_col: str, schema: T.StructType,
     Days with rows are replaced whole; days of the range that the lake holds
     and the rows lack are overwritten with an empty file. Days outside the
     range stay as they were."""
-    spark = df.sparkSession
-    held = {r[0] for r in read_lake(spark, path, schema, day_col, first_day, last_day)
+    held = {r[0] for r in read_lake(df.sparkSession, path, schema, day_col, first_day, last_day)
             .select(day_col).distinct().collect()}
+    return replace_held_days(df, path, day_col, schema, held, sort_cols, measures)
+
+
+def replace_held_days(df: DataFrame, path: str, day_col: str, schema: T.StructType, held: set[str],
+                      sort_cols: list[str] | None = None, measures: dict[str, Column] | None = None) -> dict:
+    """Replace the days that these rows have, and empty those of the ``held``
+    days that they lack."""
     got = write_lake(df, path, day_col, REPLACE, sort_cols,
                      measures={"_days": days_written(day_col), **(measures or {})})
     columns = T.StructType([f for f in schema.fields if f.name != day_col])
     for day in sorted(held - set(got["_days"] or [])):
-        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
+        df.sparkSession.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
     return got
 
 
