@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import bisect
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,10 +54,6 @@ def reconcile(lake: DataFrame, txns: DataFrame) -> DataFrame:
                  F.count_if(F.col("src_day").isNull()).alias("unknown_in_lake")))
 
 
-# Largest export-by-rank lookup table that is broadcast (cells).
-BROADCAST_CELLS = 4_000_000
-
-
 def hourly_schedule(spark: SparkSession, first: dt.datetime, last: dt.datetime,
                     step: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Export times ``first, first + step, ..., last`` with their index."""
@@ -89,51 +86,62 @@ def export_bounds(schedule: DataFrame, markers: DataFrame, name: str) -> DataFra
                     F.col("seen").isNotNull().alias("has_marker")))
 
 
-def rank_table(spark: SparkSession, values: list[dt.datetime], unit: dt.timedelta) -> DataFrame:
-    """Buckets of width ``unit`` over ``[values[0], values[-1]]``: for each,
-    how many values precede it and the values inside it (sorted)."""
+DAY = dt.timedelta(days=1)
+
+
+def rank_table(spark: SparkSession, values: list[dt.datetime]) -> DataFrame:
+    """The days from the first to the last of the sorted values: for each,
+    how many values precede it and the values inside it."""
     first = values[0]
-    n_buckets = int((values[-1] - first) / unit) + 1
     rows, lo = [], 0
-    for b in range(n_buckets):
-        start, end = first + b * unit, first + (b + 1) * unit
-        lo = bisect.bisect_left(values, start, lo)
-        hi = bisect.bisect_left(values, end, lo)
+    for b in range(int((values[-1] - first) / DAY) + 1):
+        hi = bisect.bisect_left(values, first + (b + 1) * DAY, lo)
         rows.append((b, lo, values[lo:hi]))
+        lo = hi
     return spark.createDataFrame(rows, "bucket long, base long, inside array<timestamp_ntz>")
 
 
-def table_size(values: list[dt.datetime], unit: dt.timedelta) -> int:
-    return int((values[-1] - values[0]) / unit) + 1
-
-
 def with_rank(df: DataFrame, col: str, values: list[dt.datetime], name: str) -> DataFrame:
     """Add ``name`` = number of ``values`` at or below ``col``.
 
     Values outside the range of ``values`` are decided by two comparisons;
-    the rest look up their time bucket (hours, or days for a wide span) in a
-    table sized by the span of ``values`` (broadcast while small), and count
-    the few values inside that bucket.
+    the rest look up their day in a table sized by the span of ``values`` and
+    count the few values inside that day.
     """
     m = len(values)
     if m == 0:
         return df.withColumn(name, F.lit(0).cast("long"))
-    span = values[-1] - values[0]
-    unit = dt.timedelta(hours=1) if span <= dt.timedelta(hours=200_000) else dt.timedelta(days=1)
-    table = rank_table(df.sparkSession, values, unit)
+    table = rank_table(df.sparkSession, values)
     lo, hi = F.lit(values[0]).cast("timestamp_ntz"), F.lit(values[-1]).cast("timestamp_ntz")
     c = F.col(col)
-    unit_us = int(unit.total_seconds() * 1_000_000)
-    bucket = F.floor(F.timestamp_diff("MICROSECOND", lo, c) / F.lit(unit_us)).cast("long")
-    inner = (c >= lo) & (c < hi)
-    keyed = df.withColumn("_bucket", F.when(inner, bucket))
-    lookup = F.broadcast(table) if table_size(values, unit) <= BROADCAST_CELLS else table
-    joined = keyed.join(lookup, keyed["_bucket"] == table["bucket"], "left")
+    day_us = int(DAY.total_seconds() * 1_000_000)
+    bucket = F.floor(F.timestamp_diff("MICROSECOND", lo, c) / F.lit(day_us)).cast("long")
+    keyed = df.withColumn("_bucket", F.when((c >= lo) & (c < hi), bucket))
+    joined = keyed.join(table, keyed["_bucket"] == table["bucket"], "left")
     counted = F.col("base") + F.size(F.filter("inside", lambda x: x <= c))
     rank = F.when(c < lo, F.lit(0)).when(c >= hi, F.lit(m)).otherwise(counted)
     return joined.withColumn(name, rank.cast("long")).drop("_bucket", "bucket", "base", "inside")
 
 
+def export_runs(exports: DataFrame, ranks: int) -> DataFrame:
+    """Per bound rank ``j``, the runs of consecutive exports whose own bound
+    has that rank (``r``) or a lower one, in order, as (first, last) pairs.
+
+    A run starts or ends only where the bound crosses the rank, so the table
+    grows with the schedule and not with its square."""
+    order = Window.orderBy("k")
+    both = exports.withColumn("before", F.lag("r", 1, ranks + 1).over(order)).withColumn(
+        "after", F.lead("r", 1, ranks + 1).over(order))
+
+    def edges(beside: str, name: str) -> DataFrame:
+        crossed = both.where(F.col("r") < F.col(beside))
+        return (crossed.select("k", F.explode(F.sequence("r", F.col(beside) - 1)).alias("j"))
+                .groupBy("j").agg(F.sort_array(F.collect_list("k")).alias(name)))
+
+    return edges("before", "first").join(edges("after", "last"), "j").select(
+        "j", F.arrays_zip("first", "last").alias("runs"))
+
+
 def export_coverage(txns: DataFrame, markers: DataFrame, first: dt.datetime,
                     last: dt.datetime, step: dt.timedelta = dt.timedelta(hours=1),
                     name: str = S.MAX_TRANSACTION_TIME) -> DataFrame:
@@ -146,49 +154,28 @@ def export_coverage(txns: DataFrame, markers: DataFrame, first: dt.datetime,
     is at most ``T``.
 
     The bounds of the scheduled exports are resolved first; there is one per
-    export, so everything derived from them is sized by the schedule (744
-    exports for a month of hourly runs), not by the log. ``T`` is reduced to
-    its rank ``j`` among the distinct bounds through a broadcast table of
-    hour buckets (see :func:`with_rank`). A lookup table over all
-    ``(k0, j)`` cells, built by a suffix window per ``j`` over a generated
-    grid, gives the number of including exports and the first of them; its
-    size is fixed by the schedule, and it is broadcast only while small.
-    Each transaction is then one equi-join lookup: no pairs of transactions
-    and exports are formed.
+    export. ``T`` is reduced to its rank ``j`` among the distinct bounds, and
+    for each rank there is a short list of runs of exports that include it
+    (see :func:`export_runs`). A transaction counts the part of these runs
+    from ``k0`` on: no pairs of transactions and exports are formed.
     """
-    spark = txns.sparkSession
-    resolved, values, rank, keyed = _export_cells(txns, markers, first, last, step, name, True)
-    n, m = len(resolved), len(values)
-    exports = spark.createDataFrame(
-        [(r["k"], rank.get(r["bound"], 0)) for r in resolved], "k long, r long")
-    grid = (spark.range(0, n * (m + 1))
-            .select((F.col("id") / F.lit(m + 1)).cast("long").alias("k"),
-                    F.pmod(F.col("id"), F.lit(m + 1)).alias("j")))
-    suffix = (Window.partitionBy("j").orderBy(F.col("k").desc())
-              .rowsBetween(Window.unboundedPreceding, 0))
-    hit = F.col("r") <= F.col("j")
-    table = (grid.join(F.broadcast(exports), "k")
-             .select(F.col("k").alias("k0"), "j",
-                     F.sum(hit.cast("long")).over(suffix).alias("times_exported"),
-                     F.min(F.when(hit, F.col("k"))).over(suffix).alias("first_k")))
+    runs, _, keyed = _export_cells(txns, markers, first, last, step, name, True)
+    k0 = F.col("k0")
+    ahead = keyed.join(runs, "j", "left").withColumn("runs", F.filter("runs", lambda x: x["last"] >= k0))
+    times = F.aggregate("runs", F.lit(0).cast("long"),
+                        lambda n, x: n + x["last"] - F.greatest(x["first"], k0) + 1)
     step_us = int(step.total_seconds() * 1_000_000)
-    first_lit = F.lit(first).cast("timestamp_ntz")
-    # The table has n * (m + 1) cells (554k for a month of hourly exports);
-    # it is broadcast while that stays small, otherwise joined by shuffle,
-    # where adaptive execution splits the hot (k0, j) cells of busy hours.
-    lookup = F.broadcast(table) if n * (m + 1) <= BROADCAST_CELLS else table
-    joined = keyed.join(lookup, ["k0", "j"], "left")
-    first_export = F.timestamp_add("MICROSECOND", (F.col("first_k") * F.lit(step_us)), first_lit)
-    return joined.select("transaction_id", "loaded_at",
-                         F.coalesce(F.col("times_exported"), F.lit(0)).cast("bigint")
-                         .alias("times_exported"),
-                         F.when(F.col("first_k").isNotNull(), first_export).alias("first_export"))
+    first_k = F.greatest(F.get("runs", F.lit(0))["first"], k0)
+    first_export = F.timestamp_add("MICROSECOND", first_k * F.lit(step_us), F.lit(first).cast("timestamp_ntz"))
+    return ahead.select("transaction_id", "loaded_at", F.coalesce(times, F.lit(0)).alias("times_exported"),
+                        F.when(F.size("runs") > 0, first_export).alias("first_export"))
 
 
 def _export_cells(txns: DataFrame, markers: DataFrame, first: dt.datetime, last: dt.datetime,
                   step: dt.timedelta, name: str, dedup: bool):
-    """Shared set-up of the export audits: the resolved schedule, the sorted
-    distinct bounds, and the log keyed by (first export index, bound rank)."""
+    """Shared set-up of the export audits: the runs of exports per bound rank,
+    the schedule with its bounds, and the log keyed by (first export index,
+    bound rank)."""
     spark = txns.sparkSession
     sched = hourly_schedule(spark, first, last, step)
     resolved = export_bounds(sched, markers, name).orderBy("k").collect()
@@ -202,7 +189,10 @@ def _export_cells(txns: DataFrame, markers: DataFrame, first: dt.datetime, last:
     after = F.timestamp_diff("MICROSECOND", first_lit, F.col("loaded_at"))
     k0 = F.when(after <= 0, F.lit(0)).otherwise(F.ceil(after / F.lit(step_us))).cast("long")
     keyed = with_rank(t.withColumn("k0", k0), "transaction_time", values, "j")
-    return resolved, values, rank, keyed
+    exports = spark.createDataFrame(
+        [(r["k"], r["export_time"], r["bound"], rank.get(r["bound"], 0)) for r in resolved],
+        "k long, export_time timestamp_ntz, bound timestamp_ntz, r long")
+    return export_runs(exports.select("k", "r"), len(values)), exports, keyed
 
 
 def export_history(txns: DataFrame, markers: DataFrame, first: dt.datetime, last: dt.datetime,
@@ -212,33 +202,21 @@ def export_history(txns: DataFrame, markers: DataFrame, first: dt.datetime, last
     by then and the rows it appended to the lake (re-sent copies count, as
     the append lake receives them).
 
-    The log is counted per (first export index, bound rank) cell, a table
-    sized by the schedule; a running sum over export index and a suffix sum
-    over bound rank on that grid then give every export's count, so no
-    transaction is paired with an export.
+    The log is counted per (first export index, bound rank). Each count is
+    added where a run of exports that include it starts and taken off after
+    the run's end; a running sum over the schedule gives every export's rows.
     """
-    spark = txns.sparkSession
-    resolved, values, rank, keyed = _export_cells(txns, markers, first, last, step, name, False)
-    n, m = len(resolved), len(values)
+    runs, exports, keyed = _export_cells(txns, markers, first, last, step, name, False)
     counts = keyed.groupBy("k0", "j").agg(F.count(F.lit(1)).alias("c"))
-    grid = (spark.range(0, n * (m + 1))
-            .select((F.col("id") / F.lit(m + 1)).cast("long").alias("k0"),
-                    F.pmod(F.col("id"), F.lit(m + 1)).alias("j")))
-    lookup = F.broadcast(counts) if n * (m + 1) <= BROADCAST_CELLS else counts
-    cells = grid.join(lookup, ["k0", "j"], "left").fillna(0, ["c"])
-    upto = (Window.partitionBy("j").orderBy("k0")
-            .rowsBetween(Window.unboundedPreceding, 0))
-    from_rank = (Window.partitionBy("k0").orderBy(F.col("j").desc())
-                 .rowsBetween(Window.unboundedPreceding, 0))
-    seen_by = cells.withColumn("p", F.sum("c").over(upto))
-    suffix = seen_by.withColumn("s", F.sum("p").over(from_rank))
-    exports = spark.createDataFrame(
-        [(r["k"], r["export_time"], r["bound"], rank.get(r["bound"], 0)) for r in resolved],
-        "k long, export_time timestamp_ntz, bound timestamp_ntz, r long")
-    at_rank = suffix.select(F.col("k0").alias("k"), F.col("j").alias("r"),
-                            F.col("s").alias("rows_appended"))
-    seen = suffix.where(F.col("j") == 0).select(F.col("k0").alias("k"),
-                                                F.col("s").alias("rows_seen"))
-    return (exports.join(at_rank, ["k", "r"]).join(seen, "k")
-            .select("export_time", "bound", F.col("rows_seen").cast("bigint"),
-                    F.col("rows_appended").cast("bigint")))
+    none = F.lit(0).cast("long")
+    held = counts.join(runs, "j").select("k0", "c", F.explode("runs").alias("run")).where(
+        F.col("run.last") >= F.col("k0"))
+    steps = [counts.select(F.col("k0").alias("k"), F.col("c").alias("seen"), none.alias("kept")),
+             held.select(F.greatest("run.first", "k0").alias("k"), none.alias("seen"), F.col("c").alias("kept")),
+             held.select((F.col("run.last") + 1).alias("k"), none.alias("seen"), (-F.col("c")).alias("kept"))]
+    change = reduce(DataFrame.unionByName, steps).groupBy("k").agg(F.sum("seen").alias("seen"),
+                                                                   F.sum("kept").alias("kept"))
+    so_far = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    return (exports.join(change, "k", "left").fillna(0, ["seen", "kept"])
+            .select("export_time", "bound", F.sum("seen").over(so_far).alias("rows_seen"),
+                    F.sum("kept").over(so_far).alias("rows_appended")))
