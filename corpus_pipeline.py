@@ -15,24 +15,37 @@ from cardlake.llm import bpe, decontaminate, language_id, pii, simhash
 from cardlake.session import run_folder
 
 
+KEY = "__row"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a key of their own, also where an id is missing or
+    stands for several texts. Ids come first in its order, missing ones last."""
+    return docs.withColumn(KEY, F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+                                         F.xxhash64("text").alias("text")))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without any language: no text, or not one letter."""
-    found = language_id.identify(docs.select("doc_id", "text"), language_id.learn(docs))
-    rejected = found.where("lang_pred = 'und'").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    found = language_id.identify(rows, language_id.learn(docs), id_col=KEY)
+    rejected = found.where("lang_pred = 'und'").select(KEY).distinct()
+    return rows.join(rejected, KEY, "left_anti").select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the
-    smallest id."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    kept = groups.where("component_id = doc_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(docs.columns)
+    smallest id, and one of repeated rows."""
+    rows = keyed(docs)
+    groups = simhash.near_duplicates(rows, id_col=KEY)
+    kept = groups.where(F.col("component_id") == F.col(KEY)).select(KEY).distinct()
+    return rows.dropDuplicates([KEY]).join(kept, KEY, "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold benchmark items."""
-    return decontaminate.without_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
+    benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
+    return decontaminate.without_leaks(keyed(docs), benchmark, id_col=KEY).select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
