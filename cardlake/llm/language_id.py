@@ -10,14 +10,16 @@ filter's response to a pair of bytes comes from a table.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.blocks import map_blocks
+from cardlake.llm.blocks import BLOCK_CHARS, cut, map_blocks
 
 WINDOW = 512
 WIDTHS = (2, 3, 4)
@@ -178,18 +180,36 @@ def identify(docs: DataFrame, net: Network, *, id_col: str = "doc_id", text_col:
     kind = docs.schema[id_col].dataType.simpleString()
 
     def make():
-        def work(block: dict) -> dict:
-            texts = block["text"]
-            spoken = [i for i, t in enumerate(texts) if net.languages and LETTER.search(t)]
-            names, scores = ["und"] * len(texts), [0.0] * len(texts)
-            if spoken:
-                data, owner = windows([texts[i] for i in spoken])
-                mean = np.zeros((len(spoken), len(net.languages)))
-                np.add.at(mean, owner, net.log_probabilities(data))
-                chance = np.exp(log_softmax(mean / np.bincount(owner)[:, None]))
-                for i, row in zip(spoken, chance, strict=True):
-                    names[i], scores[i] = net.languages[int(row.argmax())], float(row.max())
-            return {"id": block["id"], "lang_pred": names, "score": scores}
-        return work
+        return lambda block: {"id": block["id"], **predict(block["text"], net)}
 
     return map_blocks(rows, f"id {kind}, lang_pred string, score double", make).withColumnRenamed("id", id_col)
+
+
+def with_language(docs: DataFrame, net: Network) -> DataFrame:
+    """The documents that have a language, with the columns they came with.
+
+    Each row is judged where it lies, so no text is moved. Rows whose ``text``
+    is null or has no letter are dropped; all others stay, also where the
+    network has learned no language."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in cut(batch, "text", BLOCK_CHARS):
+                texts = [t or "" for t in block.column("text").to_pylist()]
+                named = predict(texts, net)["lang_pred"] if net.languages else map(LETTER.search, texts)
+                yield block.filter(pa.array([bool(name) and name != "und" for name in named], type=pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def predict(texts: list[str], net: Network) -> dict[str, list]:
+    """``lang_pred`` and ``score`` of each text."""
+    spoken = [i for i, t in enumerate(texts) if net.languages and LETTER.search(t)]
+    names, scores = ["und"] * len(texts), [0.0] * len(texts)
+    if spoken:
+        data, owner = windows([texts[i] for i in spoken])
+        mean = np.zeros((len(spoken), len(net.languages)))
+        np.add.at(mean, owner, net.log_probabilities(data))
+        chance = np.exp(log_softmax(mean / np.bincount(owner)[:, None]))
+        for i, row in zip(spoken, chance, strict=True):
+            names[i], scores[i] = net.languages[int(row.argmax())], float(row.max())
+    return {"lang_pred": names, "score": scores}

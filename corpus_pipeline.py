@@ -27,10 +27,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without any language: no text, or not one letter."""
-    rows = keyed(docs)
-    found = language_id.identify(rows, language_id.learn(docs), id_col=KEY)
-    rejected = found.where("lang_pred = 'und'").select(KEY).distinct()
-    return rows.join(rejected, KEY, "left_anti").select(docs.columns)
+    return language_id.with_language(docs, language_id.learn(docs))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

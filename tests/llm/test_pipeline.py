@@ -53,3 +53,8 @@ def test_stages_take_an_empty_table(spark, root):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in P.STAGES:
         assert stage(spark, docs, root).count() == 0
+
+
+def test_documents_without_labels_stay(spark, root):
+    docs = spark.createDataFrame([row(1, STORY, None), row(2, "1 2", None)], SCHEMA)
+    assert pairs(P.known_language(spark, docs, root)) == [(1, STORY)]
