@@ -9,7 +9,7 @@ returned DataFrame still reach the database as a ``WHERE`` clause.
 
 Inserts go through Spark's JDBC writer in batches, parents before children.
 Updates cannot be expressed by that writer: the changed rows are written in
-parallel to a staging table and applied with one ``MERGE`` statement, so only
+parallel to a staging table and applied with one joined ``UPDATE``, so only
 the statement text passes through the Spark driver, never the rows.
 """
 
@@ -78,16 +78,17 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
     w.mode(mode).save()
 
 
-def merge_statement(table: str, staging: str, keys: list[str], columns: list[str]) -> str:
+def update_statement(table: str, staging: str, keys: list[str], columns: list[str]) -> str:
+    """An update from a staging table, in the syntax of MariaDB and MySQL."""
     on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    sets = ", ".join(f"{c} = s.{c}" for c in columns)
-    return f"MERGE INTO {table} t USING {staging} s ON ({on}) WHEN MATCHED THEN UPDATE SET {sets}"
+    sets = ", ".join(f"t.{c} = s.{c}" for c in columns)
+    return f"UPDATE {table} t JOIN {staging} s ON {on} SET {sets}"
 
 
 def update_jdbc(df: DataFrame, url: str, table: str, keys: list[str], columns: list[str],
                 staging: str, properties: dict[str, str] | None = None) -> None:
     """Apply ``columns`` of ``df`` to the rows of ``table`` matching ``keys``:
-    parallel write to ``staging``, then one set-based ``MERGE``."""
+    parallel write to ``staging``, then one joined ``UPDATE``."""
     write_jdbc(df.select(*keys, *columns), url, staging, properties, mode="overwrite")
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
@@ -97,7 +98,7 @@ def update_jdbc(df: DataFrame, url: str, table: str, keys: list[str], columns: l
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
         stmt = conn.createStatement()
-        stmt.executeUpdate(merge_statement(table, staging, keys, columns))
+        stmt.executeUpdate(update_statement(table, staging, keys, columns))
         stmt.close()
     finally:
         conn.close()

@@ -22,11 +22,11 @@ def test_incremental_export_and_check(spark, scratch):
     assert spark.read.parquet(scratch + "/violations").count() > 0
 
 
-def test_merge_statement_text():
-    from cardlake.sources.jdbc import merge_statement
-    assert merge_statement("Cards", "cards_stage", ["card_id"], ["amount", "last_used_on"]) == (
-        "MERGE INTO Cards t USING cards_stage s ON (t.card_id = s.card_id) "
-        "WHEN MATCHED THEN UPDATE SET amount = s.amount, last_used_on = s.last_used_on")
+def test_update_statement_text():
+    from cardlake.sources.jdbc import update_statement
+    assert update_statement("Cards", "cards_stage", ["card_id"], ["amount", "last_used_on"]) == (
+        "UPDATE Cards t JOIN cards_stage s ON t.card_id = s.card_id "
+        "SET t.amount = s.amount, t.last_used_on = s.last_used_on")
 
 
 def test_stream_balances_job(spark, scratch):
