@@ -3,9 +3,10 @@
 Strict formats (e-mail and IP addresses, card numbers with a valid check
 digit, international phone numbers) are personal data at once. Generous
 generators propose further spans, which may overlap those. Gradient-boosted
-trees, trained on a bounded sample of the corpus, judge them by format and
-context; what the strict formats accept serves as their example. The score
-from which a span counts is calibrated on rows the trees have not seen.
+trees judge them by format and context. They learn from labelled examples of
+loosely written numbers and addresses, and of what only looks like them, set
+between words of the corpus. The score from which a span counts is calibrated
+on examples the trees have not seen.
 
 All of it runs as Spark expressions: the trees become ``CASE WHEN`` branches
 inside the query, so each text is read once and no row changes place.
@@ -20,6 +21,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.llm.pii_examples import examples
+
 # Strict formats. A search may start only where a run of the first class
 # begins or the last match ended, so long runs are read once; possessive
 # repetition keeps long matches off the stack.
@@ -29,13 +32,17 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Generators: anything around an @ or spelled so, and any longer group of digits.
-ADDRESS = r"(?<![^\s<(\"'])[^\s@<(\"']{1,64}(?:@|\x20?[(\[]at[)\]]\x20?)[^\s@]{3,255}"
+ADDRESS = (r"(?<![^\s<(\"'])[^\s@<(\"']{1,64}(?:@|\x20?[(\[]at[)\]]\x20?)[^\s@]{3,255}"
+           r"(?:\x20[(\[]dot[)\]]\x20?[^\s@]{2,63}){0,4}")
 NUMBER = r"(?<![A-Za-z0-9])[+(]?[0-9](?:[\x20().\x2F-]{0,2}[0-9]){6,39}(?![A-Za-z0-9])"
 
-SAMPLE = 20_000  # texts with candidates that the trees learn from
+SAMPLE = 500  # texts whose words surround the examples
 CERTAIN = 0.98  # share of spans above the threshold that must be right
 CONTEXT = 24  # characters before a candidate that the trees look at
-CUES = ("phone", "tel", "call", "fax", "mail", "card", "visa", "account", "ip", "host", "ssn", "iban", "id", "no")
+PERSONAL = r"\b(?:phone|t[eé]l|call|fax|mobil|m[oó]vil|cell|handy|sms|contact|reach|ssn|social|card|visa|amex|iban|account)"
+IMPERSONAL = r"\b(?:order|invoice|isbn|part|serial|version|build|ticket|ref|total|track|id|no|item|pedido|commande|bestell)\b"
+DATE = r"\A(?:(?:19|20)[0-9]{2}[.\x2F-][01]?[0-9]\b|[0-3]?[0-9][.\x2F-][0-3]?[0-9][.\x2F-](?:19|20)[0-9]{2}\b)"
+DOMAIN = r"(?:@|at[)\]]\x20?)[\p{L}\p{N}-]+(?:\x20?[(\[]?(?:\.|dot)[)\]]?\x20?[\p{L}\p{N}-]+)*\x20?[(\[]?(?:\.|dot)[)\]]?\x20?\p{L}{2,}\W*\z"
 
 
 def digits(text: Column) -> Column:
@@ -86,7 +93,9 @@ def features(m: Column) -> list[Column]:
             count("[^A-Za-z]"), F.length(F.regexp_extract(found, r"\A[^0-9]*([0-9]*)", 1)),
             F.length(F.regexp_extract(found, r"([0-9]*)[^0-9]*\z", 1)), found.startswith("+").cast("int"),
             found.contains("@").cast("int"), F.instr(F.reverse(found), "."), before.rlike(r"[=#/_-]\s*\z").cast("int"),
-            *[before.rlike(rf"\b{cue}").cast("int") for cue in CUES]]
+            F.length(F.regexp_extract(found, r"\A[^0-9]*[0-9]+[^0-9]+([0-9]+)", 1)), F.length(F.regexp_replace(found, "[0-9]+", "")),
+            found.rlike(r"\A\(?0").cast("int"), found.rlike(DATE).cast("int"),
+            found.rlike(DOMAIN).cast("int"), before.rlike(PERSONAL).cast("int"), before.rlike(IMPERSONAL).cast("int")]
 
 
 @dataclass
@@ -98,17 +107,21 @@ class Trees:
     weights: list[float]
     threshold: float
 
-    def accept(self, m: Column) -> Column:
-        """Whether a candidate's score reaches the threshold."""
-        values = features(m)
-
-        def walk(node) -> Column:
+    def accepted(self, spans: Column) -> Column:
+        """The candidates whose score reaches the threshold."""
+        def walk(node, values: Column) -> Column:
             if not isinstance(node, tuple):
                 return F.lit(node)
             feature, threshold, left, right = node
-            return F.when(values[feature] <= threshold, walk(left)).otherwise(walk(right))
+            return F.when(values[feature] <= threshold, walk(left, values)).otherwise(walk(right, values))
+
+        def score(values: Column) -> Column:
+            return sum((walk(t, values) * w for t, w in zip(self.trees, self.weights, strict=True)), F.lit(0.0))
 
-        return sum((walk(t) * w for t, w in zip(self.trees, self.weights, strict=True)), F.lit(0.0)) >= self.threshold
+        # Each feature is worked out once, however many branches ask for it.
+        known = F.transform(spans, lambda m: F.struct(
+            m["start"].alias("start"), m["stop"].alias("stop"), F.array(*features(m)).alias("values")))
+        return F.filter(known, lambda m: score(m["values"]) >= self.threshold)
 
 
 def candidates(text: Column) -> Column:
@@ -121,24 +134,22 @@ def overlaps(m: Column, spans: Column) -> Column:
 
 
 def train(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> Trees | None:
-    """Fit the trees to about ``SAMPLE`` texts with digits or an @, picked by
-    a hash of their id. None if the sample has no wrong or no right example."""
-    rows = docs.where(F.col(text_col).rlike(r"@|[0-9][0-9().\x20\x2F-]{5}"))
+    """Fit the trees to labelled examples between words of about ``SAMPLE``
+    texts, picked by a hash of their id. None if there are no documents."""
     total = docs.count()
-    share = F.lit(min(1.0, SAMPLE / max(total, 1)))
-    rows = rows.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_003)) / 1_000_003 < share)
-    text = F.col(text_col)
-    strict = F.concat(*strict_spans(text).values())
-    each = rows.select(F.xxhash64(id_col).alias("row"), strict.alias("strict"), F.explode(candidates(text)).alias("m"))
-    table = each.select("row", overlaps(F.col("m"), F.col("strict")).cast("double").alias("label"),
-                        array_to_vector(F.array(*[f.cast("double") for f in features(F.col("m"))])).alias("features"))
-    table = table.coalesce(8).persist()
+    if not total:
+        return None
+    place = F.pmod(F.xxhash64(id_col), F.lit(1_000_003)) / 1_000_003
+    near = docs.where(place < min(1.0, SAMPLE / total)).select(F.left(F.coalesce(text_col, F.lit("")), F.lit(1000)))
+    # Words with digits or an @ could be candidates themselves, without a label.
+    words = sorted({w for r in near.limit(2 * SAMPLE).collect() for w in r[0].split() if w.isalpha() and len(w) < 30})
+    made = docs.sparkSession.createDataFrame(examples(words), "row int, text string, label double")
+    each = made.select("row", "label", F.explode(candidates(F.col("text"))).alias("m"))
+    table = each.select("row", "label", array_to_vector(F.array(*[f.cast("double") for f in features(F.col("m"))])).alias("features"))
+    table = table.coalesce(2).persist()
     try:
         seen = F.pmod("row", F.lit(4)) > 0
-        classes = {r[0] for r in table.where(seen).select("label").distinct().collect()}
-        if len(classes) < 2:
-            return None
-        model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, checkpointInterval=-1).fit(table.where(seen))
+        model = GBTClassifier(maxIter=16, maxDepth=4, seed=1, checkpointInterval=-1).fit(table.where(seen))
         scored = model.transform(table.where(~seen)).select(
             F.round(vector_to_array("rawPrediction")[1], 3).alias("score"), "label")
         levels = scored.groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("all")).collect()
@@ -146,7 +157,8 @@ def train(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") ->
         table.unpersist()
     right = every = 0
     threshold = float("inf")
-    for level in sorted(levels, reverse=True):
+    # Below 0 a span is more likely wrong than right.
+    for level in sorted((r for r in levels if r.score >= 0), reverse=True):
         right, every = right + level.right, every + level["all"]
         if right >= CERTAIN * every:
             threshold = level.score
@@ -182,8 +194,8 @@ def with_spans(docs: DataFrame, trees: Trees | None, *, text_col: str = "text",
     strict = F.concat(*[named(F.col(c), kind) for c, kind in zip(own, KINDS, strict=True)])
     if trees is None:
         return found.withColumn(name, strict).drop(*own)
-    found = found.withColumn("__strict", strict).withColumn("__more", F.filter(candidates(text), trees.accept))
-    doubtful = F.filter("__more", lambda m: ~overlaps(m, F.col("__strict")))
+    found = found.withColumn("__strict", strict).withColumn("__more", candidates(text))
+    doubtful = trees.accepted(F.filter("__more", lambda m: ~overlaps(m, F.col("__strict"))))
     # The generators may propose a place twice.
     doubtful = F.array_sort(F.array_distinct(named(doubtful, "doubtful")))
     return found.withColumn(name, F.concat("__strict", doubtful)).drop(*own, "__strict", "__more")

@@ -157,6 +157,17 @@ def test_personal_data(spark):
     assert pii.train(rows.limit(0)) is None
 
 
+def test_loosely_written_personal_data(spark):
+    # Made-up addresses and numbers.
+    texts = {"call 555-123-4567 now": "call [DOUBTFUL] now", "write to jane [at] example.org today": "write to [DOUBTFUL] today",
+             "my ssn is 123-45-6789 here": "my ssn is [DOUBTFUL] here", "jane (at) example (dot) com": "[DOUBTFUL]",
+             "reach me at 030 1234567": "reach me at [DOUBTFUL]", "jane@example.org or (555) 123-4567": "[EMAIL] or [DOUBTFUL]"}
+    texts |= {t: t for t in ("order 1234567890 left", "on 2024-01-15 10:30 it rained", "ISBN 978-3-16-148410-0", "take 2@$3.50 then")}
+    rows = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    found = pii.with_spans(rows, pii.train(rows))
+    assert {r[0]: r[1] for r in found.select("text", pii.redacted(F.col("text"), F.col("spans"))).collect()} == texts
+
+
 def test_language_of_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
