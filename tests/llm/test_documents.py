@@ -112,6 +112,13 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert decontaminate.find_leaks(table, bench.limit(0)).count() == 0
 
 
+def test_short_items_are_found_in_long_texts(spark):
+    items = [(n, words(n, 200 + n)) for n in range(3, 16)]
+    docs = [(n, f"{words(101 + n, 300 + n)} {text} {words(90, 400 + n)}") for n, text in items] + [(0, words(500, 7))]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id int, text string"))
+    assert sorted((r.doc_id, r.item_id, r.similarity) for r in found.collect()) == [(n, n, 1.0) for n, _ in items]
+
+
 def test_common_subsequence():
     assert decontaminate.common(list(b"abcbdab"), list(b"bdcaba")) == 4
     assert decontaminate.common([], [1]) == decontaminate.common([1], []) == 0
