@@ -119,6 +119,17 @@ def test_short_items_are_found_in_long_texts(spark):
     assert sorted((r.doc_id, r.item_id, r.similarity) for r in found.collect()) == [(n, n, 1.0) for n, _ in items]
 
 
+def test_items_reworded_in_many_places_are_found(spark):
+    items, docs = [(n, words(24 + n, 500 + n)) for n in range(40)], []
+    for n, text in items:
+        copy, draw = text.split(), random.Random(n)
+        for k in draw.sample(range(len(copy)), len(copy) // 4):
+            copy[k] = f"other{k}"
+        docs.append((n, f"{words(61 + n, 600 + n)} {' '.join(copy)} {words(50, 700 + n)}"))
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id int, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(n, n) for n, _ in items]
+
+
 def test_common_subsequence():
     assert decontaminate.common(list(b"abcbdab"), list(b"bdcaba")) == 4
     assert decontaminate.common([], [1]) == decontaminate.common([1], []) == 0
