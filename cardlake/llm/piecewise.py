@@ -10,6 +10,8 @@ how much of the texts is alike.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,7 +24,7 @@ from cardlake.llm.blocks import cut
 ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", dtype=np.uint8)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd, with well-spread bits
 CHUNKS = 64  # about as many chunks, or half as many, in a text of any length
-MOST_CHUNKS = 4 * CHUNKS  # repetitive texts may have triggers everywhere
+SHORTEST = 4  # a chunk has at least this part of the average, as repetitive texts may have triggers everywhere
 
 
 def rolling(data: bytes) -> np.ndarray:
@@ -42,8 +44,10 @@ def rolling(data: bytes) -> np.ndarray:
 def signature(hashes: np.ndarray, block: int) -> str:
     """A character for each chunk; chunks are ``block`` bytes on average."""
     ends = np.flatnonzero(hashes >> np.uint64(40) & np.uint64(block - 1) == block - 1)
-    starts = np.concatenate([[0], ends + 1])[:MOST_CHUNKS]  # the last one takes the rest
-    sums = np.add.reduceat(hashes, starts[starts < len(hashes)])
+    ends, starts, k = ends.tolist(), [0], 0
+    while (k := bisect_left(ends, starts[-1] + block // SHORTEST - 1, k)) < len(ends) and ends[k] + 1 < len(hashes):
+        starts.append(ends[k] + 1)
+    sums = np.add.reduceat(hashes, starts)
     return ALPHABET[(sums * FACTOR) >> np.uint64(58)].tobytes().decode()
 
 

@@ -160,6 +160,16 @@ def test_fingerprints_tell_how_much_is_alike(spark):
     assert 0.35 < half < 0.7 and other < 0.2
 
 
+def test_half_of_a_repeated_line_is_half_alike(spark):
+    # Only some lines hold a place where a chunk may end.
+    logs = (f"entry {i} was written to the log\n" * 4000 for i in range(3000, 9000))
+    a = next(t for t in logs if len(piecewise.fingerprint(t).split(":")[1]) > 30)
+    half = len(a) // 2
+    b = a[:half] + words(half // 4, 3)[:half]
+    table = spark.createDataFrame([(piecewise.fingerprint(a), piecewise.fingerprint(t)) for t in (b, b[half:] + b[:half])], "a string, b string")
+    assert all(0.35 < r[0] < 0.7 for r in table.select(piecewise.likeness(F.col("a"), F.col("b"))).collect())
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     texts = ["a@b.c+d@e.f x@y", "1.2.3.4.5.6.7.8 999.1.1.1 01.02.3.255", "𝒳 4111 1111 1111 1111, 4111-1111-1111-1112",
