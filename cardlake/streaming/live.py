@@ -2,6 +2,7 @@
 
 Each transaction goes to the lake at its first arrival. It is posted to its
 card, or listed as refused with the reason, judged at its own commit time.
+The balances of the cards follow from what was posted.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import types as T
 from cardlake import schemas as S
 from cardlake.functions.time import day_string
 from cardlake.operators.ledger import (AMBIGUOUS_CARD, EXPIRED_CARD, NULL_VALUE, UNKNOWN_CARD, card_index, money)
-from cardlake.streaming.sinks import BATCH_COL, read_batches, run_to_end, write_batch
+from cardlake.streaming.jobs import posted_balances
+from cardlake.streaming.sinks import BATCH_COL, latest_per_key, read_batches, run_to_end, write_batch
 
 RECEIVED = T.StructType([*S.TRANSACTIONS.fields, T.StructField("loaded_at", T.TimestampNTZType()),
                          T.StructField(S.TXN_DAY, T.StringType())])
@@ -23,13 +25,15 @@ REFUSED = T.StructType([T.StructField("transaction_id", T.StringType()), T.Struc
 
 
 def prepare_cards(cards: DataFrame, path: str) -> None:
-    """Write the card numbers that the job looks up, once per run."""
+    """Write the card numbers that the job looks up and, beside them, the
+    opening balances, once per run."""
     ids = cards.groupBy("card_no").agg(F.max("card_id").alias("card_id"))
     card_index(cards).join(ids, "card_no").write.parquet(path)
+    cards.select("card_id", money("amount").alias("opening")).write.parquet(f"{path}_opening")
 
 
 def live_ledger(txns: DataFrame, cards_path: str, root: str, checkpoint: str) -> None:
-    """Read what arrived since the last start, then stop.
+    """Read what arrived since the last start, write the balances, then stop.
 
     A micro-batch is first written to the lake and read back from there, as a
     plain table whose joins adaptive execution can split where a card is busy.
@@ -56,6 +60,16 @@ def live_ledger(txns: DataFrame, cards_path: str, root: str, checkpoint: str) ->
 
     run_to_end(txns.dropDuplicates(["transaction_id"]).writeStream.foreachBatch(enter)
                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    postings = read_batches(spark, f"{root}/posted", POSTED)
+    last = postings.agg(F.max(BATCH_COL)).first()[0]
+    if last is not None:
+        balances = posted_balances(postings, spark.read.parquet(f"{cards_path}_opening"))
+        write_batch(balances, f"{root}/balances", last)
+
+
+def card_balances(spark: SparkSession, root: str) -> DataFrame:
+    """The current balance of every card that received any transaction."""
+    return latest_per_key(read_batches(spark, f"{root}/balances", S.BALANCES), ["card_id"])
 
 
 def ledger_days(spark: SparkSession, root: str) -> DataFrame:

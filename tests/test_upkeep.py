@@ -168,6 +168,10 @@ def test_live_job_stopped_between_writes(spark, scratch, monkeypatch):
     got = {r[0]: tuple(r)[1:] for r in live.ledger_days(spark, scratch).collect()}
     # Card B expires just when its transaction is committed, t4 has no value, and nobody has card Z.
     assert got == {"2024-01-30": (1, 0, 1, 0), "2024-01-31": (3, 2, 1, -140), "2024-02-01": (1, 0, 1, 0)}
+    opening = {r["card_id"]: r["amount"] for r in tables.read_cards_source(spark, root).collect()}
+    balances = live.card_balances(spark, scratch).collect()
+    assert sum(r["n_posted"] for r in balances) == 2
+    assert sum(float(r["amount"]) - float(opening[r["card_id"]]) for r in balances) == -140
 
 
 def test_scheduled_runs_continue_from_each_other(spark, scratch):
