@@ -53,8 +53,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The token ids of every document, packed as 32-bit integers."""
-    return bpe.encode(docs)
+    """The token ids of every document, packed as 32-bit integers, and the
+    text decoded back from them."""
+    return bpe.encode(docs, decoded=True)
 
 
 STAGES = [

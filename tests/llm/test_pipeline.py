@@ -47,6 +47,7 @@ def test_stages_judge_every_row_by_itself(spark, root):
     assert [t.endswith("write to [EMAIL] today") for i, t in pairs(private) if i == 6] == [True]
     coded = P.token_ids(spark, private, root).collect()
     assert len(coded) == 4 and all(r["n_tokens"] > 0 for r in coded)
+    assert sorted(r["decoded"] for r in coded) == sorted(t for _, t in pairs(private))
 
 
 def test_stages_take_an_empty_table(spark, root):
