@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import bpe, decontaminate, language_id, pii, secrets, simhash, token_counts, urls
+from cardlake.llm import (bpe, collocations, decontaminate, exact_dedup, language_id, pii, secrets, simhash,
+                          token_counts, urls)
 from cardlake.session import run_folder
 
 URL_RULES = (
@@ -86,3 +87,14 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     net = language_id.learn(docs, ~held_out)
     return language_id.identify(docs, net).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the one of equal text that stays."""
+    docs = read(spark, root, "documents").withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    return exact_dedup.mark_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.collocations(read(spark, root, "documents"), least=100, most=2000)
