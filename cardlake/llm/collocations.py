@@ -163,20 +163,20 @@ def count_pairs(batches: Iterator[pa.RecordBatch], words: np.ndarray) -> Iterato
         yield from pa.table({"key": keys, "n": n}).to_batches()
 
 
-def count_phrases(batches: Iterator[pa.RecordBatch], pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Phrases of two words and more in which every pair is frequent."""
+def count_runs(batches: Iterator[pa.RecordBatch], pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """From every word on, as many words as are linked by frequent pairs, up to
+    ``LONGEST``. The frequent phrases are the beginnings of these runs."""
     for block in blocks(batches):
         grams = Grams(block)
         often = key_filter.test(pairs, grams.pairs().view(np.int64)) & (grams.left > 1)
         starts = np.flatnonzero(grams.own & often)
         names = grams.langs[starts] * len(grams.words) + grams.codes[starts]
         for length in range(2, LONGEST + 1):
-            if length > 2:
-                going = (grams.left[starts] >= length) & often[np.minimum(starts + length - 2, len(often) - 1)]
-                starts, names = starts[going], names[going]
             # Numbered anew each time, so that a name and a word always fit 64 bits.
             names = np.unique(names, return_inverse=True)[1] * len(grams.words) + grams.codes[starts + length - 1]
-            yield from grams.count(names, starts, length).to_batches()
+            going = often[starts + length - 1] if length < LONGEST else np.zeros(len(starts), bool)
+            yield from grams.count(names[~going], starts[~going], length).to_batches()
+            starts, names = starts[going], names[going]
 
 
 COUNTS = "lang string, phrase string, length int, key long, n long"
@@ -201,7 +201,10 @@ def frequent_phrases(docs: DataFrame, least: int, lang_col: str = "lang",
     pairs = dictionary.mapInArrow(lambda b: count_pairs(b, often), "key long, n long")
     pairs = pairs.groupBy("key").agg(F.sum("n").alias("n"))
     linked = key_filter.as_array(key_filter.build(pairs.where(F.col("n") >= least), "key"))
-    (dictionary.mapInArrow(lambda b: count_phrases(b, linked), COUNTS).groupBy("lang", "phrase", "length")
+    runs = dictionary.mapInArrow(lambda b: count_runs(b, linked), COUNTS).groupBy("lang", "phrase", "length")
+    runs = runs.agg(F.sum("n").alias("n")).select(
+        "lang", F.split("phrase", " ").alias("run"), F.explode(F.sequence(F.lit(2), "length")).alias("length"), "n")
+    (runs.groupBy("lang", F.array_join(F.slice("run", 1, F.col("length")), " ").alias("phrase"), "length")
      .agg(F.sum("n").alias("n")).where(F.col("n") >= least).write.parquet(f"{folder}/phrases"))
     found = spark.read.parquet(f"{folder}/phrases").union(
         words.where(F.col("n") >= least).select("lang", "phrase", "length", "n"))
