@@ -31,7 +31,7 @@ from cardlake.session import run_folder
 OVERLAP = 4
 LONGEST = OVERLAP + 1  # words in a phrase
 SPACING = 16
-BLOCK_BYTES = 8_000_000  # of text that a task works on at once
+BLOCK_BYTES = 16_000_000  # of text that a task works on at once
 ROWS_AT_ONCE = 100  # documents or chunks, between two looks at that size
 BREAK = "\n"
 BREAKS = "[.,;:!?\n\x0b\x0c\r]"
