@@ -36,7 +36,7 @@ def _bound(mark: dt.datetime | None, lookback: dt.timedelta) -> dt.datetime | No
     return None if mark is None else floor_day_value(mark - lookback)
 
 
-def incremental_export(selected_since, time_col: str, day_col: str, schema, spark, lake_path: str,
+def incremental_export(selected_since, time_col: str, day_col: str, spark, lake_path: str,
                        state_path: str, lookback: dt.timedelta = dt.timedelta(days=1),
                        written_at: dt.datetime | None = None,
                        start: dt.datetime | None = None) -> dt.datetime | None:
@@ -51,7 +51,7 @@ def incremental_export(selected_since, time_col: str, day_col: str, schema, spar
     mark, run_id, entry_id = marker_state(marks, HIGH_WATER_MARK)
     bound = _bound(mark, lookback) if mark is not None else floor_day_value(start)
     first_day = None if bound is None else bound.strftime("%Y-%m-%d")
-    seen = replace_days(selected_since(bound), lake_path, day_col, schema, first_day,
+    seen = replace_days(selected_since(bound), lake_path, day_col, first_day,
                         sort_cols=[time_col], measures={"mx": F.max(time_col)})["mx"]
     if seen is None:
         return mark
@@ -70,7 +70,7 @@ def incremental_export_transactions(txns: DataFrame, lake_path: str, state_path:
     def rows(bound):
         t = since(txns, "transaction_time", bound)
         return with_transaction_day(conform_transactions(distinct_transactions(t, S.TXN_COLUMNS)))
-    return incremental_export(rows, "transaction_time", S.TXN_DAY, S.TRANSACTIONS_LAKE, txns.sparkSession,
+    return incremental_export(rows, "transaction_time", S.TXN_DAY, txns.sparkSession,
                               lake_path, state_path, lookback, written_at, start)
 
 
@@ -80,7 +80,7 @@ def incremental_export_cards(cards: DataFrame, lake_path: str, state_path: str,
     """One run of the rerunnable card export by creation day."""
     def rows(bound):
         return with_card_day(conform_cards(since(cards, "created_on", bound)))
-    return incremental_export(rows, "created_on", S.CARD_DAY, S.CARDS_LAKE, cards.sparkSession,
+    return incremental_export(rows, "created_on", S.CARD_DAY, cards.sparkSession,
                               lake_path, state_path, lookback, written_at)
 
 
@@ -91,5 +91,5 @@ def backfill_transactions(txns: DataFrame, lake_path: str, first_day: str, last_
     partitions outside the range are left exactly as they were."""
     t = between_days(txns, "transaction_time", first_day, last_day)
     rows = with_transaction_day(conform_transactions(distinct_transactions(t, S.TXN_COLUMNS)))
-    replace_days(rows, lake_path, S.TXN_DAY, S.TRANSACTIONS_LAKE, first_day, last_day,
+    replace_days(rows, lake_path, S.TXN_DAY, first_day, last_day,
                  sort_cols=["transaction_time"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,80 +10,74 @@ from pyspark.sql import types as T
 
 from cardlake import schemas as S
 from cardlake.operators.transforms import with_card_day
-from cardlake.sources.lake import path_exists, read_lake, refuse_streamed, replace_held_days
+from cardlake.sources.current import WRITE_COL
+from cardlake.sources.lake import held_folders, read_lake, refuse_streamed, replace_held_days, write_folders
 from cardlake.sources.tables import conform_cards
 
 FILE_BYTES = 128 * 2**20  # size that merged files aim at
 
-COMPACTIONS = T.StructType([
-    T.StructField("run", T.StringType()), T.StructField("step", T.StringType()),
-    T.StructField("day", T.StringType()), T.StructField("files", T.LongType()),
-    T.StructField("bytes", T.LongType())])
-PREPARED, DONE = "prepared", "done"
+MERGED = "merged"
 
 
 def day_files(spark: SparkSession, path: str, day_col: str) -> DataFrame:
-    """Data files and bytes per day folder; lists the files without reading them."""
+    """Data files and bytes of each day; lists the files without reading them."""
+    paths = [f.path(path, day_col) for f in held_folders(spark, path)]
+    if not paths:
+        return spark.createDataFrame([], "day string, files bigint, bytes bigint")
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-             .option("basePath", path).load(path))
+             .option("basePath", path).load(paths))
     return (files.groupBy(F.col(day_col).cast("string").alias("day"))
             .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")))
 
 
-def _history(spark: SparkSession, state: str) -> DataFrame:
-    if not path_exists(spark, f"{state}/log"):
-        return spark.createDataFrame([], COMPACTIONS)
-    return spark.read.schema(COMPACTIONS).parquet(f"{state}/log")
-
-
-def _record(days: DataFrame, state: str, run: str, step: str) -> None:
-    (days.select(F.lit(run).alias("run"), F.lit(step).alias("step"), "day", "files", "bytes")
-     .coalesce(1).write.mode("append").parquet(f"{state}/log"))
-
-
-def _merged(rows: DataFrame, day_col: str, days: DataFrame) -> DataFrame:
-    """The rows of these days, with one task for each file to be written."""
-    wanted = days.select(F.col("day").alias(day_col),
-                         F.ceil(F.col("bytes") / F.lit(FILE_BYTES)).alias("_files"))
-    piece = F.pmod(F.xxhash64(*[c for c in rows.columns if c != day_col]), F.col("_files"))
-    return (rows.join(F.broadcast(wanted), day_col).withColumn("_piece", piece)
-            .repartition(day_col, "_piece").select(*rows.columns))
-
-
-def _take_over(spark: SparkSession, path: str, day_col: str, schema: T.StructType, state: str, run: str) -> None:
-    """Put a run's merged days in the place of the lake's."""
-    days = _history(spark, state).where((F.col("run") == run) & (F.col("step") == PREPARED))
-    merged = read_lake(spark, f"{state}/{run}", schema, day_col)
-    (_merged(merged, day_col, days).write.partitionBy(day_col).mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").parquet(path))
-    _record(day_files(spark, path, day_col).join(days.select("day"), "day", "left_semi"), state, run, DONE)
-
-
-def compact_lake(spark: SparkSession, path: str, day_col: str, schema: T.StructType, state: str) -> None:
-    """Merge the files of each day into as few as ``FILE_BYTES`` allows.
-
-    The merged days are first written beside the lake, into the ``state``
-    folder, and then take the place of the old ones. If a run is stopped in
-    between, the next one completes it from that copy; nothing may be appended
-    to the lake before that. Days with one file, and days that are as a
-    compaction left them, are not touched.
+def _one_task_per_file(rows: DataFrame, day_col: str, time_col: str, files: dict[str | None, int]) -> DataFrame:
+    """Deal rows out so that each day is in as many tasks as it gets files,
+    cut at points in time that leave equal parts."""
+    columns, first, numbers = rows.columns, 0, []
+    for day, n in files.items():
+        numbers.append((day, first, n))
+        first += n
+    plan = rows.sparkSession.createDataFrame(numbers, "_day string, _first int, _files int")
+    large = [day for day, n in files.items() if n > 1]
+    if large:
+        most = max(files.values())
+        parts = F.percentile_approx(F.col(time_col).cast("timestamp"), [k / most for k in range(1, most)], 10_000)
+        cuts = rows.where(F.col(day_col).isin(large)).groupBy(F.col(day_col).alias("_day")).agg(parts.alias("_cuts"))
+        plan = plan.join(cuts, "_day", "left")
+    else:
+        plan = plan.withColumn("_cuts", F.lit(None).cast("array<timestamp>"))
+    before = F.size(F.filter("_cuts", lambda c: c <= F.col(time_col).cast("timestamp")))
+    part = F.when(F.col("_files") > 1, F.floor(before * F.col("_files") / (F.size("_cuts") + 1))).otherwise(0)
+    dealt = rows.join(F.broadcast(plan), F.col(day_col).eqNullSafe(F.col("_day")))
+    return dealt.repartitionById(first, (F.col("_first") + part).cast("int")).select(*columns)
+
+
+def compact_lake(spark: SparkSession, path: str, day_col: str, schema: T.StructType, time_col: str,
+                 file_bytes: int = FILE_BYTES) -> None:
+    """Merge the files of each day into as few as ``file_bytes`` allows, cut
+    and sorted by time, so that reads of a time range still skip most of a day.
+
+    The merged files take the place of those they were made from, all at once.
+    Rows appended during a run or after a stopped one are not among these and
+    stay. Days with one file, and days as a compaction left them, are not
+    touched.
     """
     refuse_streamed(spark, path)
-    runs = _history(spark, state).groupBy("run").agg(F.count_if(F.col("step") == DONE).alias("done"))
-    for row in runs.where("done = 0").collect():
-        _take_over(spark, path, day_col, schema, state, row["run"])
-    left = _history(spark, state).where(F.col("step") == DONE).select("day", "files", "bytes")
-    fewest = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(FILE_BYTES)))
-    found = (day_files(spark, path, day_col).where(F.col("files") > fewest)
-             .join(left, ["day", "files", "bytes"], "left_anti").select("day", "files", "bytes").collect())
+    folders: dict[str | None, set] = {}
+    for f in held_folders(spark, path):
+        folders.setdefault(f.part, set()).add(f)
+    settled = [day for day, own in folders.items() if {f.kind for f in own} == {MERGED} and len(own) == 1]
+    found = [r for r in day_files(spark, path, day_col).where("files > 1").collect() if r["day"] not in settled]
     if not found:
         return
-    days = spark.createDataFrame(found, "day string, files bigint, bytes bigint")
-    run = f"run-{uuid.uuid4().hex}"
-    rows = read_lake(spark, path, schema, day_col)
-    _merged(rows, day_col, days).write.partitionBy(day_col).parquet(f"{state}/{run}")
-    _record(days, state, run, PREPARED)
-    _take_over(spark, path, day_col, schema, state, run)
+    days = [r["day"] for r in found]
+    replaced = {f for day in days for f in folders[day]}
+    columns = T.StructType([*schema, T.StructField(WRITE_COL, T.StringType())])
+    rows = (spark.read.schema(columns).option("basePath", path).parquet(*[f.path(path, day_col) for f in replaced])
+            .select(*schema.fieldNames()))
+    files = {r["day"]: min(r["files"], math.ceil(r["bytes"] / file_bytes)) for r in found}
+    write_folders(_one_task_per_file(rows, day_col, time_col, files), path, day_col, MERGED, lambda _: replaced,
+                  [time_col], rebalance=False)
 
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -116,5 +110,5 @@ def refresh_card_lake(cards: DataFrame, path: str, report: str) -> DataFrame:
     days = {r[0] for r in touched.collect()}
     if days:
         rows = judged.where(F.col(S.CARD_DAY).isin(sorted(days))).select(*columns)
-        replace_held_days(rows, path, S.CARD_DAY, S.CARDS_LAKE, days, sort_cols=["created_on"])
+        replace_held_days(rows, path, S.CARD_DAY, days, sort_cols=["created_on"])
     return judged.drop("was_on")

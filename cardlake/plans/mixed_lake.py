@@ -55,7 +55,7 @@ def rebuild_days(txns: DataFrame, root: str, first_day: str, last_day: str) -> N
     seen = between_days(txns, "transaction_time", first_day, last_day).where(
         F.col("loaded_at") <= ts_literal(complete_to))
     replace_days(_lake_rows(distinct_transactions(seen, S.TXNS_SOURCE.fieldNames())), f"{root}/{BACKFILL}",
-                 S.TXN_DAY, ROWS, first_day, last_day, sort_cols=["transaction_time"])
+                 S.TXN_DAY, first_day, last_day, sort_cols=["transaction_time"])
     first, last = dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day)
     days = [((first + dt.timedelta(days=i)).isoformat(), complete_to) for i in range((last - first).days + 1)]
     spark.createDataFrame(days, REBUILT).coalesce(1).write.mode("append").parquet(f"{root}/rebuilt")

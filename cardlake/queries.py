@@ -632,7 +632,7 @@ def compact_transaction_lake(spark: SparkSession, root: str) -> DataFrame:
         lake.write_lake(transforms.with_transaction_day(conform_transactions(day)), path, S.TXN_DAY,
                         lake.APPEND, ["transaction_time"])
     maintenance.day_files(spark, path, S.TXN_DAY).write.parquet(base + "/before")
-    maintenance.compact_lake(spark, path, S.TXN_DAY, S.TRANSACTIONS_LAKE, base + "/state")
+    maintenance.compact_lake(spark, path, S.TXN_DAY, S.TRANSACTIONS_LAKE, "transaction_time")
     totals = audit.daily_net_value(lake.read_lake(spark, path, S.TRANSACTIONS_LAKE, S.TXN_DAY))
     before = spark.read.parquet(base + "/before").select(F.col("day").alias(S.TXN_DAY),
                                                          F.col("files").alias("files_before"))

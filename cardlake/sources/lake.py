@@ -2,9 +2,12 @@
 
 Two write modes:
 
-* ``append`` adds files; writing the same rows twice keeps both copies.
-* ``replace`` rewrites only the day folders present in the new rows
-  (dynamic partition overwrite); every other day stays as it was.
+* ``append`` adds rows; writing the same rows twice keeps both copies.
+* ``replace`` puts the new rows in the place of the days they are in; every
+  other day stays as it was.
+
+Either takes effect as a whole when it is done (see ``current``), and neither
+touches what another write appends meanwhile.
 
 Before writing, rows are rebalanced on the day column so each day is written
 by a few tasks and adaptive execution can split a very large day into
@@ -13,8 +16,8 @@ Rows are sorted by the given columns within each day so Parquet row-group
 statistics stay tight for later time-range reads.
 
 Reads always use an explicit schema, with the day column as text, so an
-empty lake still has a schema and days read back as the same strings. A day
-range becomes a partition filter: only those day folders are listed.
+empty lake still has a schema and days read back as the same strings. Only the
+folders of the days that are asked for are listed.
 
 A folder belongs to batches or to a stream, never to both: once a stream has
 written to a folder, Spark reads only the files in the stream's own list.
@@ -28,6 +31,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardlake.sources import current
+
 APPEND = "append"
 REPLACE = "replace"
 # Where Spark's streaming file sink keeps the list of its files.
@@ -45,18 +50,28 @@ def write_lake(df: DataFrame, path: str, day_col: str, mode: str = APPEND,
     returned by name, also when there are no rows."""
     if mode not in (APPEND, REPLACE):
         raise ValueError(f"unknown lake write mode {mode!r}")
-    refuse_streamed(df.sparkSession, path)
-    out = df.hint("rebalance", day_col) if rebalance else df
-    out = out.sortWithinPartitions(day_col, *(sort_cols or []))
+    spark = df.sparkSession
+    replaced = held_folders(spark, path) if mode == REPLACE else set()
+    return write_folders(df, path, day_col, mode, lambda days: {f for f in replaced if f.part in days}, sort_cols,
+                  rebalance, measures)
+
+
+def write_folders(df: DataFrame, path: str, day_col: str, kind: str, replaced, sort_cols: list[str] | None = None,
+           rebalance: bool = True, measures: dict[str, Column] | None = None) -> dict:
+    """Write rows and make them count in place of ``replaced(days written)``."""
+    spark = df.sparkSession
+    prepare(spark, path)
+    write = current.new_write()
+    out = (df.hint("rebalance", day_col) if rebalance else df).withColumn(current.WRITE_COL, F.lit(write))
+    out = out.sortWithinPartitions(day_col, current.WRITE_COL, *(sort_cols or []))
     seen = Observation(f"lake_{uuid.uuid4().hex}")
-    if measures:
-        out = out.observe(seen, *[c.alias(name) for name, c in measures.items()])
-    writer = out.write.partitionBy(day_col).format("parquet")
-    if mode == APPEND:
-        writer.mode("append").save(path)
-    else:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
-    return seen.get if measures else {}
+    out = out.observe(seen, days_written(day_col).alias("_days"), F.count_if(F.col(day_col).isNull()).alias("_undated"),
+                      *[c.alias(name) for name, c in (measures or {}).items()])
+    out.write.partitionBy(day_col, current.WRITE_COL).mode("append").parquet(path)
+    got = seen.get
+    days = [*(got["_days"] or []), *([None] if got["_undated"] else [])]
+    current.take_effect(spark, path, write, kind, days, replaced(set(days)))
+    return got
 
 
 def days_written(day_col: str) -> Column:
@@ -64,30 +79,42 @@ def days_written(day_col: str) -> Column:
     return F.collect_set(day_col)
 
 
-def replace_days(df: DataFrame, path: str, day_col: str, schema: T.StructType,
-                 first_day: str | None = None, last_day: str | None = None,
-                 sort_cols: list[str] | None = None,
-                 measures: dict[str, Column] | None = None) -> dict:
-    """Make the lake's days in a range hold exactly these rows.
+def prepare(spark: SparkSession, path: str) -> None:
+    """Begin the lake's list of folders, before anything else is written."""
+    refuse_streamed(spark, path)
+    if not path_exists(spark, f"{path}/{current.LIST}"):
+        if path_exists(spark, path):
+            raise ValueError(f"{path} holds files that no list names; copy them to a new lake with copy_lake")
+        spark.createDataFrame([], current.SCHEMA).write.parquet(f"{path}/{current.LIST}")
+
 
-    Days with rows are replaced whole; days of the range that the lake holds
-    and the rows lack are overwritten with an empty file. Days outside the
+def held_folders(spark: SparkSession, path: str, first_day: str | None = None,
+                 last_day: str | None = None) -> set[current.Folder]:
+    """The folders that count, of a range of days or of all."""
+    if not path_exists(spark, f"{path}/{current.LIST}"):
+        return set()
+    ranged = first_day is not None or last_day is not None
+    return {f for f in current.folders(spark, path)
+            if (not ranged if f.part is None else (first_day or "") <= f.part <= (last_day or f.part))}
+
+
+def replace_days(df: DataFrame, path: str, day_col: str, first_day: str | None = None, last_day: str | None = None,
+                 sort_cols: list[str] | None = None, measures: dict[str, Column] | None = None) -> dict:
+    """Make the lake's days in a range hold exactly these rows: days with rows
+    are replaced, and days that the rows lack become empty. Days outside the
     range stay as they were."""
-    held = {r[0] for r in read_lake(df.sparkSession, path, schema, day_col, first_day, last_day)
-            .select(day_col).distinct().collect()}
-    return replace_held_days(df, path, day_col, schema, held, sort_cols, measures)
+    held = held_folders(df.sparkSession, path)
+    ranged = held_folders(df.sparkSession, path, first_day, last_day)
+    return write_folders(df, path, day_col, REPLACE, lambda days: ranged | {f for f in held if f.part in days}, sort_cols,
+                  measures=measures)
 
 
-def replace_held_days(df: DataFrame, path: str, day_col: str, schema: T.StructType, held: set[str],
-                      sort_cols: list[str] | None = None, measures: dict[str, Column] | None = None) -> dict:
+def replace_held_days(df: DataFrame, path: str, day_col: str, held: set[str],
+                      sort_cols: list[str] | None = None) -> None:
     """Replace the days that these rows have, and empty those of the ``held``
     days that they lack."""
-    got = write_lake(df, path, day_col, REPLACE, sort_cols,
-                     measures={"_days": days_written(day_col), **(measures or {})})
-    columns = T.StructType([f for f in schema.fields if f.name != day_col])
-    for day in sorted(held - set(got["_days"] or [])):
-        df.sparkSession.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
-    return got
+    folders = held_folders(df.sparkSession, path)
+    write_folders(df, path, day_col, REPLACE, lambda days: {f for f in folders if f.part in held | days}, sort_cols)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -121,12 +148,18 @@ def read_lake(spark: SparkSession, path: str, schema: T.StructType, day_col: str
     """Read the lake back with its declared schema, optionally a day range."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    paths = [path]
+    if path_exists(spark, f"{path}/{current.LIST}"):
+        paths = sorted(f.path(path, day_col) for f in held_folders(spark, path, first_day, last_day))
+        if not paths:
+            return spark.createDataFrame([], schema)
+        schema = T.StructType([*schema, T.StructField(current.WRITE_COL, T.StringType())])
+    df = spark.read.schema(schema).option("basePath", path).parquet(*paths)
     if first_day is not None:
         df = df.where(F.col(day_col) >= F.lit(first_day))
     if last_day is not None:
         df = df.where(F.col(day_col) <= F.lit(last_day))
-    return df.select(*schema.fieldNames())
+    return df.select(*[c for c in schema.fieldNames() if c != current.WRITE_COL])
 
 
 def read_lake_since(spark: SparkSession, path: str, schema: T.StructType, day_col: str,

@@ -4,8 +4,9 @@ the scheduled series. All rows are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
-import shutil
+import glob
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,8 +14,8 @@ from cardlake import schemas as S
 from cardlake.operators.transforms import with_transaction_day
 from cardlake.plans import maintenance, mixed_lake, schedule, sharing
 from cardlake.plans.jobs import Store
-from cardlake.sources import tables
-from cardlake.sources.lake import read_lake, write_lake
+from cardlake.sources import current, tables
+from cardlake.sources.lake import read_lake, replace_days, write_lake
 from cardlake.sources.tables import conform_transactions
 from cardlake.streaming import live
 from cardlake.streaming.sources import txns_stream
@@ -29,7 +30,8 @@ def files(spark, path, day_col=S.TXN_DAY):
 
 
 def names(spark, path):
-    return {r[0] for r in spark.read.format("binaryFile").load(path).select("path").collect()}
+    return {r[0] for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            .select("path").collect()}
 
 
 @pytest.fixture
@@ -43,38 +45,78 @@ def small_files(spark, scratch):
     return path
 
 
-def compact(spark, path, state):
-    maintenance.compact_lake(spark, path, S.TXN_DAY, S.TRANSACTIONS_LAKE, state)
+def compact(spark, path, file_bytes=maintenance.FILE_BYTES):
+    maintenance.compact_lake(spark, path, S.TXN_DAY, S.TRANSACTIONS_LAKE, "transaction_time", file_bytes)
 
 
 def rows_of(spark, path):
     return normalize(read_lake(spark, path, S.TRANSACTIONS_LAKE, S.TXN_DAY).collect())
 
 
-def test_compaction_keeps_rows_and_settles(spark, scratch, small_files):
+def append(spark, path, *rows):
+    made = spark.createDataFrame(list(rows), S.TXNS_SOURCE)
+    write_lake(with_transaction_day(conform_transactions(made)), path, S.TXN_DAY)
+
+
+def test_compaction_keeps_rows_and_settles(spark, small_files):
     before = rows_of(spark, small_files)
-    compact(spark, small_files, scratch + "/state")
+    compact(spark, small_files)
     assert rows_of(spark, small_files) == before
     assert files(spark, small_files) == {"2024-01-01": 1, "2024-01-02": 1}
     kept = names(spark, small_files)
-    compact(spark, small_files, scratch + "/state")
+    compact(spark, small_files)
     assert names(spark, small_files) == kept
 
 
-def test_stopped_compaction_is_completed(spark, scratch, small_files, monkeypatch):
+@pytest.mark.parametrize("write", [
+    lambda spark, path: compact(spark, path),
+    lambda spark, path: replace_days(read_lake(spark, path, S.TRANSACTIONS_LAKE, S.TXN_DAY), path, S.TXN_DAY)])
+def test_rows_appended_to_a_stopped_write_stay(spark, small_files, monkeypatch, write):
+    """Neither a stop nor an append just before the end loses or repeats a row."""
     before = rows_of(spark, small_files)
+    end = current.take_effect
 
     def stop(*args):
-        shutil.rmtree(f"{small_files}/{S.TXN_DAY}=2024-01-01")  # the old day is gone, the new one not there yet
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as m:
-        m.setattr(maintenance, "_take_over", stop)
+        m.setattr(current, "take_effect", stop)
         with pytest.raises(RuntimeError):
-            compact(spark, small_files, scratch + "/state")
-    assert rows_of(spark, small_files) != before
-    compact(spark, small_files, scratch + "/state")
+            write(spark, small_files)
     assert rows_of(spark, small_files) == before
+    append(spark, small_files, txn("between", "A", T(2024, 1, 1), 5.0))
+
+    def late(*args):
+        monkeypatch.setattr(current, "take_effect", end)
+        append(spark, small_files, txn("during", "A", T(2024, 1, 2), 5.0))
+        end(*args)
+
+    monkeypatch.setattr(current, "take_effect", late)
+    write(spark, small_files)
+    ids = sorted(r["transaction_id"] for r in read_lake(spark, small_files, S.TRANSACTIONS_LAKE, S.TXN_DAY).collect())
+    assert ids == ["a"] * 3 + ["b"] * 3 + ["between", "during"]
+
+
+def test_large_days_are_cut_and_sorted_by_time(spark, scratch):
+    path, day = scratch + "/lake", T(2024, 1, 1)
+    rows = [txn(f"{i:05}", "A", day + dt.timedelta(seconds=i * 17 % 80_000), 1.0) for i in range(4_000)]
+    for k in range(4):
+        append(spark, path, *rows[k::4])
+    append(spark, path, txn("x", "A", T(2024, 1, 2), 1.0))
+    size = maintenance.day_files(spark, path, S.TXN_DAY).where("files > 1").first()["bytes"]
+    compact(spark, path, size // 3 + 1)
+    assert files(spark, path) == {"2024-01-01": 3, "2024-01-02": 1}
+    ranges = []
+    for folder in current.folders(spark, path):
+        for file in glob.glob(f"{folder.path(path, S.TXN_DAY)}/*.parquet"):
+            times = pq.read_table(file)["transaction_time"].to_pylist()
+            assert times == sorted(times)
+            ranges.append((times[0], times[-1]))
+    ranges.sort()
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    kept = names(spark, path)
+    compact(spark, path, size // 3 + 1)
+    assert names(spark, path) == kept
 
 
 def test_card_refresh_writes_only_changed_days(spark, scratch):
