@@ -158,6 +158,21 @@ def balance_updates(cards: DataFrame, txns: DataFrame, as_of: dt.datetime | str)
                     ts_literal(as_datetime(as_of)).alias("last_used_on")))
 
 
+def balance_changes(cards: DataFrame, txns: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """What a posting at ``as_of`` adds to each card it touches."""
+    return (accepted_by_card(txns, cards, as_of).join(cards.select("card_id", "card_no"), "card_no")
+            .select("card_id", "card_no", F.col("posted").cast(S.MONEY_SUM).alias("posted"), "n_posted",
+                    ts_literal(as_datetime(as_of)).alias("last_used_on")))
+
+
+def batch_changes(cards: DataFrame, txns: DataFrame) -> DataFrame:
+    """The same for many committed batches at once, each judged at its own
+    commit time."""
+    return accepted_per_batch(cards, txns).groupBy("card_id", "card_no").agg(
+        F.sum("posted").cast(S.MONEY_SUM).alias("posted"), F.sum("n").alias("n_posted"),
+        F.max("loaded_at").alias("last_used_on"))
+
+
 def apply_balance_updates(cards: DataFrame, updates: DataFrame) -> DataFrame:
     """Set-based merge of balance updates into a card snapshot by ``card_id``;
     cards without an update are unchanged."""
@@ -229,7 +244,7 @@ def person_cards(people: DataFrame, cards: DataFrame) -> DataFrame:
             .withColumn("n_cards", F.size("card_ids").cast("bigint")))
 
 
-def _accepted_per_batch(cards: DataFrame, txns: DataFrame) -> DataFrame:
+def accepted_per_batch(cards: DataFrame, txns: DataFrame) -> DataFrame:
     """Accepted values summed per (card, committed batch), each batch judged
     at its own commit time; the sum is a partial aggregate per (number,
     batch) before the card-level join."""
@@ -254,7 +269,7 @@ def balance_history(cards: DataFrame, txns: DataFrame) -> DataFrame:
     """
     so_far = (Window.partitionBy("card_id").orderBy("loaded_at")
               .rowsBetween(Window.unboundedPreceding, 0))
-    return _accepted_per_batch(cards, txns).select(
+    return accepted_per_batch(cards, txns).select(
         "card_id", F.col("loaded_at").alias("as_of"),
         (F.col("opening") + F.sum("posted").over(so_far)).cast(S.MONEY_SUM).alias("amount"),
         F.sum("n").over(so_far).cast("bigint").alias("n_posted"))
@@ -266,7 +281,7 @@ def balance_as_of(cards: DataFrame, txns: DataFrame, at: dt.datetime | str) -> D
     judged at its own batch's commit time. Cards without such a posting
     keep their opening balance and last use."""
     at_lit = ts_literal(as_datetime(at))
-    totals = (_accepted_per_batch(cards, txns.where(F.col("loaded_at") <= at_lit))
+    totals = (accepted_per_batch(cards, txns.where(F.col("loaded_at") <= at_lit))
               .groupBy("card_id")
               .agg(F.sum("posted").alias("posted"), F.sum("n").alias("n"),
                    F.max("loaded_at").alias("last_batch")))

@@ -1,12 +1,14 @@
 """Producer runs: onboarding, transaction runs and their markers.
 
 A *store* is a folder of append-only Parquet tables a run adds to:
-``people``, ``cards``, ``transactions``, ``markers``, ``quarantine/*`` and,
-for balance updates, ``card_updates`` and ``card_snapshots`` (a new card
-snapshot per run; Parquet has no in-place update, so an update is a
-set-based merge into a new snapshot computed from the opening one, which a
-retry reproduces exactly).
-Data is always written before the marker that records it.
+``people``, ``cards``, ``transactions``, ``card_changes``, ``markers`` and
+``quarantine/*``. Balances are not stored but added up: the opening amount plus
+what every run posted to the card. So a run writes only the cards it touched,
+and runs may come in any order. From time to time the changes so far are merged
+into ``card_totals``, which bounds what a reader has to add up.
+
+A run's transactions and changes count together, once the run is listed (see
+``sources.current``). Data is always written before the marker that records it.
 """
 
 from __future__ import annotations
@@ -23,23 +25,26 @@ from pyspark.sql import types as T
 from cardlake import schemas as S
 from cardlake.functions.time import as_datetime
 from cardlake.operators import checks
-from cardlake.operators.batches import batch_rows, batch_start, latest_batch_time
+from cardlake.operators.batches import batch_rows, latest_batch_time
 from cardlake.operators.generate import generate_people, generate_transactions, issue_cards
-from cardlake.operators.ledger import (apply_balance_updates, balance_updates,
-                                       distinct_transactions)
+from cardlake.operators.ledger import balance_changes, distinct_transactions
 from cardlake.operators.markers import (append_markers, current_marker, marker_rows, next_ids,
                                         read_markers)
 from cardlake.operators.transforms import with_amount_default
+from cardlake.sources import current
 from cardlake.sources.lake import path_exists
 from cardlake.sources.tables import conform_cards, conform_transactions
 
 
 RUN_COL = "run"
 
-UPDATES = T.StructType([
+CHANGES = T.StructType([
     T.StructField("card_id", T.StringType()), T.StructField("card_no", T.StringType()),
-    T.StructField("amount", S.MONEY_SUM), T.StructField("n_posted", T.LongType()),
+    T.StructField("posted", S.MONEY_SUM), T.StructField("n_posted", T.LongType()),
     T.StructField("last_used_on", T.TimestampNTZType())])
+GENERATED = "generated"
+MERGES = "snapshot string, run string, write string"
+MERGE_EVERY = 48  # runs whose changes are added up one by one until they are merged
 
 
 def run_label(t: dt.datetime) -> str:
@@ -75,12 +80,17 @@ class Store:
         return f"{self.root}/quarantine/{dataset}"
 
     @property
-    def card_snapshots(self) -> str:
-        return f"{self.root}/card_snapshots"
+    def card_changes(self) -> str:
+        return f"{self.root}/card_changes"
 
     @property
-    def card_updates(self) -> str:
-        return f"{self.root}/card_updates"
+    def card_totals(self) -> str:
+        return f"{self.root}/card_totals"
+
+    @property
+    def posted(self) -> str:
+        """Where the runs are listed that entered transactions."""
+        return f"{self.root}/posted"
 
     def judged(self, dataset: str) -> str:
         return f"{self.root}/judged/{dataset}"
@@ -90,25 +100,80 @@ class Store:
         return people.select(*S.PEOPLE_COLUMNS).unionByName(
             self.read(people.sparkSession, self.people, S.PEOPLE, before=label))
 
-    def all_cards(self, cards: DataFrame, label: str) -> DataFrame:
+    def known_cards(self, cards: DataFrame, label: str) -> DataFrame:
         """Cards of the source and of all runs before the labelled one, with
-        the balances of the latest snapshot before it. A retried run thus
-        starts from the same balances as its first attempt."""
-        spark = cards.sparkSession
-        known = conform_cards(cards).unionByName(self.read(spark, self.cards, S.CARDS, before=label))
-        if not path_exists(spark, self.card_snapshots):
-            return known
-        runs = spark.read.option("basePath", self.card_snapshots).parquet(self.card_snapshots)
-        runs = runs.withColumn(RUN_COL, F.col(RUN_COL).cast("string")).where(F.col(RUN_COL) < F.lit(label))
-        latest = runs.agg(F.max(RUN_COL)).first()[0]
-        if latest is None:
-            return known
-        posted = runs.where(F.col(RUN_COL) == latest).select(
-            "card_id", F.col("amount").cast(S.MONEY).alias("_amount"),
-            F.col("last_used_on").alias("_last_used_on"), F.lit(True).alias("_held")).dropDuplicates(["card_id"])
-        held = known.join(posted, "card_id", "left")
-        return held.select(*[F.when(F.col("_held"), F.col(f"_{c}")).otherwise(F.col(c)).alias(c)
-                             if c in ("amount", "last_used_on") else F.col(c) for c in S.CARD_COLUMNS])
+        their opening balances."""
+        return conform_cards(cards).unionByName(self.read(cards.sparkSession, self.cards, S.CARDS, before=label))
+
+    def all_cards(self, cards: DataFrame, label: str) -> DataFrame:
+        """The known cards with their balances before the labelled run. A
+        retried run thus starts from the same balances as its first attempt.
+        A late run never moves ``last_used_on`` back."""
+        changes = self.changes_before(cards.sparkSession, label).select(
+            "card_id", "card_no", "posted", F.col("last_used_on").alias("_posted_on"))
+        held = self.known_cards(cards, label).join(changes, ["card_id", "card_no"], "left")
+        now = {"amount": (F.col("amount") + F.coalesce("posted", F.lit(0))).cast(S.MONEY),
+               "last_used_on": F.greatest("last_used_on", "_posted_on")}
+        return held.select(*[now.get(c, F.col(c)).alias(c) for c in S.CARD_COLUMNS])
+
+    def runs(self, spark, before: str | None = None) -> set[current.Folder]:
+        """The runs that entered transactions; ``kind`` is the batch's commit time or how they were made."""
+        if not path_exists(spark, f"{self.posted}/{current.LIST}"):
+            return set()
+        return {f for f in current.folders(spark, self.posted) if before is None or f.part < before}
+
+    def entered(self, spark, runs: set[current.Folder]) -> DataFrame:
+        """The transactions that these runs entered."""
+        paths = [f.path(self.transactions, RUN_COL) for f in runs]
+        return spark.read.schema(S.TRANSACTIONS).parquet(*paths) if paths else spark.createDataFrame([], S.TRANSACTIONS)
+
+    def enter(self, transactions: DataFrame, changes, label: str, kind: str) -> tuple[DataFrame, DataFrame]:
+        """Enter a run's transactions and, in the same moment, the
+        ``changes(transactions)`` that they make. Replaces an earlier attempt
+        at the run. Returns both, read back."""
+        spark = transactions.sparkSession
+        run = current.Folder(label, current.new_write(), kind)
+        before = {f for f in self.runs(spark) if f.part == label}
+        transactions.write.parquet(run.path(self.transactions, RUN_COL))
+        entered = self.entered(spark, {run})
+        changes(entered).write.parquet(run.path(self.card_changes, RUN_COL))
+        current.take_effect(spark, self.posted, run.write, kind, [label], before)
+        self.merge_changes(spark)
+        return entered, spark.read.schema(CHANGES).parquet(run.path(self.card_changes, RUN_COL))
+
+    def _merged(self, spark, runs: set[current.Folder]) -> tuple[str | None, set[current.Folder]]:
+        """The snapshot that covers most of these runs and nothing else."""
+        if not path_exists(spark, f"{self.card_totals}/runs"):
+            return None, set()
+        covered: dict[str, set] = {}
+        for r in spark.read.schema(MERGES).parquet(f"{self.card_totals}/runs").collect():
+            covered.setdefault(r["snapshot"], set()).add(current.Folder(r["run"], r["write"], ""))
+        return max(((k, v) for k, v in covered.items() if v <= runs), key=lambda x: len(x[1]), default=(None, set()))
+
+    def changes_before(self, spark, label: str | None = None) -> DataFrame:
+        """Everything posted to each card by the runs before the labelled one, or by all."""
+        return self._total(spark, self.runs(spark, label))
+
+    def _total(self, spark, runs: set[current.Folder]) -> DataFrame:
+        snapshot, merged = self._merged(spark, runs)
+        paths = [f.path(self.card_changes, RUN_COL) for f in runs - merged]
+        paths += [f"{self.card_totals}/{snapshot}"] if snapshot else []
+        if not paths:
+            return spark.createDataFrame([], CHANGES)
+        return spark.read.schema(CHANGES).parquet(*paths).groupBy("card_id", "card_no").agg(
+            F.sum("posted").cast(S.MONEY_SUM).alias("posted"), F.sum("n_posted").alias("n_posted"),
+            F.max("last_used_on").alias("last_used_on"))
+
+    def merge_changes(self, spark, every: int = MERGE_EVERY) -> None:
+        """Write a new snapshot if ``every`` runs or more are in none. It counts
+        only as long as each run in it does, so retried runs stay right."""
+        runs = self.runs(spark)
+        if len(runs - self._merged(spark, runs)[1]) < every:
+            return
+        snapshot = current.new_write()
+        self._total(spark, runs).write.parquet(f"{self.card_totals}/{snapshot}")
+        spark.createDataFrame([(snapshot, f.part, f.write) for f in runs], MERGES).coalesce(1).write.mode(
+            "append").parquet(f"{self.card_totals}/runs")
 
     def all_markers(self, markers: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
         """Markers of the source and of the store, written before ``as_of``."""
@@ -256,33 +321,34 @@ def post_transaction_batch(cards: DataFrame, txns: DataFrame, markers: DataFrame
     """Post one committed batch (default: the latest) at its commit time.
 
     ``run_at`` is the time of the run itself where that is another one. What
-    earlier runs have entered is left out, so a batch that comes again posts
-    nothing.
+    other runs have entered of the batch is left out, so a batch that comes
+    again posts nothing. Batches may be posted in any order.
 
-    Writes the batch's transactions (once each), the new card snapshot with
-    the updated balances, then the ``max_transaction_time`` marker (the
+    Enters the batch's transactions (once each) with the changes to the cards
+    they are accepted for, then the ``max_transaction_time`` marker (the
     batch's earliest transaction time; unchanged for an empty batch).
-    Returns the balance updates, read back.
+    Returns the cards posted to, with their new balances.
     """
     spark = cards.sparkSession
     run_time = loaded_at or latest_batch_time(txns)
     if run_time is None:
         return spark.createDataFrame([], "card_id string, card_no string, amount decimal(38,2), "
                                          "n_posted bigint, last_used_on timestamp_ntz")
-    label = run_label(run_at or run_time)
+    label, kind = run_label(run_at or run_time), run_label(run_time)
     batch = batch_rows(txns, run_time)
-    entered = (store.read(spark, store.transactions, S.TRANSACTIONS, before=label).select("transaction_id")
-               .join(batch.select("transaction_id").distinct(), "transaction_id"))
-    batch = batch.join(entered, "transaction_id", "left_anti")
-    cards = store.all_cards(cards, label)
-    store.insert(conform_transactions(distinct_transactions(batch, S.TXN_COLUMNS)),
-                 store.transactions, label)
-    store.insert(balance_updates(cards, batch, run_time), store.card_updates, label)
-    updates = store.read(spark, store.card_updates, UPDATES, label)
-    store.insert(apply_balance_updates(cards, updates), store.card_snapshots, label)
-    _record_markers(markers, [(S.MAX_TRANSACTION_TIME, batch_start(batch))], run_at or run_time,
-                    store.markers)
-    return updates
+    others = {f for f in store.runs(spark) if f.kind == kind and f.part != label}
+    if others:
+        batch = batch.join(store.entered(spark, others).select("transaction_id"), "transaction_id", "left_anti")
+    known = store.known_cards(cards, label)
+    entered, changes = store.enter(conform_transactions(distinct_transactions(batch, S.TXN_COLUMNS)),
+                                   lambda rows: balance_changes(known, rows, run_time), label, kind)
+    start = entered.agg(F.min("transaction_time").alias("t")).first()["t"]
+    _record_markers(markers, [(S.MAX_TRANSACTION_TIME, start)], run_at or run_time, store.markers)
+    total = store.changes_before(spark).select("card_id", "card_no", F.col("posted").alias("_all"))
+    opening = known.select("card_id", "card_no", F.col("amount").alias("_opening"))
+    return changes.join(total, ["card_id", "card_no"]).join(opening, ["card_id", "card_no"]).select(
+        "card_id", "card_no", (F.col("_opening") + F.col("_all")).cast(S.MONEY_SUM).alias("amount"), "n_posted",
+        "last_used_on")
 
 
 def session_start(markers: DataFrame, as_of: dt.datetime) -> dt.datetime:
@@ -295,18 +361,14 @@ def transact_batch(cards: DataFrame, markers: DataFrame, store: Store, seed: int
                    since: dt.datetime | str, as_of: dt.datetime | str,
                    max_value: int = 1_000_000) -> DataFrame:
     """The producer's transaction run: generate 0 or 1 transaction per
-    postable card for ``[since, as_of]``, insert them, post them to a new
-    card snapshot, then record ``max_transaction_time`` (earliest generated
+    postable card for ``[since, as_of]``, enter them with the changes to
+    their cards, then record ``max_transaction_time`` (earliest generated
     time) and ``last_session = as_of``. Returns the generated rows."""
-    spark = cards.sparkSession
     as_of = as_datetime(as_of)
     label = run_label(as_of)
-    cards = store.all_cards(cards, label)
-    store.insert(generate_transactions(cards, seed, since, as_of, max_value),
-                 store.transactions, label)
-    generated = store.read(spark, store.transactions, S.TRANSACTIONS, label)
-    store.insert(apply_balance_updates(cards, balance_updates(cards, generated, as_of)),
-                 store.card_snapshots, label)
+    known = store.known_cards(cards, label)
+    generated, _ = store.enter(generate_transactions(known, seed, since, as_of, max_value),
+                               lambda rows: balance_changes(known, rows, as_of), label, GENERATED)
     start = generated.agg(F.min("transaction_time").alias("t")).first()["t"]
     _record_markers(markers, [(S.MAX_TRANSACTION_TIME, start), (S.LAST_SESSION, as_of)], as_of,
                     store.markers)

@@ -54,7 +54,7 @@ def scheduled_runs(people: DataFrame, cards: DataFrame, txns: DataFrame, markers
             written, n_people, n_cards = added + issued, n_people + added, n_cards + issued
         else:
             log = conform_transactions(txns).unionByName(
-                store.read(spark, store.transactions, S.TRANSACTIONS, before=run_label(at)))
+                store.entered(spark, store.runs(spark, run_label(at))))
             written = export_store(cards, log, markers, store, at)
         out.append((i, at, job, session, n_people, n_cards, n_txns, balance_total(cards, store, at), written))
     return spark.createDataFrame(out, "run int, run_at timestamp_ntz, job string, session_start timestamp_ntz, "

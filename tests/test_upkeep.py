@@ -232,7 +232,7 @@ def test_scheduled_runs_continue_from_each_other(spark, scratch):
     assert e["rows_written"] >= t1["rows_written"] + p["rows_written"] - 3
     assert t2["transactions_total"] == t1["transactions_total"] + t2["rows_written"]
     store = Store(scratch + "/store")
-    made = store.read(spark, store.transactions, S.TRANSACTIONS).agg(F.sum("value")).first()[0]
+    made = store.entered(spark, store.runs(spark)).agg(F.sum("value")).first()[0]
     assert t2["balance_total"] == 200 + made
 
 
