@@ -173,6 +173,14 @@ def batch_changes(cards: DataFrame, txns: DataFrame) -> DataFrame:
         F.max("loaded_at").alias("last_used_on"))
 
 
+def accepted_by_batch(cards: DataFrame, txns: DataFrame) -> DataFrame:
+    """Transactions accepted from each batch, the cards they were posted to
+    and the sum of their values."""
+    return accepted_per_batch(cards, txns).groupBy("loaded_at").agg(
+        F.sum("n").alias("n_posted"), F.count(F.lit(1)).alias("n_cards"),
+        F.sum("posted").cast(S.MONEY_SUM).alias("posted_value"))
+
+
 def apply_balance_updates(cards: DataFrame, updates: DataFrame) -> DataFrame:
     """Set-based merge of balance updates into a card snapshot by ``card_id``;
     cards without an update are unchanged."""
@@ -275,6 +283,27 @@ def balance_history(cards: DataFrame, txns: DataFrame) -> DataFrame:
         F.sum("n").over(so_far).cast("bigint").alias("n_posted"))
 
 
+def overdraft_periods(cards: DataFrame, txns: DataFrame) -> DataFrame:
+    """When each card was overdrawn and how deeply, judged after every batch.
+
+    A period is a run of balances below zero; it is numbered by the balances
+    from zero up that came before it, and ends at the next of these. The
+    windows hold at most one row per committed batch and card.
+    """
+    opening = cards.select("card_id", F.lit(None).cast("timestamp_ntz").alias("at"),
+                           money("amount").cast(S.MONEY_SUM).alias("balance"))
+    after = balance_history(cards, txns).select("card_id", F.col("as_of").alias("at"), F.col("amount").alias("balance"))
+    in_order = Window.partitionBy("card_id").orderBy(F.asc_nulls_first("at"))
+    runs = opening.union(after).withColumns({
+        "above": F.count_if(F.col("balance") >= 0).over(in_order), "next_at": F.lead("at").over(in_order),
+        "next_balance": F.lead("balance").over(in_order)}).where("balance < 0")
+    periods = runs.groupBy("card_id", "above").agg(
+        F.min_by("at", F.coalesce("at", F.lit("0001-01-01").cast("timestamp_ntz"))).alias("started_at"),
+        F.max(F.when(F.col("next_balance") >= 0, F.col("next_at"))).alias("ended_at"), F.min("balance").alias("lowest"))
+    return periods.select("card_id", F.row_number().over(Window.partitionBy("card_id").orderBy("above")).alias("period"),
+                          "started_at", "ended_at", "lowest")
+
+
 def balance_as_of(cards: DataFrame, txns: DataFrame, at: dt.datetime | str) -> DataFrame:
     """Every card's balance at time ``at``: the opening balance plus all
     transactions accepted in batches committed at or before ``at``, each

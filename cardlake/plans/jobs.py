@@ -42,7 +42,7 @@ CHANGES = T.StructType([
     T.StructField("card_id", T.StringType()), T.StructField("card_no", T.StringType()),
     T.StructField("posted", S.MONEY_SUM), T.StructField("n_posted", T.LongType()),
     T.StructField("last_used_on", T.TimestampNTZType())])
-GENERATED = "generated"
+GENERATED, SEVERAL = "generated", "several"  # kinds of runs that did not post one batch
 MERGES = "snapshot string, run string, write string"
 MERGE_EVERY = 48  # runs whose changes are added up one by one until they are merged
 
@@ -336,7 +336,7 @@ def post_transaction_batch(cards: DataFrame, txns: DataFrame, markers: DataFrame
                                          "n_posted bigint, last_used_on timestamp_ntz")
     label, kind = run_label(run_at or run_time), run_label(run_time)
     batch = batch_rows(txns, run_time)
-    others = {f for f in store.runs(spark) if f.kind == kind and f.part != label}
+    others = {f for f in store.runs(spark) if f.kind in (kind, SEVERAL) and f.part != label}
     if others:
         batch = batch.join(store.entered(spark, others).select("transaction_id"), "transaction_id", "left_anti")
     known = store.known_cards(cards, label)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cardlake import schemas as S
 from cardlake.functions.time import parse_marker
 from cardlake.operators import approx, batches, checks, generate, ledger, markers, statements, transforms
-from cardlake.plans import audit, export, incremental, jobs, maintenance, mixed_lake, schedule, sharing
+from cardlake.plans import audit, catch_up, export, incremental, jobs, maintenance, mixed_lake, schedule, sharing
 from cardlake.session import apply_runtime_conf, run_folder
 from cardlake.sources import lake, tables
 from cardlake.sources.tables import conform_cards, conform_transactions
@@ -588,6 +588,12 @@ def card_balance_history(spark: SparkSession, root: str) -> DataFrame:
     return ledger.balance_history(_cards(spark, root), _txns(spark, root))
 
 
+def overdraft_periods(spark: SparkSession, root: str) -> DataFrame:
+    """When each card was overdrawn, since posting never checks for it."""
+    _prep(spark)
+    return ledger.overdraft_periods(_cards(spark, root), _txns(spark, root))
+
+
 BALANCE_AT = dt.datetime(2024, 1, 15, 0, 0, 0)
 
 
@@ -707,3 +713,18 @@ def incoming_hour(spark: SparkSession, root: str) -> DataFrame:
                                   tables.read_people(spark, root, "new_people"),
                                   tables.read_cards_source(spark, root, "new_cards"),
                                   tables.read_markers_source(spark, root), store, FIRST_RUN)
+
+
+MISSED_DAY = "2024-01-20"
+
+
+def catch_up_runs(spark: SparkSession, root: str) -> DataFrame:
+    """All batches posted and exported but those of one day, which an outage
+    kept out; then these entered late."""
+    _prep(spark)
+    base = run_folder(spark, "catch-up")
+    cards, txns, store = _cards(spark, root), _txns(spark, root), jobs.Store(base + "/store")
+    on_time = txns.where(F.to_date("loaded_at") != F.lit(MISSED_DAY).cast("date"))
+    catch_up.enter_batches(cards, on_time, store, AS_OF)
+    catch_up.export_batches(on_time, base + "/lake")
+    return catch_up.catch_up(cards, txns, store, base + "/lake", base + "/report", AS_OF)
