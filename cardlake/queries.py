@@ -25,7 +25,7 @@ from cardlake.session import apply_runtime_conf, run_folder
 from cardlake.sources import lake, tables
 from cardlake.sources.tables import conform_cards, conform_transactions
 from cardlake.streaming import jobs as stream_jobs
-from cardlake.streaming import live, sinks
+from cardlake.streaming import live, sinks, state
 from cardlake.streaming import sources as stream_sources
 
 # Standard run parameters.
@@ -478,7 +478,7 @@ def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "stream-daily")
     stream_jobs.daily_totals_stream(stream_sources.txns_stream(spark, root), base + "/updates",
                                     base + "/checkpoint")
-    return sinks.latest_per_key(sinks.read_batches(spark, base + "/updates", S.DAILY_TOTALS), [S.TXN_DAY])
+    return state.current_daily_totals(spark, base + "/checkpoint")
 
 
 def stream_high_water_mark(spark: SparkSession, root: str) -> DataFrame:
@@ -487,7 +487,7 @@ def stream_high_water_mark(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "stream-marks")
     stream_jobs.high_water_mark_stream(stream_sources.txns_stream(spark, root),
                                        base + "/updates", base + "/checkpoint")
-    return sinks.latest_row(sinks.read_batches(spark, base + "/updates", S.STREAM_MARKS))
+    return state.current_marks(spark, base + "/checkpoint")
 
 
 def stream_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -499,8 +499,7 @@ def stream_balances(spark: SparkSession, root: str) -> DataFrame:
     stream_jobs.fixed_time_balances_stream(stream_sources.txns_stream(spark, root),
                                            paths["postable"], paths["opening"],
                                            base + "/updates", base + "/checkpoint", AS_OF)
-    return sinks.latest_per_key(sinks.read_batches(spark, base + "/updates", S.BALANCES),
-                                ["card_id"])
+    return state.current_balances(spark, base + "/checkpoint", paths["postable"], paths["opening"], AS_OF)
 
 
 def replay_postings(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from cardlake import schemas as S
 from cardlake import sql
 from cardlake.queries import AS_OF
 from cardlake.sources import lake, tables
-from cardlake.streaming import jobs, sinks
+from cardlake.streaming import jobs, sinks, state
 from cardlake.streaming import sources as stream_sources
 from tests.compare import assert_same
 
@@ -66,6 +66,8 @@ def test_replay_and_balances(spark, scratch):
         s, paths["postable"], paths["opening"], upd, ck, AS_OF))
     got = sinks.latest_per_key(sinks.read_batches(spark, upd, S.BALANCES), ["card_id"])
     assert_same(got, root, sql.load("stream_balances"))
+    current = state.current_balances(spark, ck, paths["postable"], paths["opening"], AS_OF)
+    assert_same(current, root, sql.load("stream_balances"))
 
 
 def test_daily_totals_and_marks(spark, scratch):
@@ -74,11 +76,18 @@ def test_daily_totals_and_marks(spark, scratch):
     _run_twice(spark, scratch + "/daily", parts, lambda s: jobs.daily_totals_stream(s, upd, ck))
     got = sinks.latest_per_key(sinks.read_batches(spark, upd, S.DAILY_TOTALS), [S.TXN_DAY])
     assert_same(got, root, sql.load("stream_daily_totals"))
+    assert_same(state.current_daily_totals(spark, ck), root, sql.load("stream_daily_totals"))
     upd, ck = scratch + "/marks/updates", scratch + "/marks/ck"
     _run_twice(spark, scratch + "/marks", parts,
                lambda s: jobs.high_water_mark_stream(s, upd, ck))
     got = sinks.latest_row(sinks.read_batches(spark, upd, S.STREAM_MARKS))
     assert_same(got, root, sql.load("stream_high_water_mark"))
+    assert_same(state.current_marks(spark, ck), root, sql.load("stream_high_water_mark"))
+
+
+def test_state_of_a_stream_without_rows(spark, scratch):
+    assert state.current_daily_totals(spark, scratch + "/none").count() == 0
+    assert state.current_marks(spark, scratch + "/none").count() == 0
 
 
 def test_dedup_export(spark, scratch):
