@@ -141,10 +141,10 @@ def main(argv: list[str] | None = None) -> None:
                                        max_files_per_trigger=a.max_files_per_trigger),
             paths["postable"], paths["opening"], a.updates, a.checkpoint, as_of)
     elif a.job == "stream-export":
-        stream_jobs.export_stream(
-            stream_sources.txns_stream(spark, a.root,
+        run = stream_jobs.export_once_stream if a.dedup else stream_jobs.export_stream
+        run(stream_sources.txns_stream(spark, a.root,
                                        max_files_per_trigger=a.max_files_per_trigger),
-            a.lake, a.checkpoint, dedup=a.dedup)
+            a.lake, a.checkpoint)
 
 
 

@@ -428,8 +428,8 @@ def stream_export_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Streamed export writing each transaction id once."""
     _prep(spark)
     base = run_folder(spark, "stream-export-dedup")
-    stream_jobs.export_stream(stream_sources.txns_stream(spark, root), base + "/lake",
-                              base + "/checkpoint", dedup=True)
+    stream_jobs.export_once_stream(stream_sources.txns_stream(spark, root), base + "/lake",
+                                   base + "/checkpoint")
     return lake.read_lake(spark, base + "/lake", S.TRANSACTIONS_LAKE, S.TXN_DAY)
 
 

@@ -6,9 +6,9 @@ job's final result is independent of batch sizes and restarts:
 
 * stateless routing (lake export, late rows, postable rows, orphan
   quarantine) is per row, written through exactly-once sinks;
-* exact deduplication keeps every seen ``transaction_id`` in the state
-  store (no watermark), so a copy is dropped however late it arrives and no
-  row is dropped for lateness (``dedup_within`` bounds the state instead);
+* deduplication drops a copy however late it arrives: the export asks the
+  lake about rows that its state no longer remembers, and running totals keep
+  every seen ``transaction_id`` in theirs;
 * running totals (per day, per card, global marks) are update-mode
   aggregates whose state lives in the checkpoint; each micro-batch's updates
   are written to their own batch partition and the current value of a key
@@ -33,30 +33,46 @@ from cardlake.functions.time import day_string, ts_literal
 from cardlake.operators.ledger import money, unique_cards
 from cardlake.operators.transforms import with_card_defaults, with_card_day
 from cardlake.sources.tables import conform_transactions
-from cardlake.streaming.sinks import run_to_end, start_file_sink, write_batch
+from cardlake.streaming.sinks import BATCH_COL, read_batches, run_to_end, start_file_sink, write_batch
 
 
-def export_stream(txns: DataFrame, lake_path: str, checkpoint: str, dedup: bool = False,
-                  dedup_within: str | None = None):
-    """Stream the log into the day-partitioned lake.
+def export_stream(txns: DataFrame, lake_path: str, checkpoint: str):
+    """Stream the log into the day-partitioned lake, re-sent copies included."""
+    out = conform_transactions(txns).withColumn(S.TXN_DAY, day_string(F.col("transaction_time")))
+    return run_to_end(start_file_sink(out, lake_path, checkpoint, S.TXN_DAY))
+
+
+def export_once_stream(txns: DataFrame, lake_path: str, checkpoint: str, remember: str = "2 days"):
+    """Stream the log into the day-partitioned lake, each transaction once, at
+    its first arrival, however late a copy comes.
 
-    With ``dedup`` each ``transaction_id`` is written once, at its first
-    arrival, however late a copy comes: every id seen stays in the state
-    store. With ``dedup_within`` (an interval such as ``"2 days"``) copies
-    are dropped only when they arrive within that time of the first one, by
-    commit time; ids older than that leave the state, so the state stays
-    bounded by the interval's traffic instead of growing with the log.
+    The state remembers the ids that arrived within the last ``remember`` (an
+    interval), so it grows with the traffic and not with the log. A row that
+    was committed longer ago may have come before that; the lake is asked for
+    these rows, and only in the days that they are in, since copies are alike
+    in all columns. Other rows can't have arrived before they were committed.
     """
-    if dedup_within:
-        arrived = F.col("loaded_at").cast("timestamp")
-        rows = (txns.withColumn("_arrived", arrived).withWatermark("_arrived", dedup_within)
-                .dropDuplicatesWithinWatermark(["transaction_id"]).drop("_arrived"))
-    elif dedup:
-        rows = txns.dropDuplicates(["transaction_id"])
-    else:
-        rows = txns
-    out = conform_transactions(rows).withColumn(S.TXN_DAY, day_string(F.col("transaction_time")))
-    return run_to_end(start_file_sink(out, lake_path, checkpoint, S.TXN_DAY))
+    spark = txns.sparkSession
+    recent = (txns.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", remember)
+              .dropDuplicatesWithinWatermark(["transaction_id"]))
+    remembered_from = (F.col("_arrived") - F.expr(f"INTERVAL {remember}")).cast("timestamp_ntz")
+
+    def enter(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read twice below, but the state changes once
+        rows = conform_transactions(batch).withColumn(S.TXN_DAY, day_string(F.col("transaction_time")))
+        old = batch.where(F.col("loaded_at") <= remembered_from).select(
+            "transaction_id", day_string(F.col("transaction_time")).alias(S.TXN_DAY))
+        days = [r[0] for r in old.select(S.TXN_DAY).distinct().collect()]
+        if days:
+            held = read_batches(spark, lake_path, S.TRANSACTIONS_LAKE).where(
+                F.col(S.TXN_DAY).isin(days) & (F.col(BATCH_COL) < batch_id))
+            copies = held.select("transaction_id").join(old.select("transaction_id"), "transaction_id").distinct()
+            rows = rows.join(copies, "transaction_id", "left_anti").select(*rows.columns)
+        write_batch(rows, lake_path, batch_id, S.TXN_DAY)
+        batch.unpersist()
+
+    return run_to_end(recent.writeStream.foreachBatch(enter).option("checkpointLocation", checkpoint)
+                      .trigger(availableNow=True).start())
 
 
 def export_new_cards_stream(cards: DataFrame, lake_path: str, checkpoint: str):

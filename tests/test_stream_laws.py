@@ -93,7 +93,7 @@ def test_state_of_a_stream_without_rows(spark, scratch):
 def test_dedup_export(spark, scratch):
     root, parts = _parts(spark)
     out, ck = scratch + "/lake", scratch + "/ck"
-    _run_twice(spark, scratch, parts, lambda s: jobs.export_stream(s, out, ck, dedup=True))
+    _run_twice(spark, scratch, parts, lambda s: jobs.export_once_stream(s, out, ck))
     got = lake.read_lake(spark, out, S.TRANSACTIONS_LAKE, S.TXN_DAY)
     assert_same(got, root, sql.load("stream_export_dedup"))
 

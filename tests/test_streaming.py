@@ -4,9 +4,9 @@ stopped query restarted from its checkpoint neither loses nor repeats rows."""
 from __future__ import annotations
 
 import os
+import time
 from decimal import Decimal
 
-
 from cardlake import schemas as S
 from cardlake.operators import ledger
 from cardlake.sources import lake, tables
@@ -15,6 +15,7 @@ from cardlake.streaming import sources as stream_sources
 from tests import cases
 from tests.cases import T
 
+
 def _land(spark, folder, batches):
     """Write each batch of rows as its own file in a landing folder."""
     for rows in batches:
@@ -42,9 +43,9 @@ def test_export_with_restart_equals_batch(spark, scratch):
     b = _batches()
     _land(spark, root, b[:2])
     out, ck = scratch + "/lake", scratch + "/ck"
-    jobs.export_stream(_stream(spark, root), out, ck, dedup=True)
+    jobs.export_once_stream(_stream(spark, root), out, ck)
     _land(spark, root, b[2:])
-    jobs.export_stream(_stream(spark, root), out, ck, dedup=True)
+    jobs.export_once_stream(_stream(spark, root), out, ck)
     got = sorted(r.transaction_id for r in
                  lake.read_lake(spark, out, S.TRANSACTIONS_LAKE, S.TXN_DAY).collect())
     assert got == ["t1", "t2", "t3", "t5", "t6", "t7"]
@@ -88,15 +89,17 @@ def test_daily_totals_update_earlier_days(spark, scratch):
     assert got == {"2024-01-31": (5, Decimal("-132.00"), 1), "2024-01-28": (1, Decimal("3.00"), 0)}
 
 
-def test_bounded_dedup_drops_copies_within_the_interval(spark, scratch):
-    root = scratch + "/in"
-    b = _batches()
-    _land(spark, root, b)
-    out, ck = scratch + "/lake", scratch + "/ck"
-    jobs.export_stream(_stream(spark, root), out, ck, dedup_within="1 day")
-    got = sorted(r.transaction_id for r in
-                 lake.read_lake(spark, out, S.TRANSACTIONS_LAKE, S.TXN_DAY).collect())
-    assert got == ["t1", "t2", "t3", "t5", "t6", "t7"]
+def test_copies_are_dropped_after_the_state_forgot_them(spark, scratch):
+    root, out, ck = scratch + "/in", scratch + "/lake", scratch + "/ck"
+    first = [cases.txn(f"t{k}", "A", T(2024, 1, 1 + k % 3), 1.0, T(2024, 1, 4)) for k in range(50)]
+    for k, part in enumerate((first, [cases.txn("x", "A", T(2024, 1, 1), 1.0, T(2024, 1, 5))], first + first[:5],
+                              [cases.txn("late", "A", T(2024, 1, 1), 1.0, T(2024, 1, 4)), first[0]])):
+        _land(spark, root, [part])
+        jobs.export_once_stream(_stream(spark, root), out, ck, remember="1 second")
+        time.sleep(2)
+    got = sorted(r.transaction_id for r in lake.read_lake(spark, out, S.TRANSACTIONS_LAKE, S.TXN_DAY).collect())
+    assert got == sorted([r[0] for r in first] + ["x", "late"])
+    assert spark.read.format("statestore").load(ck).count() <= 2
 
 
 def test_micro_batches_are_bounded_by_bytes(spark, scratch):
