@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -185,18 +186,23 @@ def identify(docs: DataFrame, net: Network, *, id_col: str = "doc_id", text_col:
     return map_blocks(rows, f"id {kind}, lang_pred string, score double", make).withColumnRenamed("id", id_col)
 
 
-def with_language(docs: DataFrame, net: Network) -> DataFrame:
+def with_language(docs: DataFrame, net: Network, lang_col: str = "lang") -> DataFrame:
     """The documents that have a language, with the columns they came with.
 
-    Each row is judged where it lies, so no text is moved. Rows whose ``text``
-    is null or has no letter are dropped; all others stay, also where the
-    network has learned no language."""
+    A missing language is filled in with the network's answer. Each row is
+    judged where it lies, so no text is moved. Rows whose ``text`` is null or
+    has no letter are dropped; all others stay, also where the network has
+    learned no language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in cut(batch, "text", BLOCK_CHARS):
                 texts = [t or "" for t in block.column("text").to_pylist()]
-                named = predict(texts, net)["lang_pred"] if net.languages else map(LETTER.search, texts)
-                yield block.filter(pa.array([bool(name) and name != "und" for name in named], type=pa.bool_()))
+                spoken = pa.array([bool(LETTER.search(t)) for t in texts], type=pa.bool_())
+                if net.languages:
+                    place = block.schema.get_field_index(lang_col)
+                    named = pa.array(predict(texts, net)["lang_pred"], type=block.schema.field(place).type)
+                    block = block.set_column(place, block.schema.field(place), pc.coalesce(block.column(place), named))
+                yield block.filter(spoken)
 
     return docs.mapInArrow(run, docs.schema)
 

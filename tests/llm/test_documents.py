@@ -119,6 +119,15 @@ def test_short_items_are_found_in_long_texts(spark):
     assert sorted((r.doc_id, r.item_id, r.similarity) for r in found.collect()) == [(n, n, 1.0) for n, _ in items]
 
 
+def test_everyday_words_are_no_leak(spark):
+    items = [(1, "Paris"), (2, "What is it?"), (3, "is it it what?"), (4, "zanzibar quokka marzipan")]
+    docs = [(n, f"{words(30, n)} what is it {words(30, 90 + n)}" + " in Paris" * (n % 5 == 0)) for n in range(60)]
+    docs += [(100, f"{words(50, 3)} Zanzibar, quokka, marzipan! {words(40, 4)}")]
+    table = spark.createDataFrame(docs, SCHEMA)
+    found = decontaminate.find_leaks(table, spark.createDataFrame(items, "item_id int, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(100, 4)]
+
+
 def test_items_reworded_in_many_places_are_found(spark):
     items, docs = [(n, words(24 + n, 500 + n)) for n in range(40)], []
     for n, text in items:

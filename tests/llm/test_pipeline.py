@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 import corpus_pipeline as P
@@ -59,3 +61,14 @@ def test_stages_take_an_empty_table(spark, root):
 def test_documents_without_labels_stay(spark, root):
     docs = spark.createDataFrame([row(1, STORY, None), row(2, "1 2", None)], SCHEMA)
     assert pairs(P.known_language(spark, docs, root)) == [(1, STORY)]
+
+
+def test_missing_languages_are_named(spark, root):
+    """Two made-up languages that differ in their letters."""
+    def say(letters, seed):
+        draw = random.Random(seed)
+        return " ".join("".join(draw.choices(letters, k=5)) for _ in range(60))
+    own = {"aa": "abcdefg", "zz": "tuvwxyz"}
+    rows = [row(k, say(own[lang], k), lang if k < 80 else None) for k in range(100) for lang in [("aa", "zz")[k % 2]]]
+    named = P.known_language(spark, spark.createDataFrame(rows, SCHEMA), root).collect()
+    assert {r["doc_id"]: r["lang"] for r in named} == {k: ("aa", "zz")[k % 2] for k in range(100)}
