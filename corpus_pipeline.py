@@ -26,7 +26,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any language: no text, or not one letter."""
+    """Drop documents without any language (no text, or not one letter) and
+    name the language of those that came without a label."""
     return language_id.with_language(docs, language_id.learn(docs))
 
 
