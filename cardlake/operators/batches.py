@@ -11,9 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake import schemas as S
 from cardlake.functions.time import ts_literal
-from cardlake.operators.ledger import distinct_transactions, money
+from cardlake.operators.ledger import money
+from cardlake.operators.ranges import range_number, shuffle_width, split_points
 from cardlake.session import shared_root
 
 
@@ -78,7 +78,8 @@ def with_position(df: DataFrame, order_cols: list[str], name: str = "position")
     """Add the 1-based rank of each row in a total order, without moving all
     rows through one task.
 
-    The rows are range-partitioned and sorted, each row is tagged with its
+    For rows that cost much to compute; ``stored_position`` needs no copy of
+    them. The rows are range-partitioned and sorted, each row is tagged with its
     partition and offset inside it, and the tagged rows are checkpointed to
     the shared checkpoint folder so every later pass sees the same layout.
     Per-partition counts (one row per partition, a bound known from the plan)
@@ -100,8 +101,34 @@ def with_position(df: DataFrame, order_cols: list[str], name: str = "position")
     return ranked.sortWithinPartitions(name)
 
 
+def stored_position(df: DataFrame, order_cols: list[str], name: str = "position", distinct: bool = False) -> DataFrame:
+    """The same rank for rows that can be read twice, without a copy of them.
+    With ``distinct``, repeated rows count once.
+
+    Rows are dealt to ranges of the order, cut at sampled points. One pass
+    counts the rows of each range, which gives the rank it starts at; the other
+    ranks the rows inside. Ranges follow each other, so the result reads back
+    in rank order. The rows have to be the same in both passes: stored ones, or
+    such as are computed from them without chance.
+    """
+    points = split_points(df, order_cols, shuffle_width(df))
+    ranged = df.withColumn("_range", range_number(df, order_cols, points))
+    counted = ranged.select("_range")
+    if distinct:
+        counted = ranged.select("_range", *order_cols, F.xxhash64(*df.columns).alias("_row")).distinct()
+    counts = counted.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    dealt = ranged.repartitionById(len(points) + 1, F.col("_range"))
+    if distinct:
+        dealt = dealt.distinct()
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols))
+    return (dealt.withColumn("_inside", inside).join(F.broadcast(starts), "_range")
+            .withColumn(name, (F.col("_start") + F.col("_inside")).cast("bigint"))
+            .select(*df.columns, name))
+
+
 def transactions_by_time(txns: DataFrame) -> DataFrame:
     """Every transaction once, in time order (ties by id), with its position."""
-    t = distinct_transactions(txns, S.TXN_COLUMNS).select(
-        "transaction_id", "card_no", "transaction_time", "comment", money("value").alias("value"))
-    return with_position(t, ["transaction_time", "transaction_id"])
+    t = txns.select("transaction_id", "card_no", "transaction_time", "comment", money("value").alias("value"))
+    return stored_position(t, ["transaction_time", "transaction_id"], distinct=True)

@@ -116,26 +116,25 @@ def check_foreign_keys(people: DataFrame, cards: DataFrame, txns: DataFrame) ->
     return bad_cards.unionByName(bad_txns).withColumn("rule", F.lit(FOREIGN_KEY))
 
 
-def repeated_values(df: DataFrame, dataset: str, column: str) -> DataFrame:
-    """Non-null values of ``column`` carried by more than one row.
+def repeated_values(df: DataFrame, dataset: str, columns: list[str]) -> DataFrame:
+    """Non-null values of each column that more than one row carries.
 
-    The count is a partial (map-side) aggregate, so a value repeated across a
-    large share of all rows is pre-counted in every task before the shuffle.
+    All columns are counted in one pass, as pairs of column and value. Every
+    task counts its own pairs before the shuffle, so a value that a large share
+    of all rows carries is no burden.
     """
-    return (df.select(F.col(column).cast("string").alias("value"))
-            .where(F.col("value").isNotNull())
-            .groupBy("value").agg(F.count(F.lit(1)).alias("n_rows"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                      for c in columns])
+    return (df.select(F.inline(pairs)).where(F.col("value").isNotNull())
+            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
             .where(F.col("n_rows") > 1)
-            .select(F.lit(dataset).alias("dataset"), F.lit(column).alias("column_name"),
-                    "value", "n_rows"))
+            .select(F.lit(dataset).alias("dataset"), "column_name", "value", "n_rows"))
 
 
 def check_unique(people: DataFrame, cards: DataFrame, txns: DataFrame) -> DataFrame:
     """Repeated values of every unique key, re-sent copies included."""
     tables = {"people": people, "cards": cards, "transactions": txns}
-    parts = [repeated_values(tables[ds], ds, col)
-             for ds, cols in UNIQUE_KEYS.items() for col in cols]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [repeated_values(tables[ds], ds, cols) for ds, cols in UNIQUE_KEYS.items()])
 
 
 def stored_conflicts(batch: DataFrame, stored: DataFrame, dataset: str, column: str) -> DataFrame:

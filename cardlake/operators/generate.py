@@ -4,7 +4,7 @@ Every random choice is a keyed hash of ``(seed, purpose, row key, run time)``
 (see ``functions.ids``), so the same seed gives the same rows on any cluster
 layout, and a different run time gives a new round instead of repeating the
 last one. Unique keys never come from random draws: personal codes are the
-free codes of a seeded window, and card numbers carry a dense sequence
+first free codes from a seeded block on, and card numbers carry a dense sequence
 number assigned by a distributed ranking, so neither can collide.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake import schemas as S
@@ -31,6 +31,7 @@ CITY_SUFFIXES = ["", "ville", "burg", " City", "ton", "field"]
 CURRENCIES = ["USD", "EUR", "GBP", "PLN", "CZK", "SEK", "CHF", "JPY", "INR", "CAD"]
 
 CODE_LOW, CODE_HIGH = 10_000_000, 99_999_999
+BLOCK = 8 * 4096  # codes in one of Spark's bitmaps
 
 
 def _stamp(as_of: dt.datetime) -> str:
@@ -50,31 +51,38 @@ def _scalar_hash(seed: int, purpose: str, stamp: str) -> int:
 def free_codes(stored_people: DataFrame, n: int, seed: int, as_of: dt.datetime) -> DataFrame:
     """``n`` personal codes (8 digits) no stored person holds, ranked 1..n.
 
-    Starts from a seeded point and widens the window until it holds ``n``
-    free codes; only counts travel to the driver.
+    One pass over the people marks the taken codes in bitmaps, one for each
+    block of codes: 11 MB for all codes there are, however many people are
+    stored. The blocks are gone through in order, from a seeded one on and
+    round to it again.
     """
-    spark = stored_people.sparkSession
-    taken = stored_people.select("id_code").where(F.col("id_code").isNotNull())
-    span = CODE_HIGH - CODE_LOW + 1
-    base = CODE_LOW + _scalar_hash(seed, "codes", _stamp(as_of)) % span
-    width = 2 * n + 64
-    while True:
-        hi = min(base + width, CODE_HIGH + 1)
-        window = spark.range(base, hi).select(F.col("id").cast("int").alias("id_code"))
-        # Match the stored codes against the small window (the stored side is
-        # only scanned), then remove the matches from the window.
-        used = taken.join(window, "id_code").distinct()
-        cand = window.join(used, "id_code", "left_anti")
-        found = cand.count()
-        if found >= n:
-            break
-        if hi > CODE_HIGH:
-            if base == CODE_LOW:
-                raise ValueError(f"fewer than {n} free personal codes remain")
-            base, width = CODE_LOW, width
-            continue
-        width *= 2
-    return with_position(cand, ["id_code"], "rank").where(F.col("rank") <= n)
+    code = F.col("id_code").cast("bigint")
+    blocks = (CODE_LOW - 1) // BLOCK + 1, (CODE_HIGH - 1) // BLOCK + 1
+    n_blocks = blocks[1] - blocks[0] + 1
+    start = _scalar_hash(seed, "codes", _stamp(as_of)) % n_blocks
+    taken = (stored_people.where(code.between(CODE_LOW, CODE_HIGH)).groupBy(F.bitmap_bucket_number(code).alias("block"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(code)).alias("taken")))
+    first = (F.col("block") - 1) * BLOCK + 1
+    size = F.least(first + BLOCK - 1, F.lit(CODE_HIGH)) - F.greatest(first, F.lit(CODE_LOW)) + 1
+    turn = F.pmod(F.col("block") - blocks[0] - start, F.lit(n_blocks))
+    before = Window.orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    counted = (stored_people.sparkSession.range(blocks[0], blocks[1] + 1).withColumnRenamed("id", "block")
+               .join(taken, "block", "left")
+               .select("block", "taken", turn.alias("turn"),
+                       (size - F.coalesce(F.bitmap_count("taken"), F.lit(0))).alias("free"))
+               .withColumn("rank", F.coalesce(F.sum("free").over(before), F.lit(0))))
+    byte = F.conv(F.hex(F.substring("taken", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_taken = F.coalesce(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1, F.lit(False))
+    found = (counted.where(F.col("rank") < n)
+             .select("block", "taken", "rank", F.explode(F.sequence(F.lit(0), F.lit(BLOCK - 1))).alias("bit"))
+             .withColumn("id_code", (first + F.col("bit")).cast("int"))
+             .where(F.col("id_code").between(CODE_LOW, CODE_HIGH) & ~is_taken))
+    within = F.row_number().over(Window.partitionBy("block").orderBy("bit"))
+    codes = found.select("id_code", (F.col("rank") + within).alias("rank")).where(F.col("rank") <= n)
+    enough = counted.agg(F.sum("free")).first()[0]
+    if enough < n:
+        raise ValueError(f"only {enough} free personal codes remain")
+    return codes
 
 
 def generate_people(stored_people: DataFrame, n: int, seed: int,

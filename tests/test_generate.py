@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardlake import queries
@@ -63,6 +64,20 @@ def test_generated_people_are_new_and_complete(spark):
         assert 1960 <= r.birth_date.year <= AS_OF.year
 
 
+def test_free_codes_among_nearly_all_taken(spark, monkeypatch):
+    monkeypatch.setattr(generate, "CODE_LOW", 70_000)
+    monkeypatch.setattr(generate, "CODE_HIGH", 170_000)
+    free = {70_000, 98_304, 98_305, 131_072, 169_999, 170_000}
+    people = spark.range(60_000, 180_000).where(~F.col("id").isin(free)).select(F.col("id").cast("int").alias("id_code"))
+    people = people.union(people.limit(50)).union(spark.sql("SELECT CAST(NULL AS INT)"))
+    for seed in range(3):
+        got = generate.free_codes(people, 6, seed, AS_OF).collect()
+        assert {r.id_code for r in got} == free and sorted(r["rank"] for r in got) == [1, 2, 3, 4, 5, 6]
+        assert {r.id_code for r in generate.free_codes(people, 2, seed, AS_OF).collect()} < free
+    with pytest.raises(ValueError, match="only 6 free"):
+        generate.free_codes(people, 7, 0, AS_OF)
+
+
 def test_transact_batch_laws(spark):
     root = _root()
     rows = queries.transact_batch(spark, root).collect()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from cardlake import queries
 from cardlake.operators import batches, ledger, transforms
 from cardlake.sources import tables
@@ -135,15 +137,15 @@ def test_balance_history_ends_at_the_replayed_balances(spark):
     assert_same(last, root, sql.load("replay_postings"))
 
 
-def test_positions_with_a_hot_time_over_many_partitions(spark):
-    from cardlake.operators.batches import with_position
+@pytest.mark.parametrize("position", [batches.with_position, batches.stored_position])
+def test_positions_with_a_hot_time_over_many_partitions(spark, position):
     hot = T(2024, 1, 15, 12)
     rows = [(f"id{i:05d}", hot if i % 5 < 2 else T(2024, 1, 1) + dt.timedelta(minutes=i))
             for i in range(5000)]
     df = spark.createDataFrame(rows, "transaction_id string, transaction_time timestamp_ntz") \
         .repartition(16)
     got = [(r.transaction_time, r.transaction_id, r.position)
-           for r in with_position(df, ["transaction_time", "transaction_id"]).collect()]
+           for r in position(df, ["transaction_time", "transaction_id"]).collect()]
     expected = sorted((t, i) for i, t in rows)
     assert [(g[0], g[1]) for g in got] == expected
     assert [g[2] for g in got] == list(range(1, 5001))
