@@ -20,16 +20,15 @@ def shuffle_width(df: DataFrame) -> int:
 
 def split_points(df: DataFrame, columns: list[str], ranges: int, rows: int | None = None) -> list[Row]:
     """At most ``ranges - 1`` points, ascending, between ranges of nearly equal
-    size in the order of ``columns``. A value that many rows share is one point
-    only. What reaches the driver is about ``SAMPLED * ranges`` keys."""
+    size in the order of ``columns``. A value that many rows share can be several
+    of them, with empty ranges in between. What reaches the driver is about ``SAMPLED * ranges`` keys."""
     keys = df.select(*columns)
     rows = keys.count() if rows is None else rows
     if ranges < 2 or not rows:
         return []
     share = min(1.0, SAMPLED * ranges / rows)
     sample = (keys if share == 1.0 else keys.sample(share, seed=7)).orderBy(*columns).collect()
-    points = [sample[len(sample) * k // ranges] for k in range(1, ranges)] if sample else []
-    return list(dict.fromkeys(points))
+    return [sample[len(sample) * k // ranges] for k in range(1, ranges)] if sample else []
 
 
 def range_number(df: DataFrame, columns: list[str], points: list[Row]) -> Column:

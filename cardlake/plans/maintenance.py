@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlake import schemas as S
+from cardlake.operators.ranges import curve_position
 from cardlake.operators.transforms import with_card_day
 from cardlake.sources.current import WRITE_COL
 from cardlake.sources.lake import held_folders, read_lake, refuse_streamed, replace_held_days, write_folders
@@ -30,9 +31,9 @@ def day_files(spark: SparkSession, path: str, day_col: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")))
 
 
-def _one_task_per_file(rows: DataFrame, day_col: str, time_col: str, files: dict[str | None, int]) -> DataFrame:
+def _one_task_per_file(rows: DataFrame, day_col: str, order: Column, files: dict[str | None, int]) -> DataFrame:
     """Deal rows out so that each day is in as many tasks as it gets files,
-    cut at points in time that leave equal parts."""
+    cut at points of the order that leave equal parts."""
     columns, first, numbers = rows.columns, 0, []
     for day, n in files.items():
         numbers.append((day, first, n))
@@ -41,21 +42,23 @@ def _one_task_per_file(rows: DataFrame, day_col: str, time_col: str, files: dict
     large = [day for day, n in files.items() if n > 1]
     if large:
         most = max(files.values())
-        parts = F.percentile_approx(F.col(time_col).cast("timestamp"), [k / most for k in range(1, most)], 10_000)
+        parts = F.percentile_approx(order, [k / most for k in range(1, most)], 10_000)
         cuts = rows.where(F.col(day_col).isin(large)).groupBy(F.col(day_col).alias("_day")).agg(parts.alias("_cuts"))
         plan = plan.join(cuts, "_day", "left")
     else:
-        plan = plan.withColumn("_cuts", F.lit(None).cast("array<timestamp>"))
-    before = F.size(F.filter("_cuts", lambda c: c <= F.col(time_col).cast("timestamp")))
+        plan = plan.withColumn("_cuts", F.array())
+    before = F.size(F.filter("_cuts", lambda c: c <= order))
     part = F.when(F.col("_files") > 1, F.floor(before * F.col("_files") / (F.size("_cuts") + 1))).otherwise(0)
     dealt = rows.join(F.broadcast(plan), F.col(day_col).eqNullSafe(F.col("_day")))
     return dealt.repartitionById(first, (F.col("_first") + part).cast("int")).select(*columns)
 
 
 def compact_lake(spark: SparkSession, path: str, day_col: str, schema: T.StructType, time_col: str,
-                 file_bytes: int = FILE_BYTES) -> None:
+                 file_bytes: int = FILE_BYTES, lookup_col: str | None = None) -> None:
     """Merge the files of each day into as few as ``file_bytes`` allows, cut
     and sorted by time, so that reads of a time range still skip most of a day.
+    With ``lookup_col``, for example the card number, rows follow a Z-order curve
+    over it and time instead, so that lookups of one value skip most of a day too.
 
     The merged files take the place of those they were made from, all at once.
     Rows appended during a run or after a stopped one are not among these and
@@ -63,10 +66,11 @@ def compact_lake(spark: SparkSession, path: str, day_col: str, schema: T.StructT
     touched.
     """
     refuse_streamed(spark, path)
+    kind = f"{MERGED} along {lookup_col}" if lookup_col else MERGED
     folders: dict[str | None, set] = {}
     for f in held_folders(spark, path):
         folders.setdefault(f.part, set()).add(f)
-    settled = [day for day, own in folders.items() if {f.kind for f in own} == {MERGED} and len(own) == 1]
+    settled = [day for day, own in folders.items() if {f.kind for f in own} == {kind} and len(own) == 1]
     found = [r for r in day_files(spark, path, day_col).where("files > 1").collect() if r["day"] not in settled]
     if not found:
         return
@@ -76,8 +80,13 @@ def compact_lake(spark: SparkSession, path: str, day_col: str, schema: T.StructT
     rows = (spark.read.schema(columns).option("basePath", path).parquet(*[f.path(path, day_col) for f in replaced])
             .select(*schema.fieldNames()))
     files = {r["day"]: min(r["files"], math.ceil(r["bytes"] / file_bytes)) for r in found}
-    write_folders(_one_task_per_file(rows, day_col, time_col, files), path, day_col, MERGED, lambda _: replaced,
-                  [time_col], rebalance=False)
+    if lookup_col:
+        rows = rows.withColumn("_place", curve_position(rows, [lookup_col, time_col]))
+        order, sort_cols, unwritten = F.col("_place"), ["_place", lookup_col, time_col], ["_place"]
+    else:
+        order, sort_cols, unwritten = F.col(time_col).cast("timestamp"), [time_col], []
+    write_folders(_one_task_per_file(rows, day_col, order, files), path, day_col, kind, lambda _: replaced,
+                  sort_cols, rebalance=False, unwritten=unwritten)
 
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"

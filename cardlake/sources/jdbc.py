@@ -3,9 +3,11 @@ set-based balance update.
 
 Reads are split across the cluster on a numeric or time column
 (``partitionColumn`` with bounds read from the table; the bounds only set
-the stride and never filter rows), conformed to the declared schema right
-after the scan, and keep zone-less timestamps. Filters written on the
-returned DataFrame still reach the database as a ``WHERE`` clause.
+the stride and never filter rows) or, where its values are skewed, by
+conditions that each take an equal share of a sample. Rows are conformed to
+the declared schema right after the scan and keep zone-less timestamps.
+Filters written on the returned DataFrame still reach the database as a
+``WHERE`` clause.
 
 Inserts go through Spark's JDBC writer in batches, parents before children.
 Updates cannot be expressed by that writer: the changed rows are written in
@@ -15,6 +17,9 @@ the statement text passes through the Spark driver, never the rows.
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,21 +52,45 @@ def column_bounds(spark: SparkSession, url: str, table: str, column: str,
     return row["lo"], row["hi"]
 
 
+def sampled_column(spark: SparkSession, url: str, table: str, column: str, share: float,
+                   properties: dict[str, str] | None = None) -> DataFrame:
+    """A random share of a column's values, drawn by the database."""
+    q = f"(SELECT {column} FROM {table} WHERE RAND() < {share}) sampled"
+    return _reader(spark, url, properties).option("dbtable", q).load()
+
+
+def range_predicates(sample: DataFrame, column: str, ranges: int) -> list[str]:
+    """Conditions for :func:`read_jdbc` that split a number or time column into
+    at most this many ranges with equal shares of the ``sample``: one from
+    :func:`sampled_column`, or the rows of an earlier export. Every row of the
+    table meets exactly one of them; nulls are in the first range."""
+    cuts = sample.agg(F.percentile_approx(column, [k / ranges for k in range(1, ranges)], 10_000)).first()[0] or []
+    points = [f"'{c}'" if isinstance(c, dt.datetime) else str(c) for c in sorted(set(cuts))]
+    if not points:
+        return ["1 = 1"]
+    between = [f"{column} >= {a} AND {column} < {b}" for a, b in itertools.pairwise(points)]
+    return [f"{column} < {points[0]} OR {column} IS NULL", *between, f"{column} >= {points[-1]}"]
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, schema: T.StructType,
               properties: dict[str, str] | None = None, split_column: str | None = None,
-              num_partitions: int = 1, bounds: tuple | None = None) -> DataFrame:
+              num_partitions: int = 1, bounds: tuple | None = None,
+              predicates: list[str] | None = None) -> DataFrame:
     """Read a table (or an aliased subquery) conformed to ``schema``.
 
     With ``split_column`` and ``num_partitions > 1`` the read is split into
-    that many parallel range queries between the column's bounds.
+    that many parallel range queries between the column's bounds; with
+    ``predicates``, into one query for each of them.
     """
-    r = _reader(spark, url, properties).option("dbtable", table)
-    if split_column and num_partitions > 1:
+    r = _reader(spark, url, properties)
+    if not predicates:
+        r = r.option("dbtable", table)
+    if not predicates and split_column and num_partitions > 1:
         lo, hi = bounds or column_bounds(spark, url, table, split_column, properties)
         if lo is not None and hi is not None:
             r = (r.option("partitionColumn", split_column).option("lowerBound", str(lo))
                  .option("upperBound", str(hi)).option("numPartitions", num_partitions))
-    df = r.load()
+    df = r.jdbc(url, table, predicates=predicates) if predicates else r.load()
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -53,17 +53,19 @@ def write_lake(df: DataFrame, path: str, day_col: str, mode: str = APPEND,
     spark = df.sparkSession
     replaced = held_folders(spark, path) if mode == REPLACE else set()
     return write_folders(df, path, day_col, mode, lambda days: {f for f in replaced if f.part in days}, sort_cols,
-                  rebalance, measures)
+                         rebalance, measures)
 
 
 def write_folders(df: DataFrame, path: str, day_col: str, kind: str, replaced, sort_cols: list[str] | None = None,
-           rebalance: bool = True, measures: dict[str, Column] | None = None) -> dict:
-    """Write rows and make them count in place of ``replaced(days written)``."""
+                  rebalance: bool = True, measures: dict[str, Column] | None = None,
+                  unwritten: list[str] | None = None) -> dict:
+    """Write rows and make them count in place of ``replaced(days written)``.
+    Columns that are ``unwritten`` serve only to sort by."""
     spark = df.sparkSession
     prepare(spark, path)
     write = current.new_write()
     out = (df.hint("rebalance", day_col) if rebalance else df).withColumn(current.WRITE_COL, F.lit(write))
-    out = out.sortWithinPartitions(day_col, current.WRITE_COL, *(sort_cols or []))
+    out = out.sortWithinPartitions(day_col, current.WRITE_COL, *(sort_cols or [])).drop(*(unwritten or []))
     seen = Observation(f"lake_{uuid.uuid4().hex}")
     out = out.observe(seen, days_written(day_col).alias("_days"), F.count_if(F.col(day_col).isNull()).alias("_undated"),
                       *[c.alias(name) for name, c in (measures or {}).items()])
@@ -99,14 +101,15 @@ def held_folders(spark: SparkSession, path: str, first_day: str | None = None,
 
 
 def replace_days(df: DataFrame, path: str, day_col: str, first_day: str | None = None, last_day: str | None = None,
-                 sort_cols: list[str] | None = None, measures: dict[str, Column] | None = None) -> dict:
+                 sort_cols: list[str] | None = None, measures: dict[str, Column] | None = None,
+                 kept: set[str | None] = frozenset()) -> dict:
     """Make the lake's days in a range hold exactly these rows: days with rows
     are replaced, and days that the rows lack become empty. Days outside the
-    range stay as they were."""
+    range and those ``kept`` stay as they were."""
     held = held_folders(df.sparkSession, path)
-    ranged = held_folders(df.sparkSession, path, first_day, last_day)
+    ranged = {f for f in held_folders(df.sparkSession, path, first_day, last_day) if f.part not in kept}
     return write_folders(df, path, day_col, REPLACE, lambda days: ranged | {f for f in held if f.part in days}, sort_cols,
-                  measures=measures)
+                         measures=measures)
 
 
 def replace_held_days(df: DataFrame, path: str, day_col: str, held: set[str],

@@ -29,6 +29,23 @@ def test_update_statement_text():
         "SET t.amount = s.amount, t.last_used_on = s.last_used_on")
 
 
+def test_read_ranges_follow_skewed_times(spark):
+    """Most rows lie in one hour; nulls and a value that many share count too."""
+    import datetime as dt
+
+    from cardlake.sources.jdbc import range_predicates
+
+    start = dt.datetime(2024, 1, 1)
+    times = [start + dt.timedelta(seconds=i % 3600, microseconds=i) for i in range(3000)]
+    times += [start + dt.timedelta(days=i) for i in range(300)] + [start] * 200 + [None] * 9
+    df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+    sizes = [df.where(p).count() for p in range_predicates(df.sample(0.5, seed=1), "t", 8)]
+    assert sum(sizes) == len(times) and len(sizes) == 8 and max(sizes) < 2 * len(times) / 8
+    numbers = spark.range(100).withColumnRenamed("id", "n")
+    assert range_predicates(numbers, "n", 2) == ["n < 49 OR n IS NULL", "n >= 49"]
+    assert range_predicates(numbers.where("n < 0"), "n", 4) == ["1 = 1"]
+
+
 def test_stream_balances_job(spark, scratch):
     from cardlake import sql
     from cardlake.streaming import sinks

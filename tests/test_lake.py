@@ -4,6 +4,7 @@ late rows, and day ranges read only their folders."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -13,7 +14,7 @@ from cardlake import queries
 from cardlake import schemas as S
 from cardlake.functions.time import parse_marker_text
 from cardlake.plans import export, incremental
-from cardlake.sources import lake, tables
+from cardlake.sources import current, lake, tables
 from cardlake.streaming import jobs as stream_jobs
 from cardlake.streaming import sources as stream_sources
 from tests import cases
@@ -76,6 +77,28 @@ def test_incremental_keeps_older_days_and_takes_new_rows(spark, scratch):
     assert sorted(got) == ["d1", "late", "new", "old"]
 
 
+def test_unchanged_days_are_passed_over(spark, scratch):
+    """Only days whose source rows changed, or that something else wrote to, get a new folder."""
+    lake, state, rows = scratch + "/lake", scratch + "/state", [
+        cases.txn("a", "A", T(2024, 1, 20), 1.0), cases.txn("b", "A", T(2024, 1, 21), None),
+        cases.txn("c", "A", T(2024, 1, 22), 1.0), cases.txn("n", "A", None, 1.0)]
+
+    def export(*source):
+        df = spark.createDataFrame(list(source), S.TXNS_SOURCE)
+        mark = incremental.incremental_export_transactions(df, lake, state, lookback=dt.timedelta(days=9))
+        return mark, {f.part: f.write for f in current.folders(spark, lake)}
+
+    mark, first = export(*rows)
+    assert mark == T(2024, 1, 22) and set(first) == {"2024-01-20", "2024-01-21", "2024-01-22", None}
+    assert export(*reversed(rows)) == (mark, first)
+    changed = export(rows[0], cases.txn("b", "A", T(2024, 1, 21), 5.0), rows[2])[1]
+    assert {d for d in first if changed[d] != first[d]} == {"2024-01-21"}
+    incremental.backfill_transactions(spark.createDataFrame([rows[0]], S.TXNS_SOURCE), lake, "2024-01-22", "2024-01-22")
+    mended = export(rows[0], rows[2])[1]
+    assert mended["2024-01-20"] == first["2024-01-20"] and set(mended) == {"2024-01-20", "2024-01-22", None}
+    assert _lake_rows(spark, lake) == [("a", "2024-01-20"), ("c", "2024-01-22"), ("n", None)]
+
+
 def test_replace_rewrites_only_present_days(spark, scratch):
     root = cases.write_store(spark, scratch + "/store")
     out = sorted(r.transaction_id for r in queries.replace_lake_partitions(spark, root).collect())

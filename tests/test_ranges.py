@@ -20,7 +20,7 @@ def test_range_numbers_equal_a_search_by_hand(spark):
 
     for ranges in (1, 2, 7, 32):
         points = split_points(df, ["t", "k"], ranges)
-        assert len(points) < ranges and [order(p) for p in points] == sorted({order(p) for p in points})
+        assert len(points) < ranges and [order(p) for p in points] == sorted(order(p) for p in points)
         got = df.select("t", "k", range_number(df, ["t", "k"], points).alias("n")).collect()
         assert all(r["n"] == bisect.bisect_right([order(p) for p in points], order((r["t"], r["k"]))) for r in got)
     empty = df.where(F.lit(False))

@@ -119,6 +119,35 @@ def test_large_days_are_cut_and_sorted_by_time(spark, scratch):
     assert names(spark, path) == kept
 
 
+def test_lookups_and_time_ranges_skip_most_of_a_curved_day(spark, scratch):
+    """Half of the rows belong to one card."""
+    path, day = scratch + "/lake", T(2024, 1, 1)
+    rows = [txn(f"{i:05}", "card 50" if i % 2 else f"card {i * 31 % 97:02}", day + dt.timedelta(seconds=i * 7919 % 80_000),
+                1.0) for i in range(8_000)]
+    rows += [txn(f"x{k}", None, day + dt.timedelta(seconds=k), 1.0) for k in range(16)]
+    made = spark.createDataFrame(rows, S.TXNS_SOURCE).repartition(64)
+    write_lake(with_transaction_day(conform_transactions(made)), path, S.TXN_DAY, rebalance=False)
+    before = rows_of(spark, path)
+    size = maintenance.day_files(spark, path, S.TXN_DAY).first()["bytes"]
+
+    def curve():
+        maintenance.compact_lake(spark, path, S.TXN_DAY, S.TRANSACTIONS_LAKE, "transaction_time", size // 64 + 1, "card_no")
+
+    curve()
+    assert rows_of(spark, path) == before
+    found = [pq.read_table(file, columns=["card_no", "transaction_time"]).to_pandas()
+             for folder in current.folders(spark, path) for file in glob.glob(f"{folder.path(path, S.TXN_DAY)}/*.parquet")]
+    assert len(found) == 64
+    for no in ("card 03", "card 48", "card 90"):
+        assert sum(f["card_no"].dropna().min() <= no <= f["card_no"].dropna().max() for f in found) < 32
+    for second in (5_000, 41_000, 77_000):
+        at = day + dt.timedelta(seconds=second)
+        assert sum(f["transaction_time"].min() <= at <= f["transaction_time"].max() for f in found) < 32
+    kept = names(spark, path)
+    curve()
+    assert names(spark, path) == kept
+
+
 def test_card_refresh_writes_only_changed_days(spark, scratch):
     path = scratch + "/cards"
     cards = spark.createDataFrame(CARDS, S.CARDS_SOURCE)
