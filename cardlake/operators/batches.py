@@ -123,7 +123,7 @@ def stored_position(df: DataFrame, order_cols: list[str], name: str = "position"
     if distinct:
         dealt = dealt.distinct()
     inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols))
-    return (dealt.withColumn("_inside", inside).join(F.broadcast(starts), "_range")
+    return (dealt.withColumn("_inside", inside).join(F.broadcast(starts), "_range", "left")
             .withColumn(name, (F.col("_start") + F.col("_inside")).cast("bigint"))
             .select(*df.columns, name))
 

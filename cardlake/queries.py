@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from cardlake import schemas as S
 from cardlake.functions.time import parse_marker
-from cardlake.operators import approx, batches, checks, generate, ledger, markers, statements, transforms
-from cardlake.plans import audit, catch_up, export, incremental, jobs, maintenance, mixed_lake, schedule, sharing
+from cardlake.operators import approx, batches, checks, generate, ledger, markers, screening, statements, transforms
+from cardlake.plans import audit, catch_up, export, incremental, jobs, maintenance, mixed_lake, recovery, schedule, sharing
 from cardlake.session import apply_runtime_conf, run_folder
 from cardlake.sources import lake, tables
 from cardlake.sources.tables import conform_cards, conform_transactions
@@ -727,3 +727,37 @@ def catch_up_runs(spark: SparkSession, root: str) -> DataFrame:
     catch_up.enter_batches(cards, on_time, store, AS_OF)
     catch_up.export_batches(on_time, base + "/lake")
     return catch_up.catch_up(cards, txns, store, base + "/lake", base + "/report", AS_OF)
+
+
+FAULTY_DAYS = ("2024-01-15", "2024-01-15")
+
+
+def undo_batches(spark: SparkSession, root: str) -> DataFrame:
+    """All batches posted and exported, the faulty ones with those after them;
+    then the faulty ones taken back from balances, transactions and lake."""
+    _prep(spark)
+    base = run_folder(spark, "undo-batches")
+    cards, txns, store = _cards(spark, root), _txns(spark, root), jobs.Store(base + "/store")
+    start = F.lit(FAULTY_DAYS[0]).cast("timestamp_ntz")
+    catch_up.enter_batches(cards, txns.where(F.col("loaded_at") < start), store, dt.datetime.fromisoformat(FAULTY_DAYS[0]))
+    catch_up.enter_batches(cards, txns.where(F.col("loaded_at") >= start), store, AS_OF)
+    catch_up.export_batches(txns, base + "/lake")
+    return recovery.undo_batches(cards, txns, store, base + "/lake", *FAULTY_DAYS)
+
+
+def restore_store(spark: SparkSession, root: str) -> DataFrame:
+    """Cards, balances and transactions rebuilt from what the last export left
+    in the lakes."""
+    _prep(spark)
+    base = run_folder(spark, "restore-store")
+    exported = F.lit(LAST_EXPORT).cast("timestamp_ntz")
+    cards = conform_cards(_cards(spark, root).where(F.col("created_on") <= exported))
+    lake.write_lake(transforms.with_card_day(cards), base + "/cards", S.CARD_DAY, sort_cols=["created_on"])
+    catch_up.export_batches(_txns(spark, root).where(F.col("loaded_at") <= exported), base + "/transactions")
+    return recovery.restore_store(spark, base + "/cards", base + "/transactions", jobs.Store(base + "/store"))
+
+
+def unusual_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions far larger than what their card had seen before."""
+    _prep(spark)
+    return screening.unusual_transactions(_txns(spark, root))
