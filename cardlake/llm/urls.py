@@ -45,6 +45,7 @@ class DigestArray:
         self.rules = np.load(keys, mmap_mode="r")
         self.text = np.memmap(text, dtype=np.uint8, mode="r")
         self.path_lengths = np.unique(self.rules["path"]).tolist()
+        self.longest = int(self.rules["size"].max(initial=0))
 
     @staticmethod
     def write(rules: Iterable[Rule], folder: str, name: str) -> tuple[str, str]:
@@ -79,15 +80,26 @@ class DigestArray:
                     out[n] = k
         return out.tolist()
 
+    def domains(self, host: str) -> list[str]:
+        """The host and the domains it is in, longest first, without those
+        longer than any rule: a host of many labels would have too many."""
+        found, end = [], len(host) if host else -1
+        while end >= 0:
+            start = host.rfind(".", 0, end) + 1
+            if len(host) - start > self.longest:
+                break
+            found.append(host[start:])
+            end = start - 1
+        return found[::-1]
+
     def judge(self, hosts: list[str], paths: list[str]) -> list[tuple[str | None, str]]:
         """The longest fitting rule and its verdict; allow where none fits."""
         wanted, sizes, owners = [], [], []
         for n, (host, path) in enumerate(zip(hosts, paths, strict=True)):
-            labels = host.split(".") if host else []
-            for k in range(len(labels)):
+            for domain in self.domains(host):
                 for size in self.path_lengths:
                     if size <= len(path):
-                        wanted.append((".".join(labels[k:]) + path[:size]).encode())
+                        wanted.append((domain + path[:size]).encode())
                         sizes.append(size)
                         owners.append(n)
         best: list[tuple[int, str | None, str]] = [(-1, None, "allow")] * len(hosts)
@@ -127,16 +139,18 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], *, id_col: str = "page_i
     is ``allow`` then. Repeated rows stay, other columns are left out."""
     name = ship(pages.sparkSession, rules)
     host, path = host_and_path(F.col(url_col))
-    rows = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
+    rows = pages.select(F.col(id_col).alias("id"), F.concat(host, path).alias("address"), F.length(host).alias("end"))
     kind = pages.schema[id_col].dataType.simpleString()
 
     def make():
         array = load(name)
 
         def work(block: dict) -> dict:
-            found = array.judge(block["host"], block["path"])
-            return block | {"rule": [r for r, _ in found], "verdict": [v for _, v in found]}
+            hosts = [a[:end] for a, end in zip(block["address"], block["end"], strict=True)]
+            paths = [a[end:] for a, end in zip(block["address"], block["end"], strict=True)]
+            found = array.judge(hosts, paths)
+            return {"id": block["id"], "host": hosts, "path": paths, "rule": [r for r, _ in found], "verdict": [v for _, v in found]}
         return work
 
-    judged = map_blocks(rows, f"id {kind}, host string, path string, rule string, verdict string", make, text="path")
+    judged = map_blocks(rows, f"id {kind}, host string, path string, rule string, verdict string", make, text="address")
     return judged.withColumnRenamed("id", id_col)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -25,6 +26,38 @@ def spans(found) -> list[tuple]:
     return [tuple(s) for s in found]
 
 
+def test_url_rules_equal_a_search_by_hand(tmp_path):
+    draw = random.Random(5)
+
+    def host():
+        return ".".join(draw.choice(["", "a", "b", "é", "com"]) for _ in range(draw.randint(1, 5)))
+
+    def path():
+        return draw.choice(["", "/", "/a", "/a/b", "/é/", "/ab"])
+
+    rules = {(host(), path()): draw.choice(["allow", "block"]) for _ in range(60)}
+    rules = {(h, p): v for (h, p), v in rules.items() if h}
+    array = urls.DigestArray(*urls.DigestArray.write([urls.Rule(v, h, p) for (h, p), v in rules.items()], str(tmp_path), "r"))
+    pages = [(host(), path() + draw.choice(["", "x", "/a"])) for _ in range(3000)]
+    for (h, p), (rule, verdict) in zip(pages, array.judge(*map(list, zip(*pages))), strict=True):
+        fits = [(len((a + b).encode()), a + b, v) for (a, b), v in rules.items()
+                if h and (h == a or h.endswith("." + a)) and p.startswith(b)]
+        if not fits:
+            assert (rule, verdict) == (None, "allow")
+        else:
+            longest = max(f[0] for f in fits)
+            assert (longest, rule, verdict) in fits
+
+
+def test_hosts_of_many_labels_take_little_memory(tmp_path):
+    array = urls.DigestArray(*urls.DigestArray.write([urls.Rule("block", "example.com", "/x")], str(tmp_path), "r"))
+    tracemalloc.start()
+    found = array.judge(["a." * 60_000 + "example.com"], ["/x" * 10])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [("example.com/x", "block")] and peak < 2_000_000
+
+
 def test_url_rules(spark):
     rules = [urls.Rule("allow", "com", "/"), urls.Rule("block", "example.com", "/en/"), urls.Rule("block", "net"),
              urls.Rule("allow", "a.net", "/ok")]
