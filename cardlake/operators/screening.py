@@ -67,7 +67,8 @@ def _typical(rows: pd.DataFrame) -> pd.DataFrame:
 def _middle_rows(rows: DataFrame, width: int) -> DataFrame:
     """For each range that continues a card, the card's rows of earlier ranges
     whose sizes the running median can reach."""
-    sized = rows.withColumn("part", range_number(rows, ["card_no", "size"], split_points(rows, ["card_no", "size"], width)))
+    order = ["card_no", "size", "transaction_id"]  # the id keeps parts small where many amounts are equal
+    sized = rows.withColumn("part", range_number(rows, order, split_points(rows, order, width)))
     counts = sized.groupBy("card_no", "range", "part").agg(F.count(F.lit(1)).alias("n"))
     grid = (counts.select("card_no", "range").distinct().join(counts.select("card_no", "part").distinct(), "card_no")
             .join(counts, ["card_no", "range", "part"], "left").fillna(0, ["n"]))
