@@ -12,13 +12,11 @@ Windows miss items that are short or reworded in many places. So each item is
 also looked up by its rarest words: so many that no copy can be without them.
 
 A few everyday words stand together in clean documents too. Items that short
-count only if their words are so rare in the documents that hardly any would
-hold them all by chance.
+count only if their words have some length.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -38,7 +36,7 @@ COPY = 0.75  # share of an item's words, in order, that makes a copy
 REWORDED = 0.6  # share that needs the answer, word for word, too
 TOGETHER = 3  # rare words of an item that must lie near each other
 FEW = 8  # words of an item that could stand in a document by chance
-CHANCE = 0.1  # documents that may be expected to hold all words of such an item
+LETTERS = 12  # letters of the different words that such an item has at least
 PIECE = 4096  # words of a text looked up at once
 ITEMS = 20_000  # benchmark items in one pass over the corpus, which bounds the index
 # Letters and digits stay, other ASCII characters separate words.
@@ -102,37 +100,24 @@ def rare_words(items: list[Item], terms: dict[bytes, int], idf: np.ndarray) -> t
     return np.searchsorted(table[:, 0], np.arange(len(terms) + 2)), table[:, 1:], together, reach
 
 
-def telling(items: list[Item], docs: DataFrame) -> list[Item]:
-    """The items without those of a few words that documents hold by chance.
-    Only the words of such items are counted, and only if there are any."""
-    short = {w for i in items if len(i.words) <= FEW for w in i.words}
-    if not short:
-        return items
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
-        for batch in batches:
-            seen[b""] += batch.num_rows
-            for text in batch.column("text"):
-                seen.update(short.intersection(words(text.as_py())))
-        yield pa.RecordBatch.from_pydict({"word": list(seen), "n": list(seen.values())})
-
-    counts = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    held = {bytes(r.word): r.n for r in counts.collect()}
-    total = max(1, held.get(b"", 0))
-    return [i for i in items if len(i.words) > FEW
-            or total * np.prod([max(1, held.get(w, 0)) / total for w in set(i.words)]) <= CHANCE]
+def telling(item: Item) -> bool:
+    """Whether an item says enough to be known again. A few short words, or a
+    single one, stand in many texts that have nothing to do with it. This
+    depends on the item alone, so a document's result is the same in any
+    corpus."""
+    own = {w.decode() for w in item.words}
+    return len(item.words) > FEW or len(own) > 1 and sum(map(len, own)) >= LETTERS
 
 
-def build_index(benchmark: DataFrame, docs: DataFrame, id_col: str, text_col: str, answer_col: str | None) -> Index:
-    """Latent space and passages of at most some ``ITEMS`` items, for a search in ``docs``."""
+def build_index(benchmark: DataFrame, id_col: str, text_col: str, answer_col: str | None) -> Index:
+    """Latent space and passages of at most some ``ITEMS`` items."""
     fields = [F.col(id_col), F.col(text_col), F.col(answer_col) if answer_col else F.lit(None)]
     items = []
     for key, text, answer in benchmark.select(*fields).collect():
         own = words(text)
         # Without an answer of its own, an item is asked for its last words.
         items.append(Item(key, own, words(answer) or own[-max(3, len(own) // 5):]))
-    items = sorted(telling([i for i in items if i.words], docs), key=lambda i: (str(i.key), i.words))
+    items = sorted((i for i in items if telling(i)), key=lambda i: (str(i.key), i.words))
     cuts = [(n, s) for n, item in enumerate(items)
             for s in [*range(0, max(1, len(item.words) - PASSAGE), PASSAGE // 2), max(0, len(item.words) - PASSAGE)]]
     cuts = sorted(set(cuts))
@@ -281,8 +266,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id",
     the item's id, ``similarity`` (share of the item's words found in order)
     and ``answer_found``. Items without words match nothing, and neither do
     null or empty texts; repeated rows are reported once. An item of up to
-    ``FEW`` words is searched only if documents would hardly hold its words by
-    chance, which a single word never fulfils. A benchmark beyond
+    ``FEW`` words is searched if it has different words with ``LETTERS`` letters
+    together. A document's rows depend on no other document. A benchmark beyond
     ``ITEMS`` items is searched in several passes.
     """
     passes = max(1, -(-benchmark.count() // ITEMS))
@@ -292,7 +277,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id",
     found = None
     for k in range(passes):
         index = build_index(benchmark.where(F.pmod(F.xxhash64(item_col, item_text_col), F.lit(passes)) == k),
-                            rows, item_col, item_text_col, answer_col)
+                            item_col, item_text_col, answer_col)
         part = _search(rows, index, schema)
         found = part if found is None else found.union(part)
     found = found.groupBy("id", "item").agg(F.max("similarity").alias("similarity"),

@@ -161,6 +161,14 @@ def test_everyday_words_are_no_leak(spark):
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(100, 4)]
 
 
+def test_leaks_of_a_document_do_not_depend_on_the_corpus(spark):
+    item = spark.createDataFrame([(1, "Who wrote the famous novel?")], "item_id int, text string")
+    docs = [(n, f"{words(20, n)} who wrote the famous novel {words(20, 50 + n)}") for n in range(40)]
+    for size in (1, 40):
+        found = decontaminate.find_leaks(spark.createDataFrame(docs[:size], SCHEMA), item)
+        assert sorted(r.doc_id for r in found.collect()) == [*range(size)]
+
+
 def test_items_reworded_in_many_places_are_found(spark):
     items, docs = [(n, words(24 + n, 500 + n)) for n in range(40)], []
     for n, text in items:
