@@ -51,9 +51,10 @@ def live_ledger(txns: DataFrame, cards_path: str, root: str, checkpoint: str) ->
         write_batch(rows, f"{root}/lake", batch_id, S.TXN_DAY)
         judged = (read_batches(spark, f"{root}/lake", RECEIVED).where(F.col(BATCH_COL) == batch_id)
                   .join(index, "card_no", "left").withColumn("reason", reason))
-        posted = judged.where(F.col("reason").isNull()).groupBy(S.TXN_DAY, "card_id").agg(
-            F.sum("value").cast(S.MONEY_SUM).alias("posted"), F.count(F.lit(1)).alias("n_posted"),
-            F.max("loaded_at").alias("last_used_on"))
+        # Few transactions share a day and a card, so adding them up here would move more than it saves.
+        posted = judged.where(F.col("reason").isNull()).select(
+            S.TXN_DAY, "card_id", F.col("value").cast(S.MONEY_SUM).alias("posted"),
+            F.lit(1).cast("bigint").alias("n_posted"), F.col("loaded_at").alias("last_used_on"))
         write_batch(posted, f"{root}/posted", batch_id)
         write_batch(judged.where(F.col("reason").isNotNull()).select(*REFUSED.fieldNames()),
                     f"{root}/refused", batch_id)

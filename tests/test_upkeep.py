@@ -217,6 +217,20 @@ def test_late_row_shows_on_a_rebuilt_day(spark, scratch):
     assert got == [("late", "stream"), ("new", "stream"), ("old", "backfill")]
 
 
+def test_live_postings_are_written_where_they_are_judged(spark, scratch, monkeypatch):
+    root = write_store(spark, scratch + "/in")
+    live.prepare_cards(tables.read_cards_source(spark, root), scratch + "/cards")
+    plans, write = {}, live.write_batch
+
+    def note(df, path, *args):
+        plans[path.rsplit("/", 1)[1]] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, path, *args)
+
+    monkeypatch.setattr(live, "write_batch", note)
+    live.live_ledger(txns_stream(spark, root), scratch + "/cards", scratch, scratch + "/check")
+    assert "Join" in plans["posted"] and "Aggregate" not in plans["posted"]
+
+
 def test_live_job_stopped_between_writes(spark, scratch, monkeypatch):
     root = write_store(spark, scratch + "/in", txns=[*TXNS, TXNS[0], txn("t5", "Z", T(2024, 1, 30), 1.0)])
     live.prepare_cards(tables.read_cards_source(spark, root), scratch + "/cards")
