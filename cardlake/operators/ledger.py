@@ -117,12 +117,13 @@ def net_by_card(txns: DataFrame) -> DataFrame:
                  F.sum(money("value")).cast(S.MONEY_SUM).alias("net_value")))
 
 
-def accepted_by_card(txns: DataFrame, cards: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+def accepted_by_card(txns: DataFrame, cards: DataFrame, as_of: dt.datetime | str, once: bool = False) -> DataFrame:
     """Per postable card number: the posted sum and count.
 
     Aggregates per card number before the join, so the join is card-level.
+    Rows known to hold each transaction ``once`` are not searched for copies.
     """
-    t = distinct_transactions(txns, ["transaction_id", "card_no", "value"])
+    t = txns if once else distinct_transactions(txns, ["transaction_id", "card_no", "value"])
     per_no = (t.where(F.col("value").isNotNull())
               .groupBy("card_no")
               .agg(F.sum(money("value")).alias("posted"), F.count(F.lit(1)).alias("n_posted")))
@@ -158,9 +159,9 @@ def balance_updates(cards: DataFrame, txns: DataFrame, as_of: dt.datetime | str)
                     ts_literal(as_datetime(as_of)).alias("last_used_on")))
 
 
-def balance_changes(cards: DataFrame, txns: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+def balance_changes(cards: DataFrame, txns: DataFrame, as_of: dt.datetime | str, once: bool = False) -> DataFrame:
     """What a posting at ``as_of`` adds to each card it touches."""
-    return (accepted_by_card(txns, cards, as_of).join(cards.select("card_id", "card_no"), "card_no")
+    return (accepted_by_card(txns, cards, as_of, once).join(cards.select("card_id", "card_no"), "card_no")
             .select("card_id", "card_no", F.col("posted").cast(S.MONEY_SUM).alias("posted"), "n_posted",
                     ts_literal(as_datetime(as_of)).alias("last_used_on")))
 

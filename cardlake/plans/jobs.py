@@ -31,6 +31,7 @@ from cardlake.operators.ledger import balance_changes, distinct_transactions
 from cardlake.operators.markers import (append_markers, current_marker, marker_rows, next_ids,
                                         read_markers)
 from cardlake.operators.transforms import with_amount_default
+from cardlake.session import all_cores
 from cardlake.sources import current
 from cardlake.sources.lake import path_exists
 from cardlake.sources.tables import conform_cards, conform_transactions
@@ -136,8 +137,9 @@ class Store:
         spark = transactions.sparkSession
         run = current.Folder(label, current.new_write(), kind)
         before = {f for f in self.runs(spark) if f.part == label}
-        transactions.write.parquet(run.path(self.transactions, RUN_COL))
-        changes(self.entered(spark, {run}, COMMITTED)).write.parquet(run.path(self.card_changes, RUN_COL))
+        with all_cores(spark):
+            transactions.write.parquet(run.path(self.transactions, RUN_COL))
+            changes(self.entered(spark, {run}, COMMITTED)).write.parquet(run.path(self.card_changes, RUN_COL))
         current.take_effect(spark, self.posted, run.write, kind, [label], before)
         self.merge_changes(spark)
         return self.entered(spark, {run}), spark.read.schema(CHANGES).parquet(run.path(self.card_changes, RUN_COL))
@@ -155,13 +157,21 @@ class Store:
         """Everything posted to each card by the runs before the labelled one, or by all."""
         return self._total(spark, self.runs(spark, label))
 
-    def _total(self, spark, runs: set[current.Folder]) -> DataFrame:
+    def posted_sum(self, spark, label: str) -> DataFrame:
+        """One row: the sum (``posted``) of what the runs before the labelled one posted to all cards."""
+        return self._changes(spark, self.runs(spark, label)).agg(F.sum("posted").alias("posted"))
+
+    def _changes(self, spark, runs: set[current.Folder]) -> DataFrame:
+        """What these runs posted, in one row or several for each card."""
         snapshot, merged = self._merged(spark, runs)
         paths = [f.path(self.card_changes, RUN_COL) for f in runs - merged]
         paths += [f"{self.card_totals}/{snapshot}"] if snapshot else []
         if not paths:
             return spark.createDataFrame([], CHANGES)
-        return spark.read.schema(CHANGES).parquet(*paths).groupBy("card_id", "card_no").agg(
+        return spark.read.schema(CHANGES).parquet(*paths)
+
+    def _total(self, spark, runs: set[current.Folder]) -> DataFrame:
+        return self._changes(spark, runs).groupBy("card_id", "card_no").agg(
             F.sum("posted").cast(S.MONEY_SUM).alias("posted"), F.sum("n_posted").alias("n_posted"),
             F.max("last_used_on").alias("last_used_on"))
 
@@ -369,7 +379,7 @@ def transact_batch(cards: DataFrame, markers: DataFrame, store: Store, seed: int
     label = run_label(as_of)
     known = store.known_cards(cards, label)
     generated, _ = store.enter(generate_transactions(known, seed, since, as_of, max_value),
-                               lambda rows: balance_changes(known, rows, as_of), label, GENERATED)
+                               lambda rows: balance_changes(known, rows, as_of, once=True), label, GENERATED)
     start = generated.agg(F.min("transaction_time").alias("t")).first()["t"]
     _record_markers(markers, [(S.MAX_TRANSACTION_TIME, start), (S.LAST_SESSION, as_of)], as_of,
                     store.markers)
@@ -426,10 +436,11 @@ def people_run(people: DataFrame, cards: DataFrame, markers: DataFrame, store: S
     ``last_session``. Returns the numbers of people and cards added."""
     label = run_label(as_of)
     before = store.all_people(people, label)
-    issued = issue_cards(before, seed, as_of, cards=store.all_cards(cards, label))
-    new_people = generate_people(before, n, seed, as_of)
-    n_people = store.insert(new_people, store.people, label)
-    n_issued = store.insert(issued, store.cards, label)
+    with all_cores(people.sparkSession):
+        issued = issue_cards(before, seed, as_of, cards=store.known_cards(cards, label))
+        new_people = generate_people(before, n, seed, as_of)
+        n_people = store.insert(new_people, store.people, label)
+        n_issued = store.insert(issued, store.cards, label)
     _record_markers(markers, [(S.MAX_CREATED_ON, as_of if n_issued else None),
                               (S.LAST_SESSION, as_of)], as_of, store.markers)
     return n_people, n_issued

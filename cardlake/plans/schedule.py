@@ -9,27 +9,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake import schemas as S
-from cardlake.operators.ledger import money
 from cardlake.operators.markers import current_entries
 from cardlake.plans.export import export_run
 from cardlake.plans.jobs import (Store, onboard_batch, people_run, post_transaction_batch, run_label, session_start,
                                  transact_batch)
+from cardlake.session import all_cores
 from cardlake.sources.tables import conform_transactions
 
 TICK = dt.timedelta(microseconds=1)
 
 
 def balance_total(cards: DataFrame, store: Store, as_of: dt.datetime):
-    """The sum of all stored balances just after a run."""
-    held = store.all_cards(cards, run_label(as_of + TICK))
-    return held.agg(F.sum(money("amount")).cast(S.MONEY_SUM)).first()[0]
+    """The sum of all stored balances just after a run: the opening ones and
+    all that was posted, so no card has to be matched with its postings."""
+    label = run_label(as_of + TICK)
+    opening = store.known_cards(cards, label).agg(F.sum("amount").alias("opening"))
+    total = F.col("opening") + F.coalesce("posted", F.lit(0))
+    return opening.join(store.posted_sum(cards.sparkSession, label)).select(total.cast(S.MONEY_SUM)).first()[0]
 
 
 def export_store(cards: DataFrame, txns: DataFrame, markers: DataFrame, store: Store, as_of: dt.datetime) -> int:
     """Append what is new since the stored markers to the store's lakes;
     returns the number of rows written."""
-    done = export_run(store.all_cards(cards, run_label(as_of)), txns, store.all_markers(markers, as_of),
-                      f"{store.root}/lakes/cards", f"{store.root}/lakes/transactions", run_at=as_of)
+    with all_cores(cards.sparkSession):
+        done = export_run(store.all_cards(cards, run_label(as_of)), txns, store.all_markers(markers, as_of),
+                          f"{store.root}/lakes/cards", f"{store.root}/lakes/transactions", run_at=as_of)
     return done.agg(F.sum("rows_selected")).first()[0]
 
 

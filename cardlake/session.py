@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +62,22 @@ def apply_runtime_conf(spark: SparkSession) -> None:
         spark.conf.set(key, SESSION_CONF[key])
 
 
+@contextmanager
+def all_cores(spark: SparkSession) -> Iterator[None]:
+    """Deal shuffled rows to all cores, from 1 MB each on, while this lasts.
+
+    Card numbers take few bytes, so millions of them fit one partition of the
+    usual size. Steps that compute much for each row would then keep one core
+    busy and leave the others idle."""
+    key = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardlake import schemas as S
 from cardlake.operators.transforms import with_transaction_day
 from cardlake.plans import maintenance, mixed_lake, schedule, sharing
-from cardlake.plans.jobs import Store
+from cardlake.plans.jobs import Store, transact_batch
 from cardlake.sources import current, tables
 from cardlake.sources.lake import read_lake, replace_days, write_lake
 from cardlake.sources.tables import conform_transactions
@@ -279,6 +279,21 @@ def test_scheduled_runs_continue_from_each_other(spark, scratch):
     assert t2["balance_total"] == 200 + made
 
 
+def test_generated_transactions_are_spread_over_tasks(spark, scratch):
+    cards = [card(f"c{i}", "p1", f"N{i}", 10.0, T(2025, 1, 1), T(2024, 1, 1)) for i in range(400)]
+    root = write_store(spark, scratch + "/in", cards=cards)
+    store, at, least = Store(scratch + "/store"), T(2024, 2, 1, 1), "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    stored, first = tables.read_cards_source(spark, root), spark.conf.get("spark.sql.adaptive.coalescePartitions.parallelismFirst")
+    spark.conf.set(least, "1b")
+    try:
+        made = transact_batch(stored, tables.read_markers_source(spark, root), store, 5, at, at)
+    finally:
+        spark.conf.unset(least)
+    assert len(made.inputFiles()) > 1
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.parallelismFirst") == first
+    assert schedule.balance_total(stored, store, at) == 4000 + made.agg(F.sum("value")).first()[0]
+
+
 def test_incoming_hour_enters_nothing_twice(spark, scratch):
     root = write_store(spark, scratch + "/in", new_people=[person("p9", 10000009)],
                        new_cards=[card("cN", "p9", "N", None, T(2025, 1, 1), T(2024, 1, 31, 12))],
