@@ -1,17 +1,12 @@
 """Phrases whose words occur together more often than their parts suggest.
 
-Texts are parsed into chunks that end where the words themselves say so: a
-chunk ends with a run of ``OVERLAP`` words whose hash divides by ``SPACING``,
-and the next one starts with the same run. Equal passages are cut alike
-wherever they stand, so a dictionary of distinct chunks with their frequencies
-replaces the texts, and phrases are counted in each chunk once, times its
-frequency. A phrase belongs to the chunk in which it starts before the run at
-its end; phrases are at most one word longer than that run, so none is lost
-and none counted twice.
-
-Longer phrases are counted only where every pair of neighbouring words in them
-is frequent, and pairs only where both words are. Which are is known from
-filters of fixed size, so rare phrases mostly never leave their task.
+Words are counted first and the frequent ones numbered, then pairs of those.
+Every place where two frequent pairs follow each other can start a longer
+phrase. It becomes one row: the numbers of its next words, up to ``LONGEST`` of
+them or the first rare pair. All rows that start with the same three words meet
+in one task, sorted, so equal beginnings of any length lie side by side and are
+counted exactly there. So a place in a text makes one row at most, not one for
+every length.
 """
 
 from __future__ import annotations
@@ -21,21 +16,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.llm import key_filter
 from cardlake.session import run_folder
 
-OVERLAP = 4
-LONGEST = OVERLAP + 1  # words in a phrase
-SPACING = 16
+LONGEST = 5  # words in a phrase
 BLOCK_BYTES = 8_000_000  # of text that a task works on at once
-ROWS_AT_ONCE = 100  # documents or chunks, between two looks at that size
+ROWS_AT_ONCE = 100  # documents, between two looks at that size
 BREAK = "\n"
 BREAKS = "[.,;:!?\n\x0b\x0c\r]"
 FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd, with bits all over
+HALF = 32  # bits of a word's number: two share a column
+COUNTS = "lang string, phrase string, length int, n long"
 
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -53,158 +46,152 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def mix(keys: np.ndarray, more: np.ndarray) -> np.ndarray:
-    """Keys of sequences that are one member longer."""
-    mixed = (keys ^ (keys >> np.uint64(29))) * FACTOR + more
-    return mixed ^ (mixed >> np.uint64(32))
-
-
-def hashes(words: pa.Array) -> np.ndarray:
-    return np.fromiter((xxhash.xxh64_intdigest(w) for w in words.to_pylist()), np.uint64, len(words))
-
-
-def split(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """All words of many texts as codes, the words by code, and the number of the text."""
-    lists = pc.split_pattern(texts, " ")
-    row = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
-    words = lists.flatten()
-    full = pc.not_equal(words, "")
-    coded = words.filter(full).dictionary_encode()
-    codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    return codes, coded.dictionary, row[full.to_numpy(zero_copy_only=False)]
-
-
-def join(codes: np.ndarray, words: pa.Array, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """The texts of these runs of words."""
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
-    place = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
-    lists = pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), words.take(pa.array(codes[place])))
-    return pc.binary_join(lists, " ")
-
-
-def chunks(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The text number, words and own words (where phrases may start) of every chunk."""
-    apart = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), BREAKS, f" {BREAK} ")
-    codes, words, row = split(pc.binary_join_element_wise(pc.replace_substring(apart, "\t", " "), BREAK, " "))
-    breaks = np.flatnonzero(codes == words.index(BREAK).as_py())
-    runs = np.zeros(len(codes), np.uint64)
-    hashed = hashes(words)[codes]
-    reach = max(0, len(codes) - OVERLAP + 1)
-    for k in range(OVERLAP):
-        runs[:reach] = mix(runs[:reach], hashed[k:k + reach])
-    end = np.append(breaks, len(codes))[np.searchsorted(breaks, np.arange(len(codes)))]
-    first = np.zeros(len(codes), bool)
-    first[0] = True
-    first[breaks[:-1] + 1] = True
-    cut = (runs % np.uint64(SPACING) == 0) & (np.arange(len(codes)) + OVERLAP <= end)
-    starts = np.flatnonzero((first | cut) & (end > np.arange(len(codes))))
-    end = end[starts]
-    after = np.append(starts[1:], len(codes))
-    last = after >= end
-    own = np.where(last, end, after) - starts
-    return row[starts], join(codes, words, starts, own + np.where(last, 0, OVERLAP)), own
-
-
-def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        row, text, own = chunks(block["text"].combine_chunks())
-        found = pa.table({"lang": block["lang"].combine_chunks().take(pa.array(row)), "chunk": text, "own": own})
-        counted = found.group_by(["lang", "chunk", "own"]).aggregate([([], "count_all")])
-        yield from counted.rename_columns(["lang", "chunk", "own", "n"]).to_batches()
-
-
-class Grams:
-    """The words of a block of dictionary chunks, and the phrases in them."""
+class Words:
+    """All words of a block of texts in order, as codes; every text ends with a break."""
 
     def __init__(self, block: pa.Table):
-        self.lang = block["lang"].combine_chunks().dictionary_encode()
-        self.codes, self.words, row = split(block["chunk"].combine_chunks())
-        own = block["own"].to_numpy()[row]
-        begin = np.searchsorted(row, np.arange(len(block)))
-        place = np.arange(len(row)) - begin[row]
-        self.left = np.bincount(row, minlength=len(block))[row] - place  # words from here to the chunk's end
-        self.own = place < own
-        self.times = block["n"].to_numpy()[row]
-        self.langs = self.lang.indices.to_numpy(zero_copy_only=False).astype(np.int64)[row]
-        self.keys = mix(hashes(self.lang.dictionary)[self.langs], hashes(self.words)[self.codes])
-
-    def pairs(self) -> np.ndarray:
-        """A key for every word and the one after it."""
-        return mix(self.keys, np.append(self.keys[1:], np.uint64(0)))
-
-    def count(self, names: np.ndarray, starts: np.ndarray, length: int) -> pa.Table:
-        """The phrases at ``starts``, counted by ``names``, which are equal for equal ones."""
-        _, first, which = np.unique(names, return_index=True, return_inverse=True)
-        n = np.zeros(len(first), np.int64)
-        np.add.at(n, which, self.times[starts])
-        at = starts[first]
-        return pa.table({"lang": self.lang.dictionary.take(pa.array(self.langs[at])),
-                         "phrase": join(self.codes, self.words, at, np.full(len(at), length)),
-                         "length": pa.array(np.full(len(at), length), pa.int32()),
-                         "key": self.keys[at].view(np.int64), "n": n})
+        texts = pc.ascii_lower(pc.fill_null(block["text"].combine_chunks(), ""))
+        apart = pc.replace_substring(pc.replace_substring_regex(texts, BREAKS, f" {BREAK} "), "\t", " ")
+        lists = pc.split_pattern(pc.binary_join_element_wise(apart, BREAK, " "), " ")
+        full = pc.not_equal(lists.flatten(), "")
+        words = lists.flatten().filter(full).dictionary_encode()
+        langs = block["lang"].combine_chunks().dictionary_encode()
+        row = np.repeat(np.arange(len(block)), np.diff(lists.offsets.to_numpy()))[full.to_numpy(zero_copy_only=False)]
+        codes = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        # A word is another one in another language.
+        both = langs.indices.to_numpy(zero_copy_only=False).astype(np.int64)[row] * len(words.dictionary) + codes
+        distinct, self.codes, self.n = np.unique(both, return_inverse=True, return_counts=True)
+        lang, word = np.divmod(distinct, len(words.dictionary))
+        self.langs, self.words = langs.dictionary.take(pa.array(lang)), words.dictionary.take(pa.array(word))
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        grams = Grams(block)
-        starts = np.flatnonzero(grams.own)
-        yield from grams.count(grams.langs[starts] * len(grams.words) + grams.codes[starts], starts, 1).to_batches()
+        found = Words(block)
+        counts = pa.table({"lang": found.langs, "phrase": found.words,
+                           "length": pa.array(np.ones(len(found.n)), pa.int32()), "n": found.n})
+        yield from counts.filter(pc.not_equal(found.words, BREAK)).to_batches()
+
+
+def names(langs: pa.Array, words: pa.Array) -> pa.Array:
+    """One text for each word and its language; words hold no spaces."""
+    return pc.binary_join_element_wise(words.cast(pa.string()), langs.cast(pa.string()), " ")
+
+
+def added_up(columns: list[np.ndarray]) -> pa.Table:
+    """Equal rows once, with their number. Now and then some stay apart, where other rows have the same hash."""
+    mixed = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * FACTOR + column.view(np.uint64)
+        mixed ^= mixed >> np.uint64(32)
+    order = np.argsort(mixed)
+    columns = [c[order] for c in columns]
+    first = np.flatnonzero(changes(*columns))
+    pair, third, rest = (c[first] for c in columns)
+    return pa.table({"pair": pair, "third": third, "rest": rest, "n": np.diff(first, append=len(order))})
+
+
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether a row differs from the one before it; the first one does."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return new
+
 
+def numbered(block: pa.Table, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all words in order, from 1, and of each with the next one; 0 where one is rare."""
+    found = Words(block)
+    numbers = pc.fill_null(pc.index_in(names(found.langs, found.words), known), -1).to_numpy().astype(np.int64) + 1
+    words = np.append(numbers[found.codes], np.zeros(LONGEST, np.int64))
+    return words, np.where((words[:-1] > 0) & (words[1:] > 0), words[:-1] << HALF | words[1:], 0)
 
-def count_pairs(batches: Iterator[pa.RecordBatch], words: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Pairs of frequent words by key."""
+
+def count_pairs(batches: Iterator[pa.RecordBatch], known: pa.Array) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        grams = Grams(block)
-        often = key_filter.test(words, grams.keys.view(np.int64))
-        starts = np.flatnonzero(grams.own & (grams.left > 1) & often & np.append(often[1:], False))
-        keys, which = np.unique(grams.pairs()[starts].view(np.int64), return_inverse=True)
-        n = np.zeros(len(keys), np.int64)
-        np.add.at(n, which, grams.times[starts])
-        yield from pa.table({"key": keys, "n": n}).to_batches()
+        pairs = numbered(block, known)[1]
+        pair, n = np.unique(pairs[pairs > 0], return_counts=True)
+        yield from pa.table({"pair": pair, "n": n}).to_batches()
 
 
-def count_phrases(batches: Iterator[pa.RecordBatch], pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Phrases of two words and more in which every pair is frequent."""
+def phrase_starts(batches: Iterator[pa.RecordBatch], known: pa.Array, linked: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The numbers of the words from every place where two frequent pairs follow
+    each other: ``pair``, ``third`` and ``rest``, 0 after the last frequent pair."""
     for block in blocks(batches):
-        grams = Grams(block)
-        often = key_filter.test(pairs, grams.pairs().view(np.int64)) & (grams.left > 1)
-        starts = np.flatnonzero(grams.own & often)
-        names = grams.langs[starts] * len(grams.words) + grams.codes[starts]
-        for length in range(2, LONGEST + 1):
-            if length > 2:
-                going = (grams.left[starts] >= length) & often[np.minimum(starts + length - 2, len(often) - 1)]
-                starts, names = starts[going], names[going]
-            # Numbered anew each time, so that a name and a word always fit 64 bits.
-            names = np.unique(names, return_inverse=True)[1] * len(grams.words) + grams.codes[starts + length - 1]
-            yield from grams.count(names, starts, length).to_batches()
+        words, pairs = numbered(block, known)
+        often = pc.is_in(pa.array(pairs), value_set=linked).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(often[:-1] & often[1:])
+        fourth = np.where(often[starts + 2], words[starts + 3], 0)
+        fifth = np.where(often[starts + 2] & often[starts + 3], words[starts + 4], 0)
+        yield from added_up([pairs[starts], words[starts + 2], fourth << HALF | fifth]).to_batches()
+
+
+def spelled(numbers: np.ndarray, n: np.ndarray, known: pa.Table) -> pa.RecordBatch:
+    """Phrases of one length from the numbers of their words, a row each."""
+    count, length = numbers.shape
+    words = known["phrase"].take(pa.array(numbers.ravel() - 1)).combine_chunks()
+    texts = pa.ListArray.from_arrays(pa.array(np.arange(count + 1) * length, pa.int32()), words)
+    return pa.record_batch({"lang": known["lang"].take(pa.array(numbers[:, 0] - 1)).combine_chunks(),
+                            "phrase": pc.binary_join(texts, " "),
+                            "length": pa.array(np.full(count, length), pa.int32()), "n": n})
+
+
+def halves(column: pa.Array) -> list[np.ndarray]:
+    both = column.to_numpy()
+    return [both >> HALF, both & (1 << HALF) - 1]
 
 
-COUNTS = "lang string, phrase string, length int, key long, n long"
+def spell_pairs(batches: Iterator[pa.RecordBatch], known: pa.Table) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield spelled(np.stack(halves(batch["pair"]), axis=1), batch["n"].to_numpy(), known)
+
+
+def count_phrases(batches: Iterator[pa.RecordBatch], known: pa.Table, least: int) -> Iterator[pa.RecordBatch]:
+    """Phrases of three words and more from sorted starts. One that reaches the
+    edge of a batch may go on in the next: its parts are returned whatever
+    their size, to be added up."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        n = batch["n"].to_numpy()
+        columns = [*halves(batch["pair"]), batch["third"].to_numpy(), *halves(batch["rest"])]
+        numbers = np.stack(columns, axis=1)
+        for length in range(3, LONGEST + 1):
+            first = np.flatnonzero(changes(*columns[:length]))
+            total = np.add.reduceat(n, first)
+            kept = total >= least
+            kept[[0, -1]] = True
+            kept &= columns[length - 1][first] > 0
+            yield spelled(numbers[first[kept], :length], total[kept], known)
 
 
 def frequent_phrases(docs: DataFrame, least: int, lang_col: str = "lang",
                      text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``LONGEST`` words that occur ``least`` times in
     their language (``lang``, ``phrase``, ``length``, ``n``), and the number of
-    words in each language (``lang``, ``words``). A null language is ``und``."""
+    words in each language (``lang``, ``words``). A null language is ``und``.
+    Every task gets the words and pairs that occur ``least`` times."""
     spark = docs.sparkSession
     folder = run_folder(spark, "collocations")
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    (texts.mapInArrow(parse, "lang string, chunk string, own long, n long")
-     .groupBy("lang", "chunk", "own").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/dictionary"))
-    dictionary = spark.read.parquet(f"{folder}/dictionary")
-
-    (dictionary.mapInArrow(count_words, COUNTS).groupBy("lang", "phrase", "length", "key")
+    (texts.mapInArrow(count_words, COUNTS).groupBy("lang", "phrase", "length")
      .agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words"))
     words = spark.read.parquet(f"{folder}/words")
-    often = key_filter.as_array(key_filter.build(words.where(F.col("n") >= least), "key"))
-    pairs = dictionary.mapInArrow(lambda b: count_pairs(b, often), "key long, n long")
-    pairs = pairs.groupBy("key").agg(F.sum("n").alias("n"))
-    linked = key_filter.as_array(key_filter.build(pairs.where(F.col("n") >= least), "key"))
-    (dictionary.mapInArrow(lambda b: count_phrases(b, linked), COUNTS).groupBy("lang", "phrase", "length")
+    often = words.where(F.col("n") >= least)
+    # Common words get small numbers, which pack well.
+    known = often.select("lang", "phrase", "n").toArrow().sort_by([("n", "descending")]).combine_chunks()
+    listed = names(known["lang"], known["phrase"]).combine_chunks()
+
+    (texts.mapInArrow(lambda b: count_pairs(b, listed), "pair long, n long").groupBy("pair")
+     .agg(F.sum("n").alias("n")).where(F.col("n") >= least).write.parquet(f"{folder}/pairs"))
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    linked = pairs.select("pair").toArrow()["pair"].combine_chunks()
+
+    starts = texts.mapInArrow(lambda b: phrase_starts(b, listed, linked), "pair long, third long, rest long, n long")
+    together = starts.repartition("pair", "third").sortWithinPartitions("pair", "third", "rest")
+    (together.mapInArrow(lambda b: count_phrases(b, known, least), COUNTS).groupBy("lang", "phrase", "length")
      .agg(F.sum("n").alias("n")).where(F.col("n") >= least).write.parquet(f"{folder}/phrases"))
-    found = spark.read.parquet(f"{folder}/phrases").union(
-        words.where(F.col("n") >= least).select("lang", "phrase", "length", "n"))
+    found = often.union(pairs.mapInArrow(lambda b: spell_pairs(b, known), COUNTS)).union(
+        spark.read.parquet(f"{folder}/phrases"))
     return found, words.groupBy("lang").agg(F.sum("n").alias("words"))
 
 

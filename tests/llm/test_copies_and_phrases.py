@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,25 @@ def test_phrases(spark):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_phrases_start_once():
+    """A place in a text makes one row at most, whatever starts there, and batches may cut equal phrases apart."""
+    words = random.Random(5).choices("abcdefgh", k=3000)
+    known = pa.table({"lang": ["en"] * 8, "phrase": list("abcdefgh")})
+    listed = collocations.names(known["lang"], known["phrase"]).combine_chunks()
+    pairs = pa.array([a << 32 | b for a in range(1, 9) for b in range(1, 9)])
+    text = pa.record_batch({"lang": ["en"], "text": [" ".join(words)]})
+    starts = pa.Table.from_batches(collocations.phrase_starts(iter([text]), listed, pairs))
+    assert starts.num_rows <= len(words) and sum(starts["n"].to_pylist()) == len(words) - 2
+    starts = starts.sort_by([(c, "ascending") for c in ("pair", "third", "rest")])
+    by_hand = Counter(" ".join(words[i:i + k]) for k in (3, 4, 5) for i in range(len(words) - k + 1))
+    for size in (1, 7, 5000):
+        found = Counter()
+        for batch in collocations.count_phrases(iter(starts.to_batches(max_chunksize=size)), known, 4):
+            for row in batch.to_pylist():
+                found[row["phrase"]] += row["n"]
+        assert {p: n for p, n in found.items() if n >= 4} == {p: n for p, n in by_hand.items() if n >= 4}
+
+
 def digest(*parts: str) -> str:
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 
