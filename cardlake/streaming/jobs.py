stream_export_dedup: the first micro-batch is written without a search for copies

Symptom: The streamed export kept its first micro-batch, usually the whole log so far, in memory or on disk, and read it three times.
Evidence: One pass listed the days of old rows and two shuffled ids and full rows for joins with a lake that was still empty. At 2.0 million log rows the run shuffled 448 MB and had 2 joins and 7 exchanges.
Fix: Nothing can have come before the first micro-batch, so its rows go from the deduplication straight to the lake. Later ones still ask the lake about old rows.
Effect: at 1 GB of input CPU 1655 -> 1235 s, shuffle 4.53 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 1.78 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 76 -> 38 MB; at 6 GB of input CPU 5511 -> 4223 s, shuffle 27.16 -> 11.07 GB, spill 0.00 -> 0.00 GB, read 35.49 -> 10.51 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 303 -> 151 MB; with hot keys, at 1 GB of input CPU 1496 -> 1189 s, shuffle 4.43 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 1.73 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 76 -> 38 MB.

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from cardlake import schemas as S
 from cardlake.functions.time import day_string, ts_literal
 from cardlake.operators.ledger import money, unique_cards
-from cardlake.operators.transforms import with_card_defaults, with_card_day
+from cardlake.operators.transforms import with_card_defaults, with_card_day, with_transaction_day
 from cardlake.sources.tables import conform_transactions
 from cardlake.streaming.sinks import BATCH_COL, read_batches, run_to_end, start_file_sink, write_batch
 
@@ -51,6 +51,9 @@ def export_once_stream(txns: DataFrame, lake_path: str, checkpoint: str, remembe
     was committed longer ago may have come before that; the lake is asked for
     these rows, and only in the days that they are in, since copies are alike
     in all columns. Other rows can't have arrived before they were committed.
+
+    Nothing has arrived before the first micro-batch, which may bring the whole
+    log so far, so its rows go straight to the lake.
     """
     spark = txns.sparkSession
     recent = (txns.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", remember)
@@ -58,8 +61,11 @@ def export_once_stream(txns: DataFrame, lake_path: str, checkpoint: str, remembe
     remembered_from = (F.col("_arrived") - F.expr(f"INTERVAL {remember}")).cast("timestamp_ntz")
 
     def enter(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            write_batch(with_transaction_day(conform_transactions(batch)), lake_path, batch_id, S.TXN_DAY)
+            return
         batch = batch.persist()  # read twice below, but the state changes once
-        rows = conform_transactions(batch).withColumn(S.TXN_DAY, day_string(F.col("transaction_time")))
+        rows = with_transaction_day(conform_transactions(batch))
         old = batch.where(F.col("loaded_at") <= remembered_from).select(
             "transaction_id", day_string(F.col("transaction_time")).alias(S.TXN_DAY))
         days = [r[0] for r in old.select(S.TXN_DAY).distinct().collect()]

@@ -102,6 +102,29 @@ def test_copies_are_dropped_after_the_state_forgot_them(spark, scratch):
     assert spark.read.format("statestore").load(ck).count() <= 2
 
 
+def test_first_micro_batch_is_written_in_one_pass(spark, scratch, monkeypatch):
+    """It is neither kept for a second pass nor joined; odd rows stay and copies go."""
+    root, out, ck, plans = scratch + "/in", scratch + "/lake", scratch + "/ck", {}
+    write = jobs.write_batch
+
+    def watched(rows, path, batch_id, *args):
+        plans.setdefault(batch_id, rows._jdf.queryExecution().optimizedPlan().toString())
+        write(rows, path, batch_id, *args)
+
+    monkeypatch.setattr(jobs, "write_batch", watched)
+    first = [cases.txn("a", None, T(2024, 1, 1), None), cases.txn("b", "", T(2024, 1, 2), 1.0),
+             cases.txn(None, "A", T(2024, 1, 2), 2.0), ("c", "A", None, None, 3.0, None)]
+    _land(spark, root, [first * 2])
+    jobs.export_once_stream(_stream(spark, root), out, ck)
+    _land(spark, root, [[first[1], cases.txn("d", "A", T(2024, 1, 1), 4.0)]])
+    jobs.export_once_stream(_stream(spark, root), out, ck)
+    assert "InMemoryRelation" not in plans[0] and "Join" not in plans[0]
+    got = lake.read_lake(spark, out, S.TRANSACTIONS_LAKE, S.TXN_DAY).select("transaction_id", "value", S.TXN_DAY).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        ("a", None, "2024-01-01"), ("b", 1, "2024-01-02"), (None, 2, "2024-01-02"), ("c", 3, None),
+        ("d", 4, "2024-01-01")], key=str)
+
+
 def test_micro_batches_are_bounded_by_bytes(spark, scratch):
     """A log of several files larger than the bound takes several micro-batches."""
     root = scratch + "/in"
